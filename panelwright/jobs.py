@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.plans import aid, countries
+from panelwright.plans import aid, countries, economy, governance, laws, panel, ratings, shocks
 from panelwright.sources.tables import Sources
 
 
@@ -149,3 +149,144 @@ def panel_skeleton(spark: SparkSession, root: str) -> DataFrame:
 
 def skeleton_lookup(spark: SparkSession, root: str) -> DataFrame:
     return countries.skeleton_lookup(panel_skeleton(spark, root))
+
+
+# -- laws, governance ---------------------------------------------------------------
+
+def _law(s: Sources) -> DataFrame:
+    return countries.law_source(s.law_survey, s.country_codes)
+
+
+def restriction_index(spark: SparkSession, root: str) -> DataFrame:
+    return laws.restriction_index(_law(_src(spark, root)))
+
+
+def law_duplicate_cells(spark: SparkSession, root: str) -> DataFrame:
+    return laws.duplicate_cells(_law(_src(spark, root)))
+
+
+def governance_indicators(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return governance.indicators(s.governance_scores, s.country_codes)
+
+
+def governance_mean_fill(spark: SparkSession, root: str) -> DataFrame:
+    return governance.mean_fill_all(governance_indicators(spark, root))
+
+
+def regime_class(spark: SparkSession, root: str) -> DataFrame:
+    return governance.regime_class(governance_indicators(spark, root),
+                                   skeleton_lookup(spark, root))
+
+
+# -- economy ---------------------------------------------------------------------
+
+def indicator_wide(spark: SparkSession, root: str) -> DataFrame:
+    return economy.indicator_wide(_src(spark, root).indicator_feed)
+
+
+def development_indicators(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return economy.development_indicators(s.indicator_feed, panel_skeleton(spark, root),
+                                          s.country_codes)
+
+
+def population_sheet_parse(spark: SparkSession, root: str) -> DataFrame:
+    return economy.parse_population_sheet(_src(spark, root).population_sheet)
+
+
+def population_series(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    skeleton = panel_skeleton(spark, root)
+    dev = economy.development_indicators(s.indicator_feed, skeleton, s.country_codes)
+    return economy.population_series(s.population_sheet, dev, skeleton, s.country_codes)
+
+
+def population_trend_fill(spark: SparkSession, root: str) -> DataFrame:
+    return economy.feed_trend_fill(development_indicators(spark, root))
+
+
+def _gdp_rows(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return economy.gdp_rows(s.gdp_constant_prices, s.gdp_current_prices, s.country_codes,
+                            skeleton_lookup(spark, root))
+
+
+def real_gdp(spark: SparkSession, root: str) -> DataFrame:
+    return economy.real_gdp(_gdp_rows(spark, root))
+
+
+def gdp_duplicate_cells(spark: SparkSession, root: str) -> DataFrame:
+    return economy.gdp_duplicate_cells(_gdp_rows(spark, root))
+
+
+# -- shocks ------------------------------------------------------------------------
+
+def conflict_sides(spark: SparkSession, root: str) -> DataFrame:
+    return shocks.conflict_sides(_src(spark, root).armed_conflicts)
+
+
+def conflict_years(spark: SparkSession, root: str) -> DataFrame:
+    return shocks.conflict_years(_src(spark, root).armed_conflicts)
+
+
+def disaster_latest_versions(spark: SparkSession, root: str) -> DataFrame:
+    return shocks.disaster_latest_versions(_src(spark, root).disaster_events)
+
+
+def disaster_years(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return shocks.disaster_years(s.disaster_events, panel_skeleton(spark, root), s.country_codes)
+
+
+# -- ratings and map -----------------------------------------------------------------
+
+def rating_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.table_rows(_src(spark, root).rating_pages)
+
+
+def civic_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rating_changes(rating_table_rows(spark, root))
+
+
+def civic_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.civic_ratings(rating_table_rows(spark, root), _src(spark, root).country_codes)
+
+
+def map_features(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.map_features(_src(spark, root).map_shapes)
+
+
+def rated_map_frame(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.rated_map(map_features(spark, root), civic_ratings(spark, root))
+
+
+# -- panel ---------------------------------------------------------------------------
+
+def aid_panel(spark: SparkSession, root: str) -> DataFrame:
+    return panel.panel_from_sources(spark, root)[1]
+
+
+def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
+    return panel.analysis_panel(aid_panel(spark, root))
+
+
+def panel_row_check(spark: SparkSession, root: str) -> DataFrame:
+    return panel.row_check(panel.build_inputs(_src(spark, root)))
+
+
+def panel_lags(spark: SparkSession, root: str) -> DataFrame:
+    full = aid_panel(spark, root)
+    return panel.lags(full, panel.analysis_panel(full))
+
+
+def panel_coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    return panel.coverage_report(analysis_panel(spark, root))
+
+
+def regime_aid_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return panel.regime_comparison(analysis_panel(spark, root), regime_class(spark, root))
+
+
+def restriction_aid_within_fit(spark: SparkSession, root: str) -> DataFrame:
+    return panel.within_fit(analysis_panel(spark, root))

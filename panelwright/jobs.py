@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.plans import aid, countries, economy, governance, laws, panel, ratings, shocks
+from panelwright.session import scratch_path
+from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
 
 
@@ -290,3 +292,22 @@ def regime_aid_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def restriction_aid_within_fit(spark: SparkSession, root: str) -> DataFrame:
     return panel.within_fit(analysis_panel(spark, root))
+
+
+# -- entry points that write their table -------------------------------------------
+
+def aid_tidy(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Builds the tidy activity table, writes it and returns the written table.
+
+    ``output`` defaults to a fresh folder under the session's checkpoint root.
+    """
+    path = output or scratch_path(spark, "aid_tidy")
+    write_stage(aid_tidy_frame(spark, root), path)
+    return spark.read.parquet(path)
+
+
+def rated_map(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Builds the rated map, writes it and returns the written table."""
+    path = output or scratch_path(spark, "rated_map")
+    write_stage(rated_map_frame(spark, root), path)
+    return spark.read.parquet(path)

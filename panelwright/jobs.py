@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.plans import aid, countries, economy, governance, laws, panel, ratings, shocks
+from panelwright.plans import (aid, countries, economy, governance, laws, models, panel, ratings,
+                               shocks)
 from panelwright.session import scratch_path
 from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
@@ -311,3 +312,7 @@ def rated_map(spark: SparkSession, root: str, output: str | None = None) -> Data
     path = output or scratch_path(spark, "rated_map")
     write_stage(rated_map_frame(spark, root), path)
     return spark.read.parquet(path)
+
+
+def restriction_effect_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.restriction_effect_model(_src(spark, root))

@@ -38,17 +38,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints, stream state and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name storage that
-    every executor and the driver can reach. Jobs never invent a local folder
-    of their own; the caller (or a test) sets the setting when it is unset.
+    This is ``spark.checkpoint.dir``, which on a cluster names storage that
+    every executor and the driver can reach. When it is unset, a folder under
+    the session's warehouse (also shared storage on a cluster) is used and
+    recorded in the setting, so every later stage of the run agrees on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running this job")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_panelwright_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -649,3 +649,7 @@ BY_QUERY = {
     "map_features": MAP_FEATURES,
     "rated_map": RATED_MAP,
 }
+
+# The chain of CTEs ending in ``aid_tidy`` (without the leading WITH), for
+# checks that build on the tidy table.
+AID_TIDY_CTES = _TIDY

@@ -1,0 +1,46 @@
+"""Exactly-once delta tables for streaming roll-ups.
+
+A stateful streaming step emits, per micro-batch, signed contributions
+("deltas") to a roll-up: the new version of a record adds its contribution,
+the version it replaces subtracts the old one. Each micro-batch's deltas are
+written to their own ``batch_id`` partition with dynamic partition overwrite,
+so a batch that is replayed after a failure replaces its own earlier partial
+output instead of adding to it. The roll-up is the sum of all deltas, a
+grouped aggregate over a table that holds only a few rows per changed group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def delta_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch's deltas under ``path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id")
+         .parquet(path))
+    return write
+
+
+def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All committed deltas (an empty table before the first batch)."""
+    try:
+        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema + ", batch_id BIGINT")
+
+
+def sum_deltas(deltas: DataFrame, keys: Sequence[str], measures: dict[str, str],
+               count_col: str) -> DataFrame:
+    """Adds up deltas per key; groups whose count returns to zero disappear."""
+    aggs = [F.sum(src).alias(name) for name, src in measures.items()]
+    return (deltas.groupBy(*keys).agg(*aggs)
+            .where(F.col(count_col) > 0))

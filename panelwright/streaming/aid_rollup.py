@@ -32,7 +32,6 @@ STATE_SCHEMA = ("reported_us LONG, code STRING, name STRING, year INT, eligible
                 "commitment DOUBLE")
 DELTA_SCHEMA = ("de_recipientcode STRING, recipient_name STRING, year INT, "
                 "d_commitment DOUBLE, d_count LONG")
-_DELTA_COLS = ["de_recipientcode", "recipient_name", "year", "d_commitment", "d_count"]
 
 
 def version_deltas(activities: DataFrame) -> DataFrame:
@@ -41,31 +40,35 @@ def version_deltas(activities: DataFrame) -> DataFrame:
     The state function is built here as a closure so it is shipped to the
     Python workers by value, with no import of this package needed there.
     """
-    delta_cols = list(_DELTA_COLS)
-
-    def none_if_missing(v):
-        return None if v is None or v is pd.NA or (isinstance(v, float) and pd.isna(v)) else v
+    def value(col, i):
+        v = col[i]
+        return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.loc[rows["reported_us"].idxmax()]
-        year = none_if_missing(newest["year"])
-        new = (int(newest["reported_us"]), none_if_missing(newest["de_recipientcode"]),
-               none_if_missing(newest["recipient_name"]), None if year is None else int(year),
-               bool(newest["eligible"]), none_if_missing(newest["commitment"]))
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        ts = rows["reported_us"].to_numpy()
+        i = int(ts.argmax())
+        year = value(rows["year"].to_numpy(), i)
+        new = (int(ts[i]), value(rows["de_recipientcode"].to_numpy(), i),
+               value(rows["recipient_name"].to_numpy(), i),
+               None if year is None else int(year),
+               bool(rows["eligible"].to_numpy()[i]), value(rows["commitment"].to_numpy(), i))
         old = state.get if state.exists else None
         if old is not None and new[0] <= old[0]:
             return
-        out = []
+        codes, names, years, amounts, counts = [], [], [], [], []
         if old is not None and old[4]:
-            out.append((old[1], old[2], old[3], -(old[5] or 0.0), -1))
+            codes.append(old[1]); names.append(old[2]); years.append(old[3])
+            amounts.append(-(old[5] or 0.0)); counts.append(-1)
         if new[4]:
-            out.append((new[1], new[2], new[3], new[5] or 0.0, 1))
+            codes.append(new[1]); names.append(new[2]); years.append(new[3])
+            amounts.append(new[5] or 0.0); counts.append(1)
         state.update(new)
-        if out:
-            df = pd.DataFrame(out, columns=delta_cols)
-            df["year"] = df["year"].astype("Int32")
-            yield df
+        if counts:
+            yield pd.DataFrame({"de_recipientcode": codes, "recipient_name": names,
+                                "year": pd.array(years, dtype="Int32"),
+                                "d_commitment": amounts, "d_count": counts})
 
     prepared = activities.select(
         "activity_id",

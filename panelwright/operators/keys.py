@@ -19,15 +19,23 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+_checked_sizes: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast hint for a dimension whose row count is checked first.
 
-    The check scans at most ``max_rows + 1`` rows of the dimension. A larger
-    dimension is returned without the hint, so Spark falls back to a shuffled
-    join instead of shipping an unbounded table to every executor.
+    The check reads at most ``max_rows + 1`` rows of the dimension, once per
+    distinct plan in this process. A larger dimension is returned without the
+    hint, so Spark falls back to a shuffled join (or to a broadcast that AQE
+    chooses from the runtime size) instead of shipping an unbounded table to
+    every executor. Use it for dictionary tables; frames derived from fact
+    tables are left to AQE, which sees their real size after the shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked_sizes[key] else df
 
 
 def case_insensitive_pattern(pattern: Column) -> Column:

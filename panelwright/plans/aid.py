@@ -25,6 +25,7 @@ from panelwright.operators.aggregate import conditional_sums, sum_or_zero
 from panelwright.operators.keys import bounded_broadcast, match_names
 from panelwright.operators.panel import fail_when
 from panelwright.operators.versions import latest_version
+from panelwright.session import materialize
 
 # Purpose codes that are not aid to a country: administrative costs of donors,
 # refugees in donor countries, and promotion of development awareness.
@@ -135,11 +136,22 @@ def recipient_map(eligible_rows: DataFrame, country_codes: DataFrame) -> DataFra
     return checked.select("de_recipientcode", F.col("recipient_gwcode").cast("bigint"))
 
 
-def tidy(aid: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """The tidy activity table: one classified row per eligible activity."""
-    rows = eligible(aid)
+def tidy(aid: DataFrame, country_codes: DataFrame, reuse: bool = True) -> DataFrame:
+    """The tidy activity table: one classified row per eligible activity.
+
+    The current eligible rows feed both the recipient map and the table
+    itself. With ``reuse`` they are computed once (one shuffle of the raw
+    table on ``activity_id``) and stored in the shared checkpoint folder,
+    narrowed to the tidy columns, instead of being recomputed per consumer.
+    """
+    rows = classify(eligible(aid)).select(
+        "activity_id", "year", "de_donorcode", "donor_name", "de_recipientcode",
+        "recipient_name", "commitment", "contentious", "sector_grouping", "sector_code",
+        "cso_flow", "cso_channels", "channel_code", "aid_t")
+    if reuse:
+        rows = materialize(rows)
     rmap = recipient_map(rows, country_codes)
-    return (classify(rows).join(rmap, "de_recipientcode", "left")
+    return (rows.join(rmap, "de_recipientcode", "left")
             .select("activity_id", "year", F.col("de_donorcode").alias("donor_iso3"),
                     "donor_name", F.col("de_recipientcode").alias("recipient_iso3"),
                     "recipient_gwcode", "recipient_name", "commitment", "contentious",

@@ -68,7 +68,7 @@ def indicator_wide(feed: DataFrame) -> DataFrame:
 
 def development_indicators(feed: DataFrame, skeleton: DataFrame,
                            country_codes: DataFrame) -> DataFrame:
-    iso2 = bounded_broadcast(skeleton.select("iso2").where(F.col("iso2").isNotNull()).distinct())
+    iso2 = skeleton.select("iso2").where(F.col("iso2").isNotNull()).distinct()
     rows = (feed.where(F.col("year").between(FEED_FIRST_YEAR, FEED_LAST_YEAR))
             .join(iso2, F.col("iso2c") == F.col("iso2"), "left_semi"))
     wide = indicator_wide(rows)
@@ -119,7 +119,7 @@ def feed_trend_fill(dev: DataFrame) -> DataFrame:
 def population_series(sheet: DataFrame, dev: DataFrame, skeleton: DataFrame,
                       country_codes: DataFrame) -> DataFrame:
     parsed = parse_population_sheet(sheet)
-    un = bounded_broadcast(skeleton.select("un").where(F.col("un").isNotNull()).distinct())
+    un = skeleton.select("un").where(F.col("un").isNotNull()).distinct()
     gw = bounded_broadcast(unique_code_map(country_codes, "un", "gwcode"))
     from_sheet = (parsed.join(un, F.col("location_code") == F.col("un"), "left_semi")
                   .join(gw, F.col("location_code") == F.col("_from"), "left")
@@ -153,8 +153,7 @@ def gdp_rows(constant: DataFrame, current: DataFrame, country_codes: DataFrame,
                .where(F.col("item").isin(list(GDP_ITEMS.values())))
                .withColumn("_name", F.regexp_replace("country_or_area", f"^{FORMER_PREFIX}", "")))
     matched = match_names(stacked.select("_name"), "_name", country_codes, key_col="iso3")
-    iso_to_gw = bounded_broadcast(lookup.select(F.col("iso3").alias("_iso3"),
-                                                F.col("gwcode").alias("_gw")))
+    iso_to_gw = lookup.select(F.col("iso3").alias("_iso3"), F.col("gwcode").alias("_gw"))
     return (stacked.join(matched, "_name", "left")
             .join(iso_to_gw, F.col("iso3") == F.col("_iso3"), "left")
             .where(F.col("_gw").isNotNull())

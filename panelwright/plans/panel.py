@@ -18,6 +18,7 @@ from panelwright.functions.columns import log1p_or_null, log_or_null, ratio, saf
 from panelwright.operators.panel import assert_unique, fail_when
 from panelwright.operators.series import rolling_any, rolling_sum_at_least
 from panelwright.plans import aid, countries, economy, governance, laws, shocks
+from panelwright.session import materialize
 from panelwright.sources.tables import Sources
 
 ANALYSIS_FIRST_YEAR, ANALYSIS_END_YEAR = 1990, 2024
@@ -54,21 +55,29 @@ class PanelInputs:
 
 
 def build_inputs(s: Sources) -> PanelInputs:
+    """Computes every panel input once.
+
+    Each input is at country-year grain and feeds several later stages, so it
+    is materialized to the shared checkpoint folder as soon as it is built:
+    the panel plan then joins eight small stored tables instead of repeating
+    the stages that produced them, and a lost executor does not send the job
+    back to the raw sources.
+    """
     cc = s.country_codes
-    law = countries.law_source(s.law_survey, cc)
-    skeleton = countries.panel_skeleton(cc, law)
+    law = materialize(countries.law_source(s.law_survey, cc))
+    skeleton = materialize(countries.panel_skeleton(cc, law))
     lookup = countries.skeleton_lookup(skeleton)
     dev = economy.development_indicators(s.indicator_feed, skeleton, cc)
     return PanelInputs(
         skeleton=skeleton,
-        real_gdp=economy.real_gdp(economy.gdp_rows(s.gdp_constant_prices, s.gdp_current_prices,
-                                                   cc, lookup)),
-        population=economy.population_series(s.population_sheet, dev, skeleton, cc),
-        restrictions=laws.restriction_index(law),
-        aid_rollup=aid.recipient_year_rollup(aid.tidy(s.aid_activities, cc)),
-        governance=governance.indicators(s.governance_scores, cc),
-        conflicts=shocks.conflict_years(s.armed_conflicts),
-        disasters=shocks.disaster_years(s.disaster_events, skeleton, cc),
+        real_gdp=materialize(economy.real_gdp(economy.gdp_rows(
+            s.gdp_constant_prices, s.gdp_current_prices, cc, lookup))),
+        population=materialize(economy.population_series(s.population_sheet, dev, skeleton, cc)),
+        restrictions=materialize(laws.restriction_index(law)),
+        aid_rollup=materialize(aid.recipient_year_rollup(aid.tidy(s.aid_activities, cc))),
+        governance=materialize(governance.indicators(s.governance_scores, cc)),
+        conflicts=materialize(shocks.conflict_years(s.armed_conflicts)),
+        disasters=materialize(shocks.disaster_years(s.disaster_events, skeleton, cc)),
     )
 
 

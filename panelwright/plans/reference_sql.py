@@ -406,8 +406,8 @@ AID_REVISION_HISTORY = """
 WITH v AS (SELECT DISTINCT ON (activity_id, reported_at) activity_id, reported_at, usd_commitment_defl
            FROM aid_activities)
 SELECT activity_id, count(reported_at) AS n_versions, min(reported_at) AS first_reported_at,
-  max(reported_at) AS last_reported_at, arg_min(usd_commitment_defl, reported_at) AS first_amount,
-  arg_max(usd_commitment_defl, reported_at) AS last_amount
+  max(reported_at) AS last_reported_at, arg_min_null(usd_commitment_defl, reported_at) AS first_amount,
+  arg_max_null(usd_commitment_defl, reported_at) AS last_amount
 FROM v GROUP BY activity_id HAVING count(reported_at) >= 2"""
 
 AID_DUPLICATE_ROWS = """

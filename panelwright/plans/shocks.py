@@ -59,7 +59,7 @@ def event_year(dis_no: str = "dis_no"):
 
 def disaster_years(events: DataFrame, skeleton: DataFrame, country_codes: DataFrame) -> DataFrame:
     latest = disaster_latest_versions(events).where(F.col("disaster_group") == NATURAL_GROUP)
-    iso3 = bounded_broadcast(skeleton.select("iso3").where(F.col("iso3").isNotNull()).distinct())
+    iso3 = skeleton.select("iso3").where(F.col("iso3").isNotNull()).distinct()
     gw = bounded_broadcast(unique_code_map(country_codes, "iso3", "gwcode"))
     rows = (latest.join(iso3, F.col("iso") == F.col("iso3"), "left_semi")
             .join(gw, F.col("iso") == F.col("_from"), "left")

@@ -57,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Computes ``df`` once and cuts its lineage.
+
+    The rows are written to the shared checkpoint folder (a reliable
+    checkpoint, which survives the loss of the executors that computed it), so
+    later stages that reuse the frame read it instead of recomputing it, and
+    their plans stay small.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,22 +12,31 @@ from panelwright.plans.reference_sql import BY_QUERY
 from panelwright.sources.tables import SCHEMAS
 
 
-@pytest.fixture(scope="module")
-def duck():
-    con = duckdb.connect()
-    root = data_root("sf0.01")
-    for name in SCHEMAS:
-        path = os.path.join(root, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
+_CONNECTIONS = {}
 
 
+def duck(folder):
+    """DuckDB with every source table of ``folder`` registered as a view."""
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        root = data_root(folder)
+        for name in SCHEMAS:
+            path = os.path.join(root, f"{name}.parquet")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
+
+
+# sf0.01 is a regular sample; "odd" is a small copy with NULLs, repeated rows
+# and repeated keys in every table.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_job_matches_reference_sql(spark, duck, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    expected_cols = [d[0] for d in duck.execute(BY_QUERY[name] + " LIMIT 0").description]
+def test_job_matches_reference_sql(spark, folder, name):
+    con = duck(folder)
+    df = getattr(jobs, name)(spark, data_root(folder))
+    expected_cols = [d[0] for d in con.execute(BY_QUERY[name] + " LIMIT 0").description]
     assert df.columns == expected_cols
     got = [tuple(r) for r in df.collect()]
-    want = duck.execute(BY_QUERY[name]).fetchall()
+    want = con.execute(BY_QUERY[name]).fetchall()
     problem = same_rows(got, want)
     assert problem is None, problem

@@ -316,3 +316,8 @@ def rated_map(spark: SparkSession, root: str, output: str | None = None) -> Data
 
 def restriction_effect_model(spark: SparkSession, root: str) -> DataFrame:
     return models.restriction_effect_model(_src(spark, root))
+
+
+def disaster_unmatched_countries(spark: SparkSession, root: str) -> DataFrame:
+    s = _src(spark, root)
+    return shocks.unmatched_countries(s.disaster_events, s.country_codes)

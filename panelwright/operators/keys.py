@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Dimensions larger than this are not broadcast; the join is left to Spark's
@@ -116,3 +116,31 @@ def null_safe_semi(df: DataFrame, keys: DataFrame, on: list[str], how: str = "le
     k = keys.select([F.col(c).alias(f"_k_{c}") for c in on]).distinct()
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in on]
     return df.join(k, cond, how)
+
+
+def asof_band_join(df: DataFrame, value_col: str, bands: DataFrame, lower_col: str,
+                   max_band_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Attaches the band whose lower bound is the greatest one not above the value.
+
+    The band table is turned into half-open ranges ``[lower, next lower)``
+    (the last range has no upper end) and joined on the range condition,
+    broadcast behind a size check. Values below the first bound, and NULL
+    values, get NULL band columns; every input row is kept exactly once.
+    """
+    w = Window.orderBy(lower_col)
+    ranges = bands.withColumn("_upper", F.lead(lower_col).over(w))
+    ranges = bounded_broadcast(ranges, max_band_rows)
+    v = F.col(value_col)
+    cond = (v >= ranges[lower_col]) & (ranges["_upper"].isNull() | (v < ranges["_upper"]))
+    return df.join(ranges, cond, "left").drop("_upper")
+
+
+def unmatched_keys(df: DataFrame, key_col: str, dictionary: DataFrame, dict_col: str) -> DataFrame:
+    """Keys of ``df`` with no row in the dictionary, with how many rows carry each.
+
+    The facts are reduced to their distinct keys (a partial aggregate) before
+    the anti join, so the check costs one pass over the facts.
+    """
+    keys = dictionary.select(F.col(dict_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return (df.groupBy(key_col).agg(F.count(F.lit(1)).alias("n_rows"))
+            .join(bounded_broadcast(keys), F.col(key_col).eqNullSafe(F.col("_k")), "left_anti"))

@@ -57,3 +57,47 @@ def fail_when(df: DataFrame, condition: Column, message: Column | str) -> DataFr
     # A filter, not a projected column: an unused column would be pruned away
     # together with its check.
     return df.where(F.when(condition, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
+
+
+def base_period_value(value: Column | str, entity: str, period: str, base) -> Column:
+    """The entity's value in the base period, repeated on all its rows (NULL
+    when the entity has no base-period row). A window over one entity's
+    periods, so no self-join is planned."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.max(F.when(F.col(period) == F.lit(base), v)).over(Window.partitionBy(entity))
+
+
+def exclude_periods(df: DataFrame, rules: Sequence[tuple], entity: str = "gwcode",
+                    period: str = "year") -> DataFrame:
+    """Drops the periods in which an entity is not valid.
+
+    ``rules`` holds ``(entity, first_excluded, last_excluded)``; either bound
+    may be None for an open end. The rules fold into one filter, which Spark
+    pushes towards the scan.
+    """
+    keep = F.lit(True)
+    for ent, lo, hi in rules:
+        cond = F.col(entity) == F.lit(ent)
+        if lo is not None:
+            cond = cond & (F.col(period) >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col(period) <= F.lit(hi))
+        keep = keep & ~F.coalesce(cond, F.lit(False))
+    return df.where(keep)
+
+
+def patch_values(df: DataFrame, column: str, rules: Sequence[tuple[Column, object]]) -> DataFrame:
+    """Replaces known-bad cells: the first rule whose condition holds sets the
+    value, other rows keep theirs. ``rules`` is a list of (condition, value)."""
+    out = F.col(column)
+    for cond, value in reversed(list(rules)):
+        out = F.when(F.coalesce(cond, F.lit(False)), F.lit(value)).otherwise(out)
+    return df.withColumn(column, out)
+
+
+def sort_panel(df: DataFrame, keys: Sequence[str] = ("gwcode", "year")) -> DataFrame:
+    """Final ascending sort with NULLs last (Spark sorts NULLs first by default).
+
+    A global sort is a range-partitioned shuffle; use it on final outputs only.
+    """
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

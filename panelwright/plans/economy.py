@@ -7,12 +7,12 @@ schema is fixed and no extra job is run to discover pivot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import lenient_double, lenient_int, ratio
 from panelwright.operators.keys import bounded_broadcast, match_names, unique_code_map
-from panelwright.operators.panel import fail_when
+from panelwright.operators.panel import base_period_value, fail_when, patch_values
 from panelwright.operators.series import trend_at
 
 # Indicator codes of the landed feed and the column each becomes.
@@ -74,9 +74,8 @@ def development_indicators(feed: DataFrame, skeleton: DataFrame,
     wide = indicator_wide(rows)
     gw = bounded_broadcast(unique_code_map(country_codes, "iso2", "gwcode"))
     out = wide.join(gw, F.col("iso2c") == F.col("_from"), "left").withColumn("gwcode", F.col("_to"))
-    patch = F.col("gwcode") == FEED_PATCH_GWCODE
-    out = out.withColumns({k: F.when(patch, F.lit(v)).otherwise(F.col(k))
-                           for k, v in FEED_PATCH.items()})
+    for column, value in FEED_PATCH.items():
+        out = patch_values(out, column, [(F.col("gwcode") == FEED_PATCH_GWCODE, value)])
     return out.select("country", F.col("gwcode").cast("bigint"), "year", "region", "income",
                       *DEVELOPMENT_COLUMNS)
 
@@ -191,8 +190,7 @@ def real_gdp(rows: DataFrame) -> DataFrame:
                               F.col("gwcode").cast("string"), F.lit(" year "),
                               F.col("year").cast("string")))
     deflator = ratio("gdp_current", "gdp_constant") * F.lit(100.0)
-    base = F.max(F.when(F.col("year") == GDP_BASE_YEAR, F.col("_deflator"))).over(
-        Window.partitionBy("gwcode"))
+    base = base_period_value("_deflator", "gwcode", "year", GDP_BASE_YEAR)
     return (wide.withColumn("_deflator", deflator)
             .withColumn("_base", base)
             .select("gwcode", "year",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import log1p_or_null, log_or_null, ratio, safe_share
-from panelwright.operators.panel import assert_unique, fail_when
+from panelwright.operators.panel import assert_unique, exclude_periods, fail_when, patch_values
 from panelwright.operators.series import rolling_any, rolling_sum_at_least
 from panelwright.plans import aid, countries, economy, governance, laws, shocks
 from panelwright.session import materialize
@@ -125,9 +125,8 @@ def aid_panel(p: PanelInputs) -> DataFrame:
         "natural_dis_past_5": rolling_sum_at_least("natural_dis_count", "gwcode", "year",
                                                    ROLLING_ROWS, DISASTER_COUNT_THRESHOLD),
     })
-    df = (df.where(~((F.col("gwcode") == SERBIA_GWCODE) & (F.col("year") < SERBIA_FIRST_YEAR)))
-          .withColumn("country", F.when(F.col("gwcode") == SERBIA_GWCODE, F.lit(SERBIA_NAME))
-                      .otherwise(F.col("country"))))
+    df = exclude_periods(df, [(SERBIA_GWCODE, None, SERBIA_FIRST_YEAR - 1)])
+    df = patch_values(df, "country", [(F.col("gwcode") == SERBIA_GWCODE, SERBIA_NAME)])
     # The spine is unique on (gwcode, year) and left joins never drop rows, so
     # the joins kept the spine's row count exactly when the panel is still
     # unique on the key. That check is one window on the panel itself, not a

@@ -1,10 +1,8 @@
 """Civic-space ratings from fetched pages, and the rated country map.
 
-Pages are parsed with Spark's regular-expression functions: the table inside
-the ratings container is located, its body rows are split out with
-``regexp_extract_all`` and ``posexplode`` (row order within the page is kept
-as ``row_number``), and each row's cells are split the same way. The parse is
-narrow: every page is handled by the task that reads it.
+Pages are parsed by ``panelwright.sources.html`` with Spark's regular-expression
+functions, page by page in the task that reads them. Country names are matched
+to codes once per distinct name.
 """
 
 from __future__ import annotations
@@ -14,41 +12,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.columns import html_text, leading_number, rank_of
+from panelwright.functions.columns import leading_number, rank_of
 from panelwright.operators.keys import match_names
+from panelwright.sources.html import html_table_rows
 
 CONTAINER_ID = "countries-list-container"
 
 # Rating labels from most to least restricted; the rank is the position.
 RATING_LEVELS = ["Closed", "Repressed", "Obstructed", "Narrowed", "Open"]
 
-# Continent code of the polar polygon left off the map.
+# Code of the polar polygon left off the map.
 POLAR_ISO3 = "ATA"
 
-_TABLE = rf'(?s)id\s*=\s*"{CONTAINER_ID}".*?<table\b[^>]*>(.*?)</table>'
-_BODY = r"(?s)<tbody\b[^>]*>(.*)</tbody>"
-_ROW = r"(?s)<tr\b[^>]*>(.*?)</tr>"
-_CELL = r"(?s)<td\b[^>]*>(.*?)</td>"
-
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """Body rows of the ratings table of every page that holds one."""
-    table = F.regexp_extract("html", _TABLE, 1)
-    with_table = pages.select("page_id", "fetched_at", table.alias("_table")).where(
-        F.col("_table") != "")
-    body = F.regexp_extract("_table", _BODY, 1)
-    body = F.when(body != "", body).otherwise(F.col("_table"))
-    rows = (with_table.select("page_id", "fetched_at",
-                              F.posexplode(F.regexp_extract_all(body, F.lit(_ROW), 1))
-                              .alias("_pos", "_tr"))
-            .withColumn("_cells", F.regexp_extract_all("_tr", F.lit(_CELL), 1))
-            .where(F.size("_cells") > 0))
-    w = Window.partitionBy("page_id").orderBy("_pos")
-    return rows.select("page_id", "fetched_at",
-                       F.row_number().over(w).cast("int").alias("row_number"),
-                       html_text(F.col("_cells")[0]).alias("country"),
-                       html_text(F.col("_cells")[1]).alias("rating"),
-                       html_text(F.col("_cells")[2]).alias("score_text"))
+    rows = html_table_rows(pages, "html", CONTAINER_ID, ["page_id", "fetched_at"])
+    return rows.select("page_id", "fetched_at", "row_number",
+                       F.col("cells")[0].alias("country"), F.col("cells")[1].alias("rating"),
+                       F.col("cells")[2].alias("score_text"))
 
 
 def rating_changes(rows: DataFrame) -> DataFrame:

@@ -581,6 +581,12 @@ DISASTER_LATEST_VERSIONS = _with(_DISASTER_LATEST) + "SELECT * FROM disaster_lat
 
 DISASTER_YEARS = _with(_DISASTER_YEARS) + "SELECT * FROM disaster_years"
 
+DISASTER_UNMATCHED_COUNTRIES = _with(_DISASTER_LATEST) + """
+SELECT iso, count(*) AS n_records FROM disaster_latest
+WHERE disaster_group = 'Natural'
+  AND NOT EXISTS (SELECT 1 FROM country_codes c WHERE c.iso3 = disaster_latest.iso)
+GROUP BY iso"""
+
 RATING_TABLE_ROWS = _with(_RATING_ROWS) + "SELECT * FROM rating_table_rows"
 
 CIVIC_RATING_CHANGES = _with(_RATING_ROWS) + """
@@ -643,6 +649,7 @@ BY_QUERY = {
     "conflict_years": CONFLICT_YEARS,
     "disaster_latest_versions": DISASTER_LATEST_VERSIONS,
     "disaster_years": DISASTER_YEARS,
+    "disaster_unmatched_countries": DISASTER_UNMATCHED_COUNTRIES,
     "rating_table_rows": RATING_TABLE_ROWS,
     "civic_rating_changes": CIVIC_RATING_CHANGES,
     "civic_ratings": CIVIC_RATINGS,

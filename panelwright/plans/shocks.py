@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import lenient_int
 from panelwright.operators.aggregate import sum_or_zero
-from panelwright.operators.keys import bounded_broadcast, unique_code_map
+from panelwright.operators.keys import bounded_broadcast, unique_code_map, unmatched_keys
 from panelwright.operators.versions import latest_versions_all
 
 # Conflict type counted as internal armed conflict.
@@ -69,3 +69,12 @@ def disaster_years(events: DataFrame, skeleton: DataFrame, country_codes: DataFr
     return (rows.groupBy("gwcode", "year")
             .agg(*[sum_or_zero(src).alias(name) for name, src in DISASTER_MEASURES.items()],
                  F.count("*").alias("natural_dis_count")))
+
+
+def unmatched_countries(events: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Country codes of current natural-disaster records that the dictionary
+    cannot translate, with their record counts. Such countries would otherwise
+    read as having no disasters at all."""
+    latest = disaster_latest_versions(events).where(F.col("disaster_group") == NATURAL_GROUP)
+    return (unmatched_keys(latest, "iso", country_codes, "iso3")
+            .select("iso", F.col("n_rows").alias("n_records")))

@@ -318,3 +318,51 @@ def test_missing_value_rules(spark):
     assert [x["r"] for x in r] == [4.0, 6.0]
     assert r[0]["spaced"] is None and r[0]["dec_int"] is None
     assert r[0]["zero_share"] == 0.0 and r[0]["div0"] is None
+
+
+def test_asof_band_join_matches_band_expression(spark):
+    from panelwright.operators.keys import asof_band_join
+    bands = spark.createDataFrame(aid.SECTOR_BANDS, "lower INT, band STRING")
+    codes_df = spark.createDataFrame([(c,) for c in (None, 5, 99, 100, 151, 699, 700, 909, 910,
+                                                     929, 930, 997, 998, 9999)], "code INT")
+    got = sorted((r["code"], r["band"]) for r in asof_band_join(codes_df, "code", bands, "lower")
+                 .collect() if r["code"] is not None)
+    want = sorted((r["code"], r["b"]) for r in codes_df.select(
+        "code", aid.sector_band("code").alias("b")).collect() if r["code"] is not None)
+    assert got == want
+    assert asof_band_join(codes_df, "code", bands, "lower").count() == codes_df.count()
+
+
+def test_unmatched_keys_counts_rows(spark):
+    from panelwright.operators.keys import unmatched_keys
+    facts = spark.createDataFrame([("AAA",), ("ZZZ",), ("ZZZ",), (None,)], "iso STRING")
+    dic = spark.createDataFrame([("AAA",)], "iso3 STRING")
+    got = sorted((r["iso"] or "", r["n_rows"]) for r in unmatched_keys(facts, "iso", dic, "iso3")
+                 .collect())
+    assert got == [("", 1), ("ZZZ", 2)]
+
+
+def test_long_wide_round_trip(spark):
+    from panelwright.operators.reshape import to_long, to_wide
+    wide = spark.createDataFrame([(1, 2000, 1.0, None), (1, 2001, 0.5, 2.0)],
+                                 "gwcode BIGINT, year INT, a DOUBLE, b DOUBLE")
+    long = to_long(wide, ["gwcode", "year"], ["a", "b"], "question", "value")
+    assert long.count() == 4
+    back = to_wide(long, ["gwcode", "year"], "question", "value", ["a", "b"])
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in wide.collect())
+    with pytest.raises(Exception, match="given twice"):
+        to_wide(long.unionByName(long), ["gwcode", "year"], "question", "value",
+                ["a", "b"]).collect()
+
+
+def test_period_rules_and_sorting(spark):
+    df = spark.createDataFrame([(345, 2004, 1.0), (345, 2006, None), (None, 2000, 3.0),
+                                (7, 2023, 4.0), (7, 2010, 2.0)],
+                               "gwcode BIGINT, year INT, v DOUBLE")
+    kept = P.exclude_periods(df, [(345, None, 2005)])
+    assert kept.count() == 4
+    ordered = [tuple(r)[:2] for r in P.sort_panel(kept).collect()]
+    assert ordered == [(7, 2010), (7, 2023), (345, 2006), (None, 2000)]
+    base = df.select("gwcode", "year", P.base_period_value("v", "gwcode", "year", 2023)
+                     .alias("b")).collect()
+    assert {(r["gwcode"], r["year"]): r["b"] for r in base}[(7, 2010)] == 4.0

@@ -1,94 +1,57 @@
 """Streaming aid totals per recipient country and year.
 
-Activity versions arrive as files. For every activity the stream keeps its
-current version in Spark's state store (keyed by ``activity_id``, so the state
-is spread over all executors and checkpointed with the query). When a newer
-version arrives, the step emits a delta that removes the old version's
-contribution and adds the new one's; older or repeated versions change
-nothing. There is no watermark: a version published years late still
-replaces what it should.
-
-Deltas are kept at (recipient code, recipient name, year) grain. Recipient
-codes are translated to panel countries when the totals are read, from the
-names of the activities that are currently eligible, so a name seen later
-still moves earlier activities of the same code to the right country.
+Activity versions arrive as files. A streaming aggregation keyed by
+``activity_id`` keeps each activity's newest version in Spark's state store
+(``max_by`` over the publication time: a JVM aggregate, spread over all
+executors and checkpointed with the query). There is no watermark, so a
+version published years late still replaces what it should, and an older
+version arriving after a newer one changes nothing.
+
+Each micro-batch emits the current version of every activity it touched;
+``foreachBatch`` writes these rows to the batch's own partition of a version
+log, overwriting that partition if the batch is replayed after a failure, so
+no row is lost or counted twice. ``totals`` reads the log, keeps each
+activity's last emission (its current version), and rolls the eligible ones
+up. Recipient codes are translated at that point, from the names of all
+currently eligible activities, so a name seen later still moves earlier
+activities of the same code to the right country.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelwright.plans import aid
 from panelwright.sources.tables import SCHEMAS
 from panelwright.streaming.deltas import delta_writer, read_deltas
 
-STATE_SCHEMA = ("reported_us LONG, code STRING, name STRING, year INT, eligible BOOLEAN, "
-                "commitment DOUBLE")
-DELTA_SCHEMA = ("de_recipientcode STRING, recipient_name STRING, year INT, "
-                "d_commitment DOUBLE, d_count LONG")
-
-
-def version_deltas(activities: DataFrame) -> DataFrame:
-    """Signed contributions of eligible activity versions, per micro-batch.
+LOG_SCHEMA = ("activity_id BIGINT, reported_at TIMESTAMP_NTZ, de_recipientcode STRING, "
+              "recipient_name STRING, year INT, eligible BOOLEAN, commitment DOUBLE")
+_VERSION_COLS = ["reported_at", "de_recipientcode", "recipient_name", "year", "eligible",
+                 "commitment"]
 
-    The state function is built here as a closure so it is shipped to the
-    Python workers by value, with no import of this package needed there.
-    """
-    def value(col, i):
-        v = col[i]
-        return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else v
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        ts = rows["reported_us"].to_numpy()
-        i = int(ts.argmax())
-        year = value(rows["year"].to_numpy(), i)
-        new = (int(ts[i]), value(rows["de_recipientcode"].to_numpy(), i),
-               value(rows["recipient_name"].to_numpy(), i),
-               None if year is None else int(year),
-               bool(rows["eligible"].to_numpy()[i]), value(rows["commitment"].to_numpy(), i))
-        old = state.get if state.exists else None
-        if old is not None and new[0] <= old[0]:
-            return
-        codes, names, years, amounts, counts = [], [], [], [], []
-        if old is not None and old[4]:
-            codes.append(old[1]); names.append(old[2]); years.append(old[3])
-            amounts.append(-(old[5] or 0.0)); counts.append(-1)
-        if new[4]:
-            codes.append(new[1]); names.append(new[2]); years.append(new[3])
-            amounts.append(new[5] or 0.0); counts.append(1)
-        state.update(new)
-        if counts:
-            yield pd.DataFrame({"de_recipientcode": codes, "recipient_name": names,
-                                "year": pd.array(years, dtype="Int32"),
-                                "d_commitment": amounts, "d_count": counts})
 
+def current_versions(activities: DataFrame) -> DataFrame:
+    """Newest version per activity, updated as versions arrive (update mode)."""
     prepared = activities.select(
-        "activity_id",
-        F.unix_micros(F.col("reported_at").cast("timestamp")).alias("reported_us"),
-        "de_recipientcode", "recipient_name", "year",
+        "activity_id", "reported_at", "de_recipientcode", "recipient_name", "year",
         F.coalesce(aid.eligibility(), F.lit(False)).alias("eligible"),
         (F.col("usd_commitment_defl") * F.lit(1e6)).alias("commitment"))
     return (prepared.groupBy("activity_id")
-            .applyInPandasWithState(step, DELTA_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
+            .agg(F.max_by(F.struct(*_VERSION_COLS), "reported_at").alias("v"))
+            .select("activity_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_COLS]))
 
 
-def start(spark: SparkSession, input_path: str, deltas_path: str, checkpoint_path: str,
+def start(spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Starts (or resumes, from ``checkpoint_path``) the roll-up stream."""
+    """Starts (or resumes, from ``checkpoint_path``) the stream."""
     reader = spark.readStream.schema(SCHEMAS["aid_activities"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (version_deltas(reader.parquet(input_path)).writeStream
-              .foreachBatch(delta_writer(deltas_path))
+    writer = (current_versions(reader.parquet(input_path)).writeStream
+              .foreachBatch(delta_writer(log_path))
               .option("checkpointLocation", checkpoint_path)
               .outputMode("update"))
     if available_now:
@@ -96,16 +59,22 @@ def start(spark: SparkSession, input_path: str, deltas_path: str, checkpoint_pat
     return writer.start()
 
 
-def totals(spark: SparkSession, deltas_path: str, country_codes: DataFrame) -> DataFrame:
-    """Current totals per (recipient_gwcode, year) from the committed deltas."""
-    deltas = read_deltas(spark, deltas_path, DELTA_SCHEMA)
-    pairs = (deltas.groupBy("de_recipientcode", "recipient_name")
-             .agg(F.sum("d_count").alias("_n")).where(F.col("_n") > 0))
-    rmap = aid.recipient_map(pairs, country_codes)
-    by_code = (deltas.groupBy("de_recipientcode", "year")
-               .agg(F.sum("d_commitment").alias("_t"), F.sum("d_count").alias("_n"))
-               .where(F.col("_n") > 0))
+def latest_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Each activity's current version: its row from the latest batch that emitted it."""
+    log = read_deltas(spark, log_path, LOG_SCHEMA)
+    return (log.groupBy("activity_id")
+            .agg(F.max_by(F.struct(*_VERSION_COLS), "batch_id").alias("v"))
+            .select("activity_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_COLS]))
+
+
+def totals(spark: SparkSession, log_path: str, country_codes: DataFrame) -> DataFrame:
+    """Current totals per (recipient_gwcode, year); NULL country and NULL year
+    are groups of their own."""
+    live = latest_from_log(spark, log_path).where(F.col("eligible"))
+    rmap = aid.recipient_map(live, country_codes)
+    by_code = (live.groupBy("de_recipientcode", "year")
+               .agg(F.sum("commitment").alias("_t"), F.count(F.lit(1)).alias("_n")))
     return (by_code.join(rmap, "de_recipientcode", "left")
             .groupBy("recipient_gwcode", "year")
-            .agg(F.sum("_t").cast("double").alias("total_oda"),
+            .agg(F.coalesce(F.sum("_t"), F.lit(0.0)).cast("double").alias("total_oda"),
                  F.sum("_n").cast("bigint").alias("n_activities")))

@@ -1,12 +1,9 @@
-"""Exactly-once delta tables for streaming roll-ups.
-
-A stateful streaming step emits, per micro-batch, signed contributions
-("deltas") to a roll-up: the new version of a record adds its contribution,
-the version it replaces subtracts the old one. Each micro-batch's deltas are
-written to their own ``batch_id`` partition with dynamic partition overwrite,
-so a batch that is replayed after a failure replaces its own earlier partial
-output instead of adding to it. The roll-up is the sum of all deltas, a
-grouped aggregate over a table that holds only a few rows per changed group.
+"""Exactly-once landing of micro-batch output for streaming roll-ups.
+
+Each micro-batch's output (updated current versions, or signed deltas to a
+roll-up) is written to its own ``batch_id`` partition with dynamic partition
+overwrite, so a batch that is replayed after a failure replaces its own
+earlier partial output instead of adding to it.
 """
 
 from __future__ import annotations

@@ -73,10 +73,11 @@ def test_replayed_micro_batch_is_not_counted_twice(spark):
     from panelwright.streaming.deltas import delta_writer, read_deltas
     root = tempfile.mkdtemp(prefix="deltas-")
     write = delta_writer(root)
-    batch = spark.createDataFrame([("AAA", "Aland", 2000, 5.0, 1)], aid_rollup.DELTA_SCHEMA)
+    batch = spark.createDataFrame([(1, T0, "AAA", "Aland", 2000, True, 5.0)],
+                                  aid_rollup.LOG_SCHEMA)
     write(batch, 7)
     write(batch, 7)
-    rows = read_deltas(spark, root, aid_rollup.DELTA_SCHEMA).collect()
+    rows = read_deltas(spark, root, aid_rollup.LOG_SCHEMA).collect()
     assert len(rows) == 1
 
 

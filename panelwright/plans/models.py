@@ -3,9 +3,9 @@
 Each model is a linear regression with country fixed effects (the within
 estimator): every variable is centred on its country mean, then ordinary
 least squares is solved from the cross-product moments. Spark computes the
-country means (one grouped aggregate) and all moments (one global aggregate
-with partial aggregation), so the data is read once per model and only a
-k x k matrix reaches the driver, where it is solved.
+country means (one grouped aggregate) and all moments of all models (one
+global aggregate with partial aggregation), so only a k x k matrix per model
+reaches the driver, where it is solved.
 """
 
 from __future__ import annotations
@@ -55,23 +55,47 @@ def model_frame(s: Sources) -> DataFrame:
                      "barriers_total_std_lag1", "v2x_polyarchy", "v2x_corr")
 
 
-def within_moments(df: DataFrame, y: str, xs: Sequence[str], entity: str = "gwcode") -> dict:
-    """Cross-product moments of country-centred ``y`` and ``xs``.
+def within_moments(df: DataFrame, ys: Sequence[str], xs: Sequence[str],
+                   entity: str = "gwcode") -> dict[str, dict]:
+    """Cross-product moments of country-centred outcomes and regressors.
 
-    Rows with any NULL are dropped first, so every moment uses the same rows.
+    Each outcome uses the rows where it and every regressor are present, so
+    the models may differ in their rows; all of them are still computed in
+    two passes: one grouped aggregate for the per-country means (masked per
+    outcome) and one global aggregate for every moment of every model.
     """
-    cols = [y, *xs]
     rows = df.where(F.col(entity).isNotNull())
-    for c in cols:
-        rows = rows.where(F.col(c).isNotNull() & ~F.isnan(c))
-    means = rows.groupBy(entity).agg(*[F.avg(c).alias(f"_m_{c}") for c in cols])
-    centred = rows.join(means, entity).select(
-        entity, *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
-    aggs = [F.count("*").alias("n"), F.countDistinct(entity).alias("g")]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.sum(F.col(a) * F.col(b)).alias(f"{a}__{b}"))
-    return centred.agg(*aggs).first().asDict()
+
+    def present(c):
+        return F.col(c).isNotNull() & ~F.isnan(c)
+    masks = {}
+    for y in ys:
+        m = present(y)
+        for x in xs:
+            m = m & present(x)
+        masks[y] = m
+    means = rows.groupBy(entity).agg(*[
+        F.avg(F.when(masks[y], F.col(c))).alias(f"_m_{i}_{c}")
+        for i, y in enumerate(ys) for c in [y, *xs]])
+    centred = rows.join(means, entity).select(entity, *[
+        F.when(masks[y], F.col(c) - F.col(f"_m_{i}_{c}")).alias(f"_c_{i}_{c}")
+        for i, y in enumerate(ys) for c in [y, *xs]])
+    aggs = []
+    for i, y in enumerate(ys):
+        cols = [y, *xs]
+        first = F.col(f"_c_{i}_{y}")
+        aggs += [F.count(first).alias(f"{i}|n"),
+                 F.countDistinct(F.when(first.isNotNull(), F.col(entity))).alias(f"{i}|g")]
+        for j, a in enumerate(cols):
+            for b in cols[j:]:
+                aggs.append(F.sum(F.col(f"_c_{i}_{a}") * F.col(f"_c_{i}_{b}"))
+                            .alias(f"{i}|{a}__{b}"))
+    row = centred.agg(*aggs).first().asDict()
+    out = {}
+    for i, y in enumerate(ys):
+        prefix = f"{i}|"
+        out[y] = {k[len(prefix):]: v for k, v in row.items() if k.startswith(prefix)}
+    return out
 
 
 def solve_within(m: dict, y: str, xs: Sequence[str]) -> list[dict]:
@@ -111,13 +135,10 @@ def restriction_effect_model(s: Sources, outcomes: Sequence[str] = OUTCOMES,
     """One row per outcome and term of the fixed-effects models."""
     # The frame is at country-year grain (small whatever the activity volume)
     # and feeds one aggregate per outcome, so it is kept after its first use.
-    frame = model_frame(s).persist()
+    moments = within_moments(model_frame(s), outcomes, terms)
     rows = []
-    try:
-        for y in outcomes:
-            for r in solve_within(within_moments(frame, y, terms), y, terms):
-                rows.append((y, r["term"], r["estimate"], r["std_error"], r["t_value"],
-                             r["n_obs"], r["n_countries"], r["r2_within"]))
-    finally:
-        frame.unpersist()
+    for y in outcomes:
+        for r in solve_within(moments[y], y, terms):
+            rows.append((y, r["term"], r["estimate"], r["std_error"], r["t_value"],
+                         r["n_obs"], r["n_countries"], r["r2_within"]))
     return s.spark.createDataFrame(rows, MODEL_SCHEMA)

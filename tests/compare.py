@@ -22,18 +22,22 @@ def _norm(v):
 
 
 def _key(row):
+    """A total order: exact for integers, timestamps and text; floats rounded
+    to nine significant digits so values within tolerance sort together."""
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
+            out.append((0, 0.0, ""))
         elif isinstance(v, bool):
-            out.append((2, str(v)))
-        elif isinstance(v, (int, datetime.datetime)):
-            out.append((1, f"{float(v.timestamp() if isinstance(v, datetime.datetime) else v):.6g}"))
+            out.append((1, float(v), ""))
+        elif isinstance(v, int):
+            out.append((2, v, ""))
+        elif isinstance(v, float):
+            out.append((2, float(f"{v:.9g}"), ""))
+        elif isinstance(v, datetime.datetime):
+            out.append((3, v.timestamp(), ""))
         else:
-            out.append((3, str(v)))
+            out.append((4, 0.0, str(v)))
     return out
 
 

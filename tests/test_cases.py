@@ -366,3 +366,33 @@ def test_period_rules_and_sorting(spark):
     base = df.select("gwcode", "year", P.base_period_value("v", "gwcode", "year", 2023)
                      .alias("b")).collect()
     assert {(r["gwcode"], r["year"]): r["b"] for r in base}[(7, 2010)] == 4.0
+
+
+def test_within_estimator_matches_numpy(spark):
+    import numpy as np
+    from panelwright.plans import models
+    rng = np.random.default_rng(7)
+    rows = []
+    for g in range(6):
+        for t in range(8):
+            x1, x2 = rng.normal(), rng.normal()
+            y = 2.0 * x1 - 0.5 * x2 + g * 3 + rng.normal() * 0.1
+            rows.append((g, t, float(y), float(x1), float(x2) if (g, t) != (2, 3) else None))
+    df = spark.createDataFrame(rows, "gwcode BIGINT, year INT, y DOUBLE, x1 DOUBLE, x2 DOUBLE")
+    moments = models.within_moments(df, ["y"], ["x1", "x2"])["y"]
+    fit = {r["term"]: r for r in models.solve_within(moments, "y", ["x1", "x2"])}
+    kept = [r for r in rows if r[4] is not None]
+    import collections
+    groups = collections.defaultdict(list)
+    for r in kept:
+        groups[r[0]].append(r)
+    X, Y = [], []
+    for g, rs in groups.items():
+        a = np.array([[r[3], r[4]] for r in rs])
+        b = np.array([r[2] for r in rs])
+        X.append(a - a.mean(axis=0))
+        Y.append(b - b.mean())
+    beta = np.linalg.lstsq(np.vstack(X), np.concatenate(Y), rcond=None)[0]
+    assert fit["x1"]["estimate"] == pytest.approx(beta[0], rel=1e-9)
+    assert fit["x2"]["estimate"] == pytest.approx(beta[1], rel=1e-9)
+    assert fit["x1"]["n_obs"] == len(kept) and fit["x1"]["n_countries"] == 6

@@ -83,8 +83,11 @@ def restriction_index(law: DataFrame) -> DataFrame:
     scores = {b: _strict_row_sum([q for q, bb, _, ignore in QUESTION_CATALOG
                                   if bb == b and not ignore]) for b in BARRIERS}
     scored = filled.withColumns(scores)
-    maxima = {b: scored.select(F.max(b)).scalar() for b in BARRIERS}
-    scored = scored.withColumns({f"{b}_std": F.try_divide(F.col(b), maxima[b]) for b in BARRIERS})
+    # One scalar subquery for all three maxima (partial max per task, one
+    # final row), so the scores are computed once more, not once per barrier.
+    maxima = scored.select(F.struct(*[F.max(b).alias(b) for b in BARRIERS])).scalar()
+    scored = scored.withColumns({f"{b}_std": F.try_divide(F.col(b), maxima.getField(b))
+                                 for b in BARRIERS})
     scored = scored.withColumns({
         "barriers_total": F.col("advocacy") + F.col("entry") + F.col("funding"),
         "barriers_total_std": F.col("advocacy_std") + F.col("entry_std") + F.col("funding_std"),

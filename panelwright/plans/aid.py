@@ -355,5 +355,5 @@ def split_quarantine(aid: DataFrame, country_codes: DataFrame,
     tagged = with_quarantine_reason(aid, country_codes)
     (tagged.where(F.col("reason").isNotNull())
      .select("activity_id", "reported_at", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+     .write.mode("errorifexists").parquet(quarantine_path))
     return tagged.where(F.col("reason").isNull()).drop("reason")

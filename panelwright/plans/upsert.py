@@ -2,13 +2,16 @@
 
 Layout under the table's folder:
 
-* ``data/v{n}/bucket=b/`` holds the rows of hash bucket ``b`` as rewritten by
-  version ``n``. Rows are bucketed on ``activity_id``, so a merge rewrites
-  only the buckets its batch touches (copy-on-write per bucket).
-* ``manifest/version=n/`` lists, for every bucket, the folder holding its
-  current rows. It is written last, as one file, and a version counts only
-  when its manifest lists every bucket; a merge that fails before that point
-  leaves the previous version as the table.
+* ``data/v{n}-{attempt}/bucket=b/`` holds the rows of hash bucket ``b`` as
+  rewritten by version ``n``. Rows are bucketed on ``activity_id``, so a merge
+  rewrites only the buckets its batch touches (copy-on-write per bucket).
+* ``manifest/version=n/attempt={attempt}/`` lists, for every bucket, the
+  folder holding its current rows. It is written last, as one file, and a
+  version counts only when one of its attempts lists every bucket; a merge
+  that fails before that point leaves the previous version as the table.
+
+Every attempt writes to new folders, so nothing is ever overwritten or
+deleted; folders of failed attempts are simply never referenced.
 
 Every activity keeps one row: its newest version, with the tidy columns when
 that version is eligible, or a tombstone (``_eligible`` false) when it is not,
@@ -23,6 +26,8 @@ activities in buckets the merge did not touch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,19 +76,28 @@ class TidyAidTable:
                 return None
             raise
 
-    def current_version(self) -> int | None:
-        """The newest version whose manifest lists every bucket."""
+    def _committed(self) -> DataFrame | None:
+        """(version, attempt) pairs whose manifest lists every bucket."""
         m = self._manifest()
         if m is None:
             return None
-        row = (m.groupBy("version").agg(F.countDistinct("bucket").alias("n"))
-               .where(F.col("n") == self.n_buckets).agg(F.max("version").alias("v")).first())
+        return (m.groupBy("version", "attempt").agg(F.countDistinct("bucket").alias("n"))
+                .where(F.col("n") == self.n_buckets)
+                .groupBy("version").agg(F.max("attempt").alias("attempt")))
+
+    def current_version(self) -> int | None:
+        """The newest committed version."""
+        committed = self._committed()
+        if committed is None:
+            return None
+        row = committed.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
     def _locations(self, version: int | None) -> dict[int, str]:
         if version is None:
             return {}
-        rows = (self._manifest().where(F.col("version") == version)
+        chosen = self._committed().where(F.col("version") == version)
+        rows = (self._manifest().join(chosen, ["version", "attempt"], "left_semi")
                 .where(F.col("location").isNotNull()).select("bucket", "location").collect())
         return {int(r["bucket"]): r["location"] for r in rows}
 
@@ -135,7 +149,8 @@ class TidyAidTable:
         merged = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
                   .drop("_rn").persist())
         new_version = 0 if version is None else version + 1
-        data_path = f"{self.path}/data/v{new_version}"
+        attempt = uuid.uuid4().hex
+        data_path = f"{self.path}/data/v{new_version}-{attempt}"
         # Only a changed bucket needs a new copy; when no incoming row wins,
         # the merge is a no-op and no version is written.
         changed = merged.where(F.col("_src") == 1).select(bucket.alias("b")).distinct()
@@ -144,14 +159,15 @@ class TidyAidTable:
             merged.unpersist()
             return None
         (merged.withColumn("bucket", bucket).where(F.col("bucket").isin(list(changed_buckets)))
-         .drop("_src").write.mode("overwrite").partitionBy("bucket").parquet(data_path))
+         .drop("_src").write.mode("errorifexists").partitionBy("bucket").parquet(data_path))
         merged.unpersist()
         new_locations = dict(locations)
         for b in changed_buckets:
             new_locations[b] = f"{data_path}/bucket={b}"
         manifest = [(b, new_locations.get(b)) for b in range(self.n_buckets)]
         (self.spark.createDataFrame(manifest, "bucket INT, location STRING").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/manifest/version={new_version}"))
+         .write.mode("errorifexists")
+         .parquet(f"{self.path}/manifest/version={new_version}/attempt={attempt}"))
         return new_version
 
 

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Writes one stage's table as Parquet.
 
     ``partition_by`` lays the table out by a low-cardinality column (such as
-    the year) so later readers prune whole folders.
+    the year) so later readers prune whole folders. The default refuses to
+    write over an existing folder; pass ``mode="overwrite"`` to replace one
+    deliberately.
     """
     writer = df.write.mode(mode)
     if partition_by:

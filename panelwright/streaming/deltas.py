@@ -1,43 +1,54 @@
 """Exactly-once landing of micro-batch output for streaming roll-ups.
 
-Each micro-batch's output (updated current versions, or signed deltas to a
-roll-up) is written to its own ``batch_id`` partition with dynamic partition
-overwrite, so a batch that is replayed after a failure replaces its own
-earlier partial output instead of adding to it.
+Each attempt at a micro-batch writes its rows to a new folder
+``batch_id=N/attempt=<id>`` and, once the rows are fully written, appends one
+row ``(batch_id, attempt)`` to a commit table. Readers take, for each batch,
+exactly one committed attempt; partial attempts left by a failure are never
+read, and nothing is deleted or overwritten, so a batch replayed after a
+failure is neither lost nor counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_COMMITS = "_commits"
+
 
 def delta_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's deltas under ``path``."""
+    """A ``foreachBatch`` function landing each batch's rows under ``path``."""
+    root = path.rstrip("/")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id")
-         .parquet(path))
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(
+            f"{root}/data/batch_id={batch_id}/attempt={attempt}")
+        spark = batch.sparkSession
+        (spark.createDataFrame([(int(batch_id), attempt)], "batch_id BIGINT, attempt STRING")
+         .coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}"))
     return write
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER" in text
+
+
 def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed deltas (an empty table before the first batch)."""
+    """All committed rows, one attempt per batch, with their ``batch_id``."""
+    root = path.rstrip("/")
+    full = schema + ", batch_id BIGINT, attempt STRING"
     try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
+        commits = (spark.read.schema("batch_id BIGINT, attempt STRING")
+                   .parquet(f"{root}/{_COMMITS}")
+                   .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+        data = spark.read.schema(full).parquet(f"{root}/data")
     except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        if not _missing(exc):
             raise
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
-
-
-def sum_deltas(deltas: DataFrame, keys: Sequence[str], measures: dict[str, str],
-               count_col: str) -> DataFrame:
-    """Adds up deltas per key; groups whose count returns to zero disappear."""
-    aggs = [F.sum(src).alias(name) for name, src in measures.items()]
-    return (deltas.groupBy(*keys).agg(*aggs)
-            .where(F.col(count_col) > 0))
+    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")

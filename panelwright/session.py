@@ -26,6 +26,29 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, executor_cores: int, executors: int,
+               target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on the given cluster.
+
+    Scan splits are ``target_partition_bytes``; the initial shuffle partition
+    count gives roughly that much data per reduce task for the largest
+    shuffle (the activity table, narrowed to its tidy columns, is well under
+    the raw size), but never fewer than three waves of the cluster's cores.
+    AQE then coalesces small partitions and splits skewed ones.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = max(3 * cores, int(input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "panelwright", extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app_name)

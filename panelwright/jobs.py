@@ -45,8 +45,7 @@ def aid_tidy_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aid_unmatched_recipients(spark: SparkSession, root: str) -> DataFrame:
-    s = _src(spark, root)
-    return aid.unmatched_recipients(s.aid_activities, s.country_codes)
+    return aid.unmatched_recipients(aid_tidy_frame(spark, root))
 
 
 def aid_revision_history(spark: SparkSession, root: str) -> DataFrame:
@@ -57,9 +56,18 @@ def aid_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return aid.duplicate_rows(_src(spark, root).aid_activities)
 
 
-def aid_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def aid_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Writes the rows that cannot enter the tidy table, with their first
+    broken rule, to a quarantine table and returns that table.
+
+    ``output`` defaults to a fresh folder under the session's checkpoint root.
+    The rows that pass are what ``aid.split_quarantine`` hands on to the tidy
+    stage.
+    """
     s = _src(spark, root)
-    return aid.quarantine(s.aid_activities, s.country_codes)
+    path = output or scratch_path(spark, "aid_quarantine")
+    aid.split_quarantine(s.aid_activities, s.country_codes, path)
+    return spark.read.parquet(path)
 
 
 def aid_recipient_year_rollup(spark: SparkSession, root: str) -> DataFrame:

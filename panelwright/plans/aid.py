@@ -159,14 +159,12 @@ def tidy(aid: DataFrame, country_codes: DataFrame, reuse: bool = True) -> DataFr
                     "channel_code", "aid_t"))
 
 
-def unmatched_recipients(aid: DataFrame, country_codes: DataFrame) -> DataFrame:
-    rows = eligible(aid)
-    rmap = recipient_map(rows, country_codes)
-    return (rows.join(rmap, "de_recipientcode", "left")
-            .where(F.col("recipient_gwcode").isNull())
-            .groupBy("de_recipientcode", "recipient_name")
+def unmatched_recipients(tidy_rows: DataFrame) -> DataFrame:
+    """Eligible aid whose recipient code did not resolve, per code and name as stored."""
+    return (tidy_rows.where(F.col("recipient_gwcode").isNull())
+            .groupBy(F.col("recipient_iso3").alias("de_recipientcode"), "recipient_name")
             .agg(F.count("*").alias("n_activities"),
-                 sum_or_zero(F.col("usd_commitment_defl") * F.lit(1e6)).alias("total_commitment")))
+                 sum_or_zero("commitment").alias("total_commitment")))
 
 
 # -- roll-ups over the tidy table ----------------------------------------------

@@ -9,6 +9,7 @@ conditional aggregate over the activity table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,31 +55,38 @@ class PanelInputs:
     disasters: DataFrame
 
 
-def build_inputs(s: Sources) -> PanelInputs:
+def build_inputs(s: Sources, parallel: int = 4) -> PanelInputs:
     """Computes every panel input once.
 
     Each input is at country-year grain and feeds several later stages, so it
     is materialized to the shared checkpoint folder as soon as it is built:
     the panel plan then joins eight small stored tables instead of repeating
     the stages that produced them, and a lost executor does not send the job
-    back to the raw sources.
+    back to the raw sources. The law table and the skeleton come first (the
+    others read them); the remaining stages are independent and are submitted
+    as concurrent Spark jobs from ``parallel`` threads, so small stages share
+    the cluster instead of running one after another.
     """
     cc = s.country_codes
     law = materialize(countries.law_source(s.law_survey, cc))
     skeleton = materialize(countries.panel_skeleton(cc, law))
     lookup = countries.skeleton_lookup(skeleton)
     dev = economy.development_indicators(s.indicator_feed, skeleton, cc)
-    return PanelInputs(
-        skeleton=skeleton,
-        real_gdp=materialize(economy.real_gdp(economy.gdp_rows(
-            s.gdp_constant_prices, s.gdp_current_prices, cc, lookup))),
-        population=materialize(economy.population_series(s.population_sheet, dev, skeleton, cc)),
-        restrictions=materialize(laws.restriction_index(law)),
-        aid_rollup=materialize(aid.recipient_year_rollup(aid.tidy(s.aid_activities, cc))),
-        governance=materialize(governance.indicators(s.governance_scores, cc)),
-        conflicts=materialize(shocks.conflict_years(s.armed_conflicts)),
-        disasters=materialize(shocks.disaster_years(s.disaster_events, skeleton, cc)),
-    )
+    stages = {
+        "real_gdp": lambda: economy.real_gdp(economy.gdp_rows(
+            s.gdp_constant_prices, s.gdp_current_prices, cc, lookup)),
+        "population": lambda: economy.population_series(s.population_sheet, dev, skeleton, cc),
+        "restrictions": lambda: laws.restriction_index(law),
+        "aid_rollup": lambda: aid.recipient_year_rollup(aid.tidy(s.aid_activities, cc)),
+        "governance": lambda: governance.indicators(s.governance_scores, cc),
+        "conflicts": lambda: shocks.conflict_years(s.armed_conflicts),
+        "disasters": lambda: shocks.disaster_years(s.disaster_events, skeleton, cc),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(lambda build=build: materialize(build()))
+                   for name, build in stages.items()}
+        built = {name: f.result() for name, f in futures.items()}
+    return PanelInputs(skeleton=skeleton, **built)
 
 
 def aid_panel(p: PanelInputs) -> DataFrame:

@@ -660,3 +660,131 @@ BY_QUERY = {
 # The chain of CTEs ending in ``aid_tidy`` (without the leading WITH), for
 # checks that build on the tidy table.
 AID_TIDY_CTES = _TIDY
+
+
+# -- the panel ------------------------------------------------------------------------
+# One chain of every source stage (each chain above shares its prefix with the
+# skeleton's, so the tails are appended once), then the panel itself.
+
+_ODA = ["total_oda", "oda_contentious_high", "oda_contentious_low", "oda_cso_total",
+        "oda_cso_unspecified", "oda_cso_international", "oda_cso_donor", "oda_cso_developing"]
+_NATURAL = ["natural_dis_deaths", "natural_dis_injured", "natural_dis_affected",
+            "natural_dis_homeless", "natural_dis_total_affected", "natural_dis_total_damage"]
+_SHARE = "CASE WHEN ({0}) = 0 AND ({1}) = 0 THEN 0.0 WHEN ({1}) <> 0 THEN ({0}) / ({1}) END"
+_RESTRICTION_COLS = ["entry", "funding", "advocacy", "entry_std", "funding_std",
+                     "advocacy_std", "barriers_total", "barriers_total_std", *_CLEAN]
+
+_PANEL = (_SKELETON + _GDP[len(_SKELETON):] + _POPULATION[len(_SKELETON):]
+          + _RESTRICTIONS[len(_LAW):] + "," + _ROLLUP + _GOVERNANCE[len(_COWMAP):]
+          + "," + _CONFLICT_YEARS + _DISASTER_YEARS[len(_SKELETON):] + """,
+panel_joined AS (
+  SELECT k.*, g.un_trade_pct_gdp, g.un_gdp, p.population, p.infant_mortality, p.life_expectancy,
+    CASE WHEN p.population <> 0 THEN g.un_gdp / p.population END AS gdpcap,
+    """ + ", ".join(f"r.{c}" for c in _RESTRICTION_COLS) + """,
+    """ + ", ".join(f"coalesce(a.{c}, 0)::DOUBLE AS {c}" for c in _ODA) + """,
+    """ + ", ".join(f"v.{c}" for c in _IND) + """,
+    coalesce(c.internal_conflict, false) AS internal_conflict,
+    """ + ", ".join(f"coalesce(d.{c}, 0)::DOUBLE AS {c}" for c in _NATURAL) + """,
+    coalesce(d.natural_dis_count, 0) AS natural_dis_count
+  FROM panel_skeleton k
+  LEFT JOIN real_gdp g USING (gwcode, year)
+  LEFT JOIN population_series p USING (gwcode, year)
+  LEFT JOIN restriction_index r USING (gwcode, year)
+  LEFT JOIN aid_rollup a ON a.recipient_gwcode = k.gwcode AND a.year = k.year
+  LEFT JOIN (SELECT * FROM governance_indicators WHERE gwcode IS NOT NULL) v USING (gwcode, year)
+  LEFT JOIN (SELECT * FROM conflict_years WHERE gwcode IS NOT NULL) c USING (gwcode, year)
+  LEFT JOIN disaster_years d USING (gwcode, year)),
+panel_flags AS (
+  SELECT *,
+    coalesce(bool_or(internal_conflict) OVER w, false) AS internal_conflict_past_5,
+    sum(natural_dis_count) OVER w >= 5 AS natural_dis_past_5
+  FROM panel_joined
+  WINDOW w AS (PARTITION BY gwcode ORDER BY year ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)),
+aid_panel AS (
+  SELECT gwcode, year, year_c, cowcode,
+    CASE WHEN gwcode = 345 THEN 'Serbia' ELSE country END AS country,
+    iso2, iso3, un, region, un_region, un_subregion, un_trade_pct_gdp, un_gdp, population,
+    infant_mortality, life_expectancy, gdpcap,
+    CASE WHEN gdpcap > 0 THEN ln(gdpcap) END AS gdpcap_log,
+    CASE WHEN population > 0 THEN ln(population) END AS population_log,
+    """ + ", ".join(_RESTRICTION_COLS) + """,
+    CASE WHEN gwcode = 345 AND year <= 2005 THEN false WHEN gwcode = 316 AND year <= 1992 THEN false
+         WHEN gwcode = 365 AND year <= 1991 THEN false ELSE year BETWEEN 1990 AND 2026 END AS laws,
+    """ + ", ".join(_ODA) + """,
+    """ + _SHARE.format("oda_contentious_high", "total_oda") + """ AS prop_contentious,
+    """ + _SHARE.format("oda_contentious_low", "total_oda") + """ AS prop_noncontentious,
+    """ + _SHARE.format("oda_cso_total", "total_oda") + """ AS prop_cso,
+    """ + _SHARE.format("oda_cso_international", "total_oda") + """ AS prop_cso_int,
+    """ + _SHARE.format("oda_cso_donor", "total_oda") + """ AS prop_cso_dom,
+    """ + _SHARE.format("oda_cso_international + oda_cso_donor", "total_oda") + """ AS prop_cso_foreign,
+    CASE WHEN population <> 0 THEN total_oda / population END AS oda_per_capita,
+    """ + ", ".join(f"CASE WHEN {c} > -1 THEN ln(1 + {c}) END AS {c}_log" for c in _ODA) + """,
+    CASE WHEN total_oda / nullif(population, 0) > -1
+         THEN ln(1 + total_oda / nullif(population, 0)) END AS oda_per_capita_log,
+    """ + ", ".join(_IND) + """, internal_conflict, """ + ", ".join(_NATURAL) + """,
+    natural_dis_count, year >= 1990 AS post_1989, internal_conflict_past_5, natural_dis_past_5
+  FROM panel_flags
+  WHERE NOT (gwcode = 345 AND year <= 2005)),
+analysis_panel AS (SELECT * FROM aid_panel WHERE year >= 1990 AND year < 2024)""")
+
+AID_PANEL = _with(_PANEL) + "SELECT * FROM aid_panel"
+
+ANALYSIS_PANEL = _with(_PANEL) + "SELECT * FROM analysis_panel"
+
+PANEL_LAGS = _with(_PANEL) + """
+SELECT a.gwcode, a.year, p.total_oda AS total_oda_lag1, p.barriers_total AS barriers_total_lag1,
+  p.v2x_polyarchy AS v2x_polyarchy_lag1
+FROM analysis_panel a LEFT JOIN aid_panel p ON p.gwcode = a.gwcode AND p.year = a.year - 1"""
+
+PANEL_COVERAGE_REPORT = _with(_PANEL) + """
+SELECT year, count(*) AS n_rows,
+  avg(CASE WHEN barriers_total IS NOT NULL THEN 1.0 ELSE 0.0 END) AS share_laws,
+  avg(CASE WHEN un_gdp IS NOT NULL THEN 1.0 ELSE 0.0 END) AS share_gdp,
+  avg(CASE WHEN population IS NOT NULL THEN 1.0 ELSE 0.0 END) AS share_population,
+  avg(CASE WHEN v2x_polyarchy IS NOT NULL THEN 1.0 ELSE 0.0 END) AS share_governance,
+  avg(CASE WHEN total_oda > 0 THEN 1.0 ELSE 0.0 END) AS share_aid
+FROM analysis_panel GROUP BY year"""
+
+REGIME_AID_COMPARISON = _with(_PANEL) + """,
+regimes AS (
+  SELECT l.gwcode, round_even(g.avg_row, 0) <= 4 AS autocracy
+  FROM skeleton_lookup l LEFT JOIN (SELECT gwcode, avg(v2x_regime_amb) AS avg_row
+                                    FROM governance_indicators GROUP BY gwcode) g USING (gwcode))
+SELECT r.autocracy, a.year, count(*) AS n_countries, avg(a.prop_cso) AS mean_prop_cso,
+  avg(a.prop_contentious) AS mean_prop_contentious, avg(a.total_oda) AS mean_total_oda
+FROM analysis_panel a LEFT JOIN regimes r USING (gwcode) GROUP BY r.autocracy, a.year"""
+
+RESTRICTION_AID_WITHIN_FIT = _with(_PANEL) + """,
+fit_rows AS (
+  SELECT gwcode, barriers_total_std AS x, total_oda_log AS y FROM analysis_panel
+  WHERE barriers_total_std IS NOT NULL AND total_oda_log IS NOT NULL),
+centred AS (
+  SELECT gwcode, x - avg(x) OVER (PARTITION BY gwcode) AS cx,
+    y - avg(y) OVER (PARTITION BY gwcode) AS cy FROM fit_rows)
+SELECT CASE WHEN sum(cx * cx) <> 0 THEN sum(cx * cy) / sum(cx * cx) END AS slope,
+  count(*) AS n_obs, count(DISTINCT gwcode) AS n_countries
+FROM centred"""
+
+PANEL_ROW_CHECK = _with(_PANEL) + """,
+keys AS (SELECT gwcode, year FROM panel_skeleton),
+sources AS (
+  SELECT 'real_gdp' AS source, gwcode, year FROM real_gdp
+  UNION ALL SELECT 'population_series', gwcode, year FROM population_series
+  UNION ALL SELECT 'restriction_index', gwcode, year FROM restriction_index
+  UNION ALL SELECT 'aid_recipient_year_rollup', recipient_gwcode, year FROM aid_rollup
+  UNION ALL SELECT 'governance_indicators', gwcode, year FROM governance_indicators
+  UNION ALL SELECT 'conflict_years', gwcode, year FROM conflict_years
+  UNION ALL SELECT 'disaster_years', gwcode, year FROM disaster_years)
+SELECT s.source, s.gwcode, s.year, count(*) AS copies
+FROM sources s SEMI JOIN keys k ON s.gwcode = k.gwcode AND s.year = k.year
+GROUP BY s.source, s.gwcode, s.year HAVING count(*) > 1"""
+
+BY_QUERY.update({
+    "aid_panel": AID_PANEL,
+    "analysis_panel": ANALYSIS_PANEL,
+    "panel_lags": PANEL_LAGS,
+    "panel_coverage_report": PANEL_COVERAGE_REPORT,
+    "regime_aid_comparison": REGIME_AID_COMPARISON,
+    "restriction_aid_within_fit": RESTRICTION_AID_WITHIN_FIT,
+    "panel_row_check": PANEL_ROW_CHECK,
+})

@@ -56,15 +56,17 @@ def successor_closure(country_codes: DataFrame) -> DataFrame:
     """
     links = bounded_broadcast(country_codes.where(F.col("successor_gwcode").isNotNull())
                               .select("gwcode", F.col("successor_gwcode").alias("nxt")))
-    has_next = F.broadcast(links.select(F.col("gwcode").alias("_has_next")))
+    has_next = bounded_broadcast(links.select(F.col("gwcode").alias("_has_next")))
     n_links = links.count()
     state = links.select("gwcode", F.col("nxt").alias("final"), F.lit(1).alias("steps"))
     span = 1
     while state.join(has_next, F.col("final") == F.col("_has_next"), "left_semi").count():
         if span > n_links:
             raise ValueError("successor links form a cycle")
-        hop = F.broadcast(state.select(F.col("gwcode").alias("_g"), F.col("final").alias("_f"),
-                                       F.col("steps").alias("_s")))
+        # The state has one row per succeeded country, like the link table.
+        hop = bounded_broadcast(state.select(F.col("gwcode").alias("_g"),
+                                             F.col("final").alias("_f"),
+                                             F.col("steps").alias("_s")))
         state = (state.join(hop, F.col("final") == F.col("_g"), "left")
                  .select("gwcode", F.coalesce("_f", "final").alias("final"),
                          (F.col("steps") + F.coalesce("_s", F.lit(0))).alias("steps")))
@@ -142,13 +144,13 @@ def panel_skeleton(country_codes: DataFrame, law: DataFrame) -> DataFrame:
     cc = country_codes
     micro = cc.where(is_true(F.col("microstate"))).select("gwcode")
     base = (spine(cc)
-            .join(F.broadcast(micro), "gwcode", "left_anti")
+            .join(bounded_broadcast(micro), "gwcode", "left_anti")
             .where(~F.col("gwcode").isin(SKELETON_DROPPED))
             .where(~((F.col("gwcode") == 340) & (F.col("year") == 2006)))
             .withColumn("gwcode", recode("gwcode", SKELETON_RECODES).cast("bigint")))
     law_codes = law.where(F.col("gwcode").isNotNull()).select("gwcode").distinct()
     kept = (base.join(law_codes, "gwcode", "left_semi")
-            .join(F.broadcast(exclusion_set(cc).select("gwcode")), "gwcode", "left_anti"))
+            .join(bounded_broadcast(exclusion_set(cc).select("gwcode")), "gwcode", "left_anti"))
     ids = bounded_broadcast(cc.select("gwcode", "cowcode", F.col("country_name").alias("country"),
                                       "iso2", "iso3", "un", "region", "un_region",
                                       "un_subregion"))

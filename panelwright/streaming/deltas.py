@@ -51,4 +51,6 @@ def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
         if not _missing(exc):
             raise
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
-    return data.join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    # The commit table grows by one row per batch, so its join strategy is
+    # left to AQE rather than forced to a broadcast.
+    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")

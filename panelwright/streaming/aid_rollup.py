@@ -8,11 +8,12 @@ version published years late still replaces what it should, and an older
 version arriving after a newer one changes nothing.
 
 Each micro-batch emits the current version of every activity it touched;
-``foreachBatch`` writes these rows to the batch's own partition of a version
-log, overwriting that partition if the batch is replayed after a failure, so
-no row is lost or counted twice. ``totals`` reads the log, keeps each
+``foreachBatch`` lands these rows in a version log as a committed attempt of
+that batch (see ``deltas``), so a batch replayed after a failure is read
+once, never lost or counted twice. ``totals`` reads the log, keeps each
 activity's last emission (its current version), and rolls the eligible ones
-up. Recipient codes are translated at that point, from the names of all
+up; ``compact_log`` folds the log into one row per activity now and then, so
+reads do not grow with the number of versions ever emitted. Recipient codes are translated at that point, from the names of all
 currently eligible activities, so a name seen later still moves earlier
 activities of the same code to the right country.
 """
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.plans import aid
 from panelwright.sources.tables import SCHEMAS
-from panelwright.streaming.deltas import delta_writer, read_deltas
+from panelwright.streaming.deltas import compact, delta_writer, read_deltas
 
 LOG_SCHEMA = ("activity_id BIGINT, reported_at TIMESTAMP_NTZ, de_recipientcode STRING, "
               "recipient_name STRING, year INT, eligible BOOLEAN, commitment DOUBLE")
@@ -59,14 +60,23 @@ def start(spark: SparkSession, input_path: str, log_path: str, checkpoint_path:
     return writer.start()
 
 
-def latest_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each activity's current version: its row from the latest batch that emitted it."""
-    log = read_deltas(spark, log_path, LOG_SCHEMA)
+def _latest(log: DataFrame) -> DataFrame:
     return (log.groupBy("activity_id")
             .agg(F.max_by(F.struct(*_VERSION_COLS), "batch_id").alias("v"))
             .select("activity_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_COLS]))
 
 
+def latest_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Each activity's current version: its row from the latest batch that emitted it."""
+    return _latest(read_deltas(spark, log_path, LOG_SCHEMA))
+
+
+def compact_log(spark: SparkSession, log_path: str) -> int | None:
+    """Folds the log into one row per activity (its current version), so
+    later reads start from that base instead of every emitted version."""
+    return compact(spark, log_path, LOG_SCHEMA, _latest)
+
+
 def totals(spark: SparkSession, log_path: str, country_codes: DataFrame) -> DataFrame:
     """Current totals per (recipient_gwcode, year); NULL country and NULL year
     are groups of their own."""

@@ -2,10 +2,16 @@
 
 Each attempt at a micro-batch writes its rows to a new folder
 ``batch_id=N/attempt=<id>`` and, once the rows are fully written, appends one
-row ``(batch_id, attempt)`` to a commit table. Readers take, for each batch,
-exactly one committed attempt; partial attempts left by a failure are never
-read, and nothing is deleted or overwritten, so a batch replayed after a
-failure is neither lost nor counted twice.
+row ``(batch_id, attempt, kind)`` to a commit table. Readers take, for each
+batch, exactly one committed attempt; partial attempts left by a failure are
+never read, and nothing is deleted or overwritten, so a batch replayed after
+a failure is neither lost nor counted twice.
+
+``compact`` folds every committed batch up to some batch B into one *base*
+(for example the latest row per key, or summed deltas), written as another
+attempt of batch B and committed with kind ``base``. Readers then start from
+the newest base and add only the batches after it, so reading does not grow
+with the stream's whole history.
 """
 
 from __future__ import annotations
@@ -17,6 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMITS = "_commits"
+_COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING, kind STRING"
+
+
+def _land(df: DataFrame, root: str, batch_id: int, kind: str) -> None:
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{root}/data/batch_id={batch_id}/attempt={attempt}")
+    (df.sparkSession.createDataFrame([(int(batch_id), attempt, kind)], _COMMIT_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}"))
 
 
 def delta_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -24,12 +38,7 @@ def delta_writer(path: str) -> Callable[[DataFrame, int], None]:
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(
-            f"{root}/data/batch_id={batch_id}/attempt={attempt}")
-        spark = batch.sparkSession
-        (spark.createDataFrame([(int(batch_id), attempt)], "batch_id BIGINT, attempt STRING")
-         .coalesce(1).write.mode("append").parquet(f"{root}/{_COMMITS}"))
+        _land(batch, root, batch_id, "batch")
     return write
 
 
@@ -38,19 +47,57 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER" in text
 
 
-def read_deltas(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed rows, one attempt per batch, with their ``batch_id``."""
-    root = path.rstrip("/")
-    full = schema + ", batch_id BIGINT, attempt STRING"
+def _chosen(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """The (batch_id, attempt) pairs a reader uses: the newest base and the
+    committed batches after it (optionally only up to ``upto``)."""
     try:
-        commits = (spark.read.schema("batch_id BIGINT, attempt STRING")
-                   .parquet(f"{root}/{_COMMITS}")
-                   .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-        data = spark.read.schema(full).parquet(f"{root}/data")
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root}/{_COMMITS}")
     except Exception as exc:
         if not _missing(exc):
             raise
+        return None
+    if upto is not None:
+        commits = commits.where(F.col("batch_id") <= upto)
+    base = commits.where(F.col("kind") == "base").select(F.max("batch_id")).scalar()
+    after = (commits.where(base.isNull() | (F.col("batch_id") > base))
+             .where(F.col("kind") == "batch")
+             .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    at_base = (commits.where((F.col("kind") == "base") & (F.col("batch_id") == base))
+               .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    return after.unionByName(at_base)
+
+
+def read_deltas(spark: SparkSession, path: str, schema: str, upto: int | None = None) -> DataFrame:
+    """All rows a reader should see, with their ``batch_id``."""
+    root = path.rstrip("/")
+    chosen = _chosen(spark, root, upto)
+    if chosen is None:
         return spark.createDataFrame([], schema + ", batch_id BIGINT")
+    data = spark.read.schema(schema + ", batch_id BIGINT, attempt STRING").parquet(f"{root}/data")
+    if upto is not None:
+        data = data.where(F.col("batch_id") <= upto)
     # The commit table grows by one row per batch, so its join strategy is
     # left to AQE rather than forced to a broadcast.
-    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return data.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def compact(spark: SparkSession, path: str, schema: str,
+            fold: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Folds all committed batches into a base at the newest committed batch.
+
+    ``fold`` turns the rows a reader would see (with ``batch_id``) into the
+    rows of the base, in ``schema``. Returns the base's batch id, or None when
+    nothing is committed yet. Batches landing while this runs are later than
+    the base and stay readable on top of it.
+    """
+    root = path.rstrip("/")
+    chosen = _chosen(spark, root)
+    if chosen is None:
+        return None
+    row = chosen.agg(F.max("batch_id").alias("b")).first()
+    if row is None or row["b"] is None:
+        return None
+    upto = int(row["b"])
+    rows = fold(read_deltas(spark, root, schema, upto=upto))
+    _land(rows, root, upto, "base")
+    return upto

@@ -23,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelwright.plans.shocks import NATURAL_GROUP, event_year
 from panelwright.sources.tables import SCHEMAS
-from panelwright.streaming.deltas import delta_writer, read_deltas
+from panelwright.streaming.deltas import compact, delta_writer, read_deltas
 
 STATE_SCHEMA = "last_us LONG, rows STRING"
 DELTA_SCHEMA = "iso STRING, year INT, d_events LONG, d_deaths DOUBLE"
@@ -108,6 +108,17 @@ def start(spark: SparkSession, input_path: str, deltas_path: str, checkpoint_pat
     return writer.start()
 
 
+def _summed(deltas: DataFrame) -> DataFrame:
+    return (deltas.groupBy("iso", "year")
+            .agg(F.sum("d_events").cast("long").alias("d_events"),
+                 F.sum("d_deaths").cast("double").alias("d_deaths")))
+
+
+def compact_deltas(spark: SparkSession, deltas_path: str) -> int | None:
+    """Folds the signed deltas into one row per (iso, year)."""
+    return compact(spark, deltas_path, DELTA_SCHEMA, _summed)
+
+
 def totals(spark: SparkSession, deltas_path: str) -> DataFrame:
     deltas = read_deltas(spark, deltas_path, DELTA_SCHEMA)
     return (deltas.groupBy("iso", "year")

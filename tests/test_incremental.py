@@ -59,9 +59,12 @@ def test_aid_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="aid-stream-")
     inp, deltas, ckpt = (os.path.join(root, x) for x in ("in", "deltas", "ckpt"))
     first, second = _activity_batches(spark)
-    for batch in (first, second):
-        batch.write.mode("append").parquet(inp)
-        aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
+    first.write.mode("append").parquet(inp)
+    aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
+    # Folding the log into a base keeps the result and lets later batches land on top.
+    assert aid_rollup.compact_log(spark, deltas) is not None
+    second.write.mode("append").parquet(inp)
+    aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
     # Restarting with nothing new changes nothing.
     aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
     got = [tuple(r) for r in aid_rollup.totals(spark, deltas, cc).collect()]
@@ -104,6 +107,7 @@ def test_disaster_stream_equals_batch(spark):
     for batch in (first, second):
         batch.write.mode("append").parquet(inp)
         disaster_counts.start(spark, inp, deltas, ckpt).awaitTermination()
+        disaster_counts.compact_deltas(spark, deltas)
     got = [tuple(r) for r in disaster_counts.totals(spark, deltas).collect()]
     latest = shocks.disaster_latest_versions(first.unionByName(second))
     want = [tuple(r) for r in latest.where(F.col("disaster_group") == "Natural")

@@ -132,7 +132,16 @@ class TidyAidTable:
         version = self.current_version()
         locations = self._locations(version)
         bucket = F.pmod(F.xxhash64("activity_id"), F.lit(self.n_buckets)).cast("int")
-        incoming = state_rows(activities).withColumn("_src", F.lit(1))
+        # The batch is read by three actions (touched buckets, the merge,
+        # changed buckets); it is kept for the length of the merge.
+        incoming = state_rows(activities).withColumn("_src", F.lit(1)).persist()
+        try:
+            return self._merge(incoming, version, locations, bucket)
+        finally:
+            incoming.unpersist()
+
+    def _merge(self, incoming: DataFrame, version: int | None, locations: dict[int, str],
+               bucket) -> int | None:
         touched = [int(r["b"]) for r in
                    incoming.select(bucket.alias("b")).distinct().collect()]
         if not touched:

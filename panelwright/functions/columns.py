@@ -115,7 +115,7 @@ def lenient_int(c: Column | str) -> Column:
 def lenient_double(c: Column | str) -> Column:
     """Text to DOUBLE after trimming; '...', '1 234' and other junk give NULL."""
     t = F.trim(col_of(c))
-    plain = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    plain = t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z")
     return F.when(plain, t.try_cast("double"))
 
 

@@ -329,7 +329,7 @@ def quarantine_reason(country_codes_iso3: DataFrame | None = None) -> Column:
             .when(amount.isNull() | F.isnan(amount) | (amount < 0), F.lit("amount"))
             .when(F.col("_known_iso3").isNull()
                   & ~is_true(ends_with_literal("de_recipientcode", "_X")), F.lit("recipient"))
-            .when(F.col("aid_t").isNotNull() & ~F.col("aid_t").rlike("^[A-H][0-9]{2}$"),
+            .when(F.col("aid_t").isNotNull() & ~F.col("aid_t").rlike(r"^[A-H][0-9]{2}\z"),
                   F.lit("aid_type")))
 
 

@@ -101,3 +101,14 @@ def sort_panel(df: DataFrame, keys: Sequence[str] = ("gwcode", "year")) -> DataF
     A global sort is a range-partitioned shuffle; use it on final outputs only.
     """
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def coverage_flag(period: str, first: int, last: int, late_starts: dict | None = None,
+                  entity: str = "gwcode") -> Column:
+    """True for periods a source covers: ``first``..``last``, except that an
+    entity listed in ``late_starts`` is not covered up to its given period."""
+    flag = F.col(period).between(first, last)
+    for ent, upto in (late_starts or {}).items():
+        flag = F.when((F.col(entity) == F.lit(ent)) & (F.col(period) <= F.lit(upto)),
+                      F.lit(False)).otherwise(flag)
+    return flag

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import log1p_or_null, log_or_null, ratio, safe_share
-from panelwright.operators.panel import assert_unique, exclude_periods, fail_when, patch_values
+from panelwright.operators.panel import (assert_unique, coverage_flag, exclude_periods, fail_when,
+                                         patch_values)
 from panelwright.operators.series import rolling_any, rolling_sum_at_least
 from panelwright.plans import aid, countries, economy, governance, laws, shocks
 from panelwright.session import materialize
@@ -103,11 +104,7 @@ def aid_panel(p: PanelInputs) -> DataFrame:
     df = df.withColumns({"gdpcap_log": log_or_null("gdpcap"),
                          "population_log": log_or_null("population")})
     df = df.join(p.restrictions, gwy, "left")
-    laws_flag = F.col("year").between(*LAW_YEARS)
-    for gw, last in LAW_LATE_STARTS.items():
-        laws_flag = F.when((F.col("gwcode") == gw) & (F.col("year") <= last),
-                           F.lit(False)).otherwise(laws_flag)
-    df = df.withColumn("laws", laws_flag)
+    df = df.withColumn("laws", coverage_flag("year", *LAW_YEARS, LAW_LATE_STARTS))
     df = df.join(rollup, gwy, "left").fillna(0.0, subset=ODA_COLUMNS)
     df = df.withColumns({
         "prop_contentious": safe_share("oda_contentious_high", "total_oda"),

@@ -323,7 +323,12 @@ def sector_bands(aid: DataFrame) -> DataFrame:
 
 # Rules checked on raw rows, in order; a row is set aside with the first rule
 # it breaks.
-def quarantine_reason(country_codes_iso3: DataFrame | None = None) -> Column:
+def quarantine_reason() -> Column:
+    """The first broken rule of a raw row (NULL when it breaks none).
+
+    Expects a ``_known_iso3`` column that is non-NULL when the recipient code
+    is a known country code.
+    """
     amount = F.col("usd_commitment_defl")
     return (F.when(F.col("year").isNull() | ~F.col("year").between(1960, 2030), F.lit("year"))
             .when(amount.isNull() | F.isnan(amount) | (amount < 0), F.lit("amount"))

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import log1p_or_null, log_or_null, ratio, safe_share
-from panelwright.operators.panel import (assert_unique, coverage_flag, exclude_periods, fail_when,
-                                         patch_values)
+from panelwright.operators.panel import assert_unique, coverage_flag, exclude_periods, patch_values
 from panelwright.operators.series import rolling_any, rolling_sum_at_least
 from panelwright.plans import aid, countries, economy, governance, laws, shocks
 from panelwright.session import materialize
@@ -139,20 +138,6 @@ def aid_panel(p: PanelInputs) -> DataFrame:
     return assert_unique(df, gwy, "aid panel")
 
 
-def check_row_count(panel: DataFrame, spine: DataFrame) -> DataFrame:
-    """Fails the job when ``panel`` and ``spine`` differ in row count.
-
-    Both counts are scalar subqueries of the plan, so the check costs two
-    partial-then-final counts and no collect.
-    """
-    n_spine = spine.select(F.count(F.lit(1))).scalar()
-    n_panel = panel.select(F.count(F.lit(1))).scalar()
-    return fail_when(panel, n_spine != n_panel,
-                     F.concat(F.lit("panel joins changed the row count: "),
-                              n_panel.cast("string"), F.lit(" rows for "),
-                              n_spine.cast("string"), F.lit(" spine rows")))
-
-
 def analysis_panel(panel: DataFrame) -> DataFrame:
     return panel.where((F.col("year") >= ANALYSIS_FIRST_YEAR)
                        & (F.col("year") < ANALYSIS_END_YEAR))

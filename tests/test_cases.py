@@ -396,3 +396,12 @@ def test_within_estimator_matches_numpy(spark):
     assert fit["x1"]["estimate"] == pytest.approx(beta[0], rel=1e-9)
     assert fit["x2"]["estimate"] == pytest.approx(beta[1], rel=1e-9)
     assert fit["x1"]["n_obs"] == len(kept) and fit["x1"]["n_countries"] == 6
+
+
+def test_row_count_check(spark):
+    spine = spark.createDataFrame([(1, 2000), (2, 2000)], "gwcode BIGINT, year INT")
+    src = spark.createDataFrame([(1, 2000, 1.0), (1, 2000, 2.0)], "gwcode BIGINT, year INT, v DOUBLE")
+    ok = spine.join(src.limit(1), ["gwcode", "year"], "left")
+    assert P.check_row_count(ok, spine).count() == 2
+    with pytest.raises(Exception, match="changed the row count"):
+        P.check_row_count(spine.join(src, ["gwcode", "year"], "left"), spine).collect()

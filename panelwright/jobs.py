@@ -329,3 +329,11 @@ def restriction_effect_model(spark: SparkSession, root: str) -> DataFrame:
 def disaster_unmatched_countries(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
     return shocks.unmatched_countries(s.disaster_events, s.country_codes)
+
+
+def restriction_changes(spark: SparkSession, root: str) -> DataFrame:
+    return laws.restriction_changes(restriction_index(spark, root))
+
+
+def panel_summary_stats(spark: SparkSession, root: str) -> DataFrame:
+    return panel.summary_stats(analysis_panel(spark, root))

@@ -118,3 +118,24 @@ def duplicate_cells(law: DataFrame) -> DataFrame:
                  F.countDistinct(F.struct(*LAW_ITEMS)).alias("n_versions"))
             .where(F.col("n_rows") > 1)
             .withColumn("conflicting", F.col("n_versions") > 1))
+
+
+def restriction_changes(index: DataFrame) -> DataFrame:
+    """Years in which a country's restriction total changes: law adoption
+    and repeal events for event-study models.
+
+    Consecutive index rows of a country (by year) are compared; a row is an
+    event when both totals are known and differ. The window is partitioned by
+    country, whose rows number a few dozen.
+    """
+    w = Window.partitionBy("gwcode").orderBy(
+        "year", F.col("barriers_total").asc_nulls_first(), "entry", "funding", "advocacy")
+    prev = {c: F.lag(c).over(w) for c in ["year", "barriers_total", *BARRIERS]}
+    return (index.select("gwcode", "year", "barriers_total", *BARRIERS,
+                         *[v.alias(f"_prev_{c}") for c, v in prev.items()])
+            .where(F.col("_prev_barriers_total").isNotNull() & F.col("barriers_total").isNotNull()
+                   & (F.col("_prev_barriers_total") != F.col("barriers_total")))
+            .select("gwcode", "year", F.col("_prev_year").alias("previous_year"),
+                    F.col("_prev_barriers_total").alias("barriers_before"),
+                    F.col("barriers_total").alias("barriers_after"),
+                    *[(F.col(b) - F.col(f"_prev_{b}")).alias(f"{b}_change") for b in BARRIERS]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import log1p_or_null, log_or_null, ratio, safe_share
 from panelwright.operators.panel import assert_unique, coverage_flag, exclude_periods, patch_values
+from panelwright.operators.reshape import to_long
 from panelwright.operators.series import rolling_any, rolling_sum_at_least
 from panelwright.plans import aid, countries, economy, governance, laws, shocks
 from panelwright.session import materialize
@@ -219,3 +220,20 @@ def within_fit(analysis: DataFrame, x: str = "barriers_total_std",
 def panel_from_sources(spark: SparkSession, root: str) -> tuple[PanelInputs, DataFrame]:
     p = build_inputs(Sources(spark, root))
     return p, aid_panel(p)
+
+
+def summary_stats(analysis: DataFrame) -> DataFrame:
+    """Descriptive statistics of every numeric panel variable.
+
+    The panel is unpivoted to (variable, value) rows and aggregated once per
+    variable; identifiers and codes are left out.
+    """
+    skip = {"gwcode", "year", "year_c", "cowcode", "un"}
+    numeric = [f.name for f in analysis.schema.fields
+               if f.dataType.typeName() in ("double", "long", "integer") and f.name not in skip]
+    long = to_long(analysis.select(*[F.col(c).cast("double") for c in numeric]), [], numeric,
+                   "variable", "value")
+    return (long.groupBy("variable")
+            .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
+                 F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
+                 F.max("value").alias("max")))

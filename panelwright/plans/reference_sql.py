@@ -788,3 +788,38 @@ BY_QUERY.update({
     "restriction_aid_within_fit": RESTRICTION_AID_WITHIN_FIT,
     "panel_row_check": PANEL_ROW_CHECK,
 })
+
+RESTRICTION_CHANGES = _with(_RESTRICTIONS) + """
+SELECT gwcode, year, previous_year, barriers_before, barriers_after,
+  entry_change, funding_change, advocacy_change
+FROM (
+  SELECT gwcode, year, lag(year) OVER w AS previous_year,
+    lag(barriers_total) OVER w AS barriers_before, barriers_total AS barriers_after,
+    entry - lag(entry) OVER w AS entry_change, funding - lag(funding) OVER w AS funding_change,
+    advocacy - lag(advocacy) OVER w AS advocacy_change
+  FROM restriction_index
+  WINDOW w AS (PARTITION BY gwcode ORDER BY year NULLS FIRST, barriers_total NULLS FIRST,
+               entry NULLS FIRST, funding NULLS FIRST, advocacy NULLS FIRST))
+WHERE barriers_before IS NOT NULL AND barriers_after IS NOT NULL
+  AND barriers_before <> barriers_after"""
+
+_PANEL_NUMERIC = (["un_trade_pct_gdp", "un_gdp", "population", "infant_mortality",
+                   "life_expectancy", "gdpcap", "gdpcap_log", "population_log"]
+                  + _RESTRICTION_COLS + _ODA
+                  + ["prop_contentious", "prop_noncontentious", "prop_cso", "prop_cso_int",
+                     "prop_cso_dom", "prop_cso_foreign", "oda_per_capita"]
+                  + [f"{c}_log" for c in _ODA] + ["oda_per_capita_log"]
+                  + _IND + _NATURAL + ["natural_dis_count"])
+
+PANEL_SUMMARY_STATS = _with(_PANEL) + """,
+numeric AS (SELECT """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in _PANEL_NUMERIC) + """
+            FROM analysis_panel)
+SELECT variable, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+  min(value) AS min, max(value) AS max
+FROM numeric UNPIVOT INCLUDE NULLS (value FOR variable IN (""" + ", ".join(_PANEL_NUMERIC) + """))
+GROUP BY variable"""
+
+BY_QUERY.update({
+    "restriction_changes": RESTRICTION_CHANGES,
+    "panel_summary_stats": PANEL_SUMMARY_STATS,
+})

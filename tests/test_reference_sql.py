@@ -31,7 +31,7 @@ def duck(folder):
 # and repeated keys in every table.
 # Jobs that stop when a source repeats a spine country-year, which "odd" does.
 PANEL_GUARDED = {"aid_panel", "analysis_panel", "panel_lags", "panel_coverage_report",
-                 "regime_aid_comparison", "restriction_aid_within_fit"}
+                 "regime_aid_comparison", "restriction_aid_within_fit", "panel_summary_stats"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

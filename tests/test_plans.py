@@ -40,3 +40,23 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(jobs.aid_eligible(spark, data_root("sf0.001"))
                      .select("activity_id", "usd_commitment_defl"))
     assert "long_description" not in plan and "project_title" not in plan
+
+
+def test_rollups_combine_before_the_shuffle(spark):
+    root = data_root("sf0.001")
+    for name in ("aid_recipient_year_rollup", "aid_donor_recipient_flows", "aid_top_donors",
+                 "aid_sector_year_totals"):
+        plan = plan_text(getattr(jobs, name)(spark, root))
+        assert "partial_sum" in plan or "partial_count" in plan, name
+
+
+def test_rankings_use_partitioned_windows(spark):
+    root = data_root("sf0.001")
+    for name in ("aid_top_donors", "top_recipients_by_year", "aid_five_year_sums"):
+        plan = plan_text(getattr(jobs, name)(spark, root))
+        assert "Exchange SinglePartition" not in plan.split("===== Subqueries =====")[0], name
+
+
+def test_rollup_reads_the_stored_tidy_rows_once(spark):
+    plan = plan_text(jobs.aid_recipient_year_rollup(spark, data_root("sf0.001")))
+    assert "aid_activities" not in plan

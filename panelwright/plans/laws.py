@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import replace_value, rescale
 from panelwright.operators.series import forward_fill
+from panelwright.session import materialize
 from panelwright.sources.tables import LAW_ITEMS
 
 # Survey questions: (question, barrier, clean name, left out of the index).
@@ -82,7 +83,9 @@ def restriction_index(law: DataFrame) -> DataFrame:
         {q: F.when(F.col("_answered"), F.coalesce(F.col(q), F.lit(0.0))) for q in LAW_ITEMS})
     scores = {b: _strict_row_sum([q for q, bb, _, ignore in QUESTION_CATALOG
                                   if bb == b and not ignore]) for b in BARRIERS}
-    scored = filled.withColumns(scores)
+    # The scores feed both the maxima and the rows, so they are computed once
+    # and stored in the shared checkpoint folder.
+    scored = materialize(filled.withColumns(scores))
     # One scalar subquery for all three maxima (partial max per task, one
     # final row), so the scores are computed once more, not once per barrier.
     maxima = scored.select(F.struct(*[F.max(b).alias(b) for b in BARRIERS])).scalar()

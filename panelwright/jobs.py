@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.plans import (aid, countries, economy, governance, laws, models, panel, ratings,
                                shocks)
-from panelwright.session import scratch_path
+from panelwright.session import materialize, scratch_path
 from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
 
@@ -208,7 +208,8 @@ def population_sheet_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def population_series(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    skeleton = panel_skeleton(spark, root)
+    # Read by both the feed and the sheet branch, so stored once.
+    skeleton = materialize(panel_skeleton(spark, root))
     dev = economy.development_indicators(s.indicator_feed, skeleton, s.country_codes)
     return economy.population_series(s.population_sheet, dev, skeleton, s.country_codes)
 

@@ -46,7 +46,6 @@ def event_deltas(events: DataFrame) -> DataFrame:
                 out[iso][1] += deaths or 0.0
         return {(iso, year): v for iso, v in out.items()}
 
-
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
         batch = pd.concat(list(batches), ignore_index=True)
         top = int(batch["last_us"].max())

@@ -85,10 +85,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(df):
     """Computes ``df`` once and cuts its lineage.
 
-    The rows are written to the shared checkpoint folder (a reliable
-    checkpoint, which survives the loss of the executors that computed it), so
-    later stages that reuse the frame read it instead of recomputing it, and
-    their plans stay small.
+    The rows are written as a Parquet table in a fresh folder under the shared
+    checkpoint folder and read back: later stages that reuse the frame read
+    the stored columns (compressed, column-pruned, with filters pushed into
+    the scan) instead of recomputing it, their plans stay small, and the loss
+    of the executors that computed it does not send the job back to the
+    sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

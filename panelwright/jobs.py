@@ -29,14 +29,16 @@ def aid_eligible(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aid_classify(spark: SparkSession, root: str) -> DataFrame:
-    rows = aid.classify(aid.eligible(_src(spark, root).aid_activities))
+    rows = aid.classify(aid.eligible(_src(spark, root).aid_activities,
+                                     aid.RULE_AND_TIDY_COLUMNS))
     return rows.select("activity_id", "commitment", "contentious", "cso_flow",
                        "cso_channels", "sector_grouping")
 
 
 def aid_recipient_map(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    return aid.recipient_map(aid.eligible(s.aid_activities), s.country_codes)
+    return aid.recipient_map(aid.eligible(s.aid_activities, aid.RULE_AND_TIDY_COLUMNS),
+                             s.country_codes)
 
 
 def aid_tidy_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +106,8 @@ def regional_aid_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aid_late_reports(spark: SparkSession, root: str) -> DataFrame:
-    return aid.late_reports(aid.eligible(_src(spark, root).aid_activities))
+    return aid.late_reports(aid.eligible(_src(spark, root).aid_activities,
+                                         aid.RULE_AND_TIDY_COLUMNS))
 
 
 def aid_approx_distinct_donors(spark: SparkSession, root: str) -> DataFrame:

@@ -95,14 +95,23 @@ def classification_columns() -> dict[str, Column]:
 
 # -- stages --------------------------------------------------------------------
 
-def current_versions(aid: DataFrame) -> DataFrame:
+# Columns the eligibility rules and the tidy table read; the long free-text
+# columns are left out of the version shuffle when they are not needed.
+RULE_AND_TIDY_COLUMNS = ["activity_id", "reported_at", "year", "de_donorcode", "donor_name",
+                         "de_recipientcode", "recipient_name", "category", "bi_multi",
+                         "initial_report", "aid_t", "purpose_code", "sector_code",
+                         "channel_code", "usd_commitment_defl"]
+
+
+def current_versions(aid: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest published version of every activity, repeats counted once."""
-    return latest_version(aid, "activity_id", "reported_at")
+    return latest_version(aid, "activity_id", "reported_at", columns)
 
 
-def eligible(aid: DataFrame) -> DataFrame:
-    """Current versions that pass the eligibility rules, all columns kept."""
-    return current_versions(aid).where(eligibility())
+def eligible(aid: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current versions that pass the eligibility rules (all columns, or
+    ``columns`` plus those the rules read)."""
+    return current_versions(aid, columns).where(eligibility())
 
 
 def classify(eligible_rows: DataFrame) -> DataFrame:
@@ -144,7 +153,7 @@ def tidy(aid: DataFrame, country_codes: DataFrame, reuse: bool = True) -> DataFr
     table on ``activity_id``) and stored in the shared checkpoint folder,
     narrowed to the tidy columns, instead of being recomputed per consumer.
     """
-    rows = classify(eligible(aid)).select(
+    rows = classify(eligible(aid, RULE_AND_TIDY_COLUMNS)).select(
         "activity_id", "year", "de_donorcode", "donor_name", "de_recipientcode",
         "recipient_name", "commitment", "contentious", "sector_grouping", "sector_code",
         "cso_flow", "cso_channels", "channel_code", "aid_t")

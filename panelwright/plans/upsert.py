@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.plans import aid
@@ -151,12 +151,16 @@ class TidyAidTable:
         if stored is not None:
             stored = stored.where(bucket.isin(touched)).withColumn("_src", F.lit(0))
             rows = stored.unionByName(incoming)
-        w = Window.partitionBy("activity_id").orderBy(
-            F.col("_reported_at").desc_nulls_last(), F.col("_src").asc())
-        # Used by two actions (finding changed buckets, writing them), so it is
-        # kept rather than recomputed.
-        merged = (rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                  .drop("_rn").persist())
+        # Newest version per activity; on a tie the stored row (``_src`` 0)
+        # wins. An aggregate, combined map-side, so a much re-published
+        # activity never gathers in one task. Used by two actions (finding
+        # changed buckets, writing them), so it is kept rather than recomputed.
+        carried = [c for c in rows.columns if c != "activity_id"]
+        merged = (rows.groupBy("activity_id")
+                  .agg(F.max_by(F.struct(*carried),
+                                F.struct(F.col("_reported_at"), -F.col("_src"))).alias("_v"))
+                  .select("activity_id", *[F.col(f"_v.{c}").alias(c) for c in carried])
+                  .persist())
         new_version = 0 if version is None else version + 1
         attempt = uuid.uuid4().hex
         data_path = f"{self.path}/data/v{new_version}-{attempt}"

@@ -36,10 +36,14 @@ def test_batch_plan_is_jvm_only(spark, name):
     assert "CartesianProduct" not in plan, f"{name} plans an all-pairs join"
 
 
-def test_scan_reads_only_needed_columns(spark):
-    plan = plan_text(jobs.aid_eligible(spark, data_root("sf0.001"))
-                     .select("activity_id", "usd_commitment_defl"))
-    assert "long_description" not in plan and "project_title" not in plan
+def test_tidy_path_never_reads_the_long_text_columns(spark):
+    from panelwright.plans import aid
+    from panelwright.sources.tables import Sources
+    raw = Sources(spark, data_root("sf0.001")).aid_activities
+    plan = plan_text(aid.classify(aid.eligible(raw, aid.RULE_AND_TIDY_COLUMNS)))
+    read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert read_schema and all("long_description" not in line and "project_title" not in line
+                               for line in read_schema)
 
 
 def test_rollups_combine_before_the_shuffle(spark):

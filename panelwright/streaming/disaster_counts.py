@@ -47,14 +47,20 @@ def event_deltas(events: DataFrame) -> DataFrame:
         return {(iso, year): v for iso, v in out.items()}
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        batch = pd.concat(list(batches), ignore_index=True)
-        top = int(batch["last_us"].max())
+        parts = list(batches)
+        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+        stamps = batch["last_us"].to_numpy()
+        top = int(stamps.max())
         year = batch["year"].iloc[0]
         year = None if pd.isna(year) else int(year)
-        newest = batch[batch["last_us"] == top]
-        incoming = {str(r.row_hash): (None if pd.isna(r.iso) else r.iso, bool(r.natural),
-                                      None if pd.isna(r.total_deaths) else float(r.total_deaths))
-                    for r in newest.itertuples()}
+        newest = batch[stamps == top]
+        hashes = newest["row_hash"].to_numpy()
+        isos = newest["iso"].to_numpy()
+        natural = newest["natural"].to_numpy()
+        deaths = newest["total_deaths"].to_numpy()
+        incoming = {str(hashes[i]): (None if pd.isna(isos[i]) else isos[i], bool(natural[i]),
+                                     None if pd.isna(deaths[i]) else float(deaths[i]))
+                    for i in range(len(hashes))}
         if state.exists:
             last_us, rows_json = state.get
             old_rows = json.loads(rows_json)

@@ -48,15 +48,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` for every piece of every document.
 
     A document is the ids of its whole text and an end mark. Only one longer
     than ``capacity`` is cut: all its pieces but the first are full. NULL and
     empty texts are one end mark; repeated rows are cut each for itself.
+    ``tokenizer`` is the path of the vocabulary file on the machines that run
+    the tasks, by default ``byte_bpe_50k.json`` in their ``TOKENIZER_DIR``.
     """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode_ordinary
+        path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        encode = encoder(path).encode_ordinary
         for frame in slices(frames):
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):

@@ -25,7 +25,7 @@ def _uniform(*columns: Column | str) -> Column:
     return (F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
-def _splitters_up_to(splitters: list[int], key: Column) -> Column:
+def splitters_up_to(splitters: list[int], key: Column) -> Column:
     """How many of the ascending splitters are not above the key, by halving steps."""
     if not splitters:
         return F.lit(0)
@@ -62,7 +62,7 @@ def assign_shards(records: DataFrame, key: str, size: str, n_shards: int) -> Dat
                    .orderBy("at").limit(n_ranges * DRAWS_PER_RANGE).select("key").collect())
     splitters = sorted({drawn[i * len(drawn) // n_ranges] for i in range(1, n_ranges)})
 
-    placed = rows.withColumn("range", _splitters_up_to(splitters, F.col("key")))
+    placed = rows.withColumn("range", splitters_up_to(splitters, F.col("key")))
     fill = total["bytes"] / n_ranges
     parts = F.ceil(F.sum("size") / F.lit(2 * fill)).alias("parts")
     # One row per range, and there are n_ranges at most.

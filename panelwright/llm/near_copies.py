@@ -12,7 +12,10 @@ quarter plus one of a document's set bits, taken in an order that is the same
 for all documents, at least one is shared. Those bits, within bands of similar
 size, are the join keys. Bits set by very many documents come last in the
 order, so a passage that half the corpus quotes does not bring its quoters
-together unless it makes up most of their text.
+together unless it makes up most of their text. In all other documents the
+first 64 of these bits are enough: at least every second of them is shared, so
+the chance that two linked documents have fewer than four in common is below
+10**-14, about that of a clash between hashes.
 
 A document with thousands of near copies is not compared with every one of
 them: each group under a key is first linked through one of its members, and
@@ -30,14 +33,17 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.batches import slices
 from panelwright.llm.components import components
-from panelwright.llm.shingles import mix, shingle_set
+from panelwright.llm.shingles import mix, shingle_sets
 from panelwright.session import materialize
 
 WIDTH = 5
 SIMILARITY = 75          # percent of the union that linked documents share
 SKETCH_WORDS = 16        # 64-bit words of the sketch that is compared bit by bit
 COMMON_SHARE = 1_000     # a shingle in more than one of so many documents comes last
-LINK_ROUNDS = 2
+ENOUGH_KEYS = 64
+LEAST_SHARED = 4
+LEADERS = 2              # members of a group that all others are compared with
+CHARS_AT_ONCE = 1 << 18
 _BITS = SKETCH_WORDS * 64
 
 
@@ -51,42 +57,57 @@ def _node(shingles: np.ndarray) -> int:
 def _sets(frame: pd.DataFrame, seen: set[int]) -> list[tuple[int, np.ndarray]]:
     """The shingle sets of a slice that this task has not seen before."""
     out = []
-    for text in frame["text"]:
-        shingles = shingle_set(text, WIDTH)
+    for shingles in shingle_sets(frame["text"].tolist(), WIDTH):
         if len(shingles) and (node := _node(shingles)) not in seen:
             seen.add(node)
             out.append((node, shingles))
     return out
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles on each of the sketch's bits."""
+    flips = np.bincount((shingles % np.uint64(_BITS)).astype(np.int64), minlength=_BITS)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _survey(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row per document (``kind`` 0) and one per shingle frequent in a slice (1)."""
-    for frame in slices(frames):
-        sets = [shingle_set(t, WIDTH) for t in frame["text"]]
+    for frame in slices(frames, chars=16 * CHARS_AT_ONCE):
+        sets = [s for part in slices([frame], chars=CHARS_AT_ONCE) for s in shingle_sets(part["text"].tolist(), WIDTH)]
         nodes = [_node(s) if len(s) else None for s in sets]
+        sketches = np.array([_sketch(s) for s in sets])
         yield pd.DataFrame({"kind": 0, "doc_id": frame["doc_id"].astype("Int64").to_numpy(),
-                            "node": pd.array(nodes, dtype="Int64"), "n": [len(s) for s in sets]})
+                            "node": pd.array(nodes, dtype="Int64"), "n": [len(s) for s in sets],
+                            **{f"s{i}": sketches[:, i] for i in range(SKETCH_WORDS)}})
         once = [s for s in dict(zip(nodes, sets)).values() if len(s)]
         if once:
             shingle, count = np.unique(np.concatenate(once), return_counts=True)
             often = count >= max(8, len(once) // 256)
             yield pd.DataFrame({"kind": 1, "doc_id": pd.array([None] * often.sum(), dtype="Int64"),
-                                "node": shingle[often].view(np.int64), "n": count[often]})
+                                "node": shingle[often].view(np.int64), "n": count[often],
+                                **{f"s{i}": 0 for i in range(SKETCH_WORDS)}})
 
 
 def _key_rows(common: np.ndarray):
-    """Rows ``key, node``: the bits of each document that a linked one must share."""
+    """Rows ``key, node, many``: the bits of each document that a linked one must share.
+
+    ``many`` tells that a linked document which has it too shares four or more.
+    """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for frame in slices(frames):
-            keys, nodes = [], []
+        for frame in slices(frames, chars=CHARS_AT_ONCE):
+            keys, nodes, many = [], [], []
             for node, s in _sets(frame, seen):
                 n = len(s)
                 rank = mix(s) >> np.uint64(1)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, s), len(common) - 1)
-                    rank |= (common[at] == s).astype(np.uint64) << np.uint64(63)
                 take = n - -(-SIMILARITY * n // 100) + 1
+                known = np.zeros(n, dtype=bool)
+                if len(common):
+                    known = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
+                    rank |= known.astype(np.uint64) << np.uint64(63)
+                enough = take >= ENOUGH_KEYS and 2 * known.sum() <= n
+                if enough:
+                    take = ENOUGH_KEYS
                 picked = s[np.argpartition(rank, take - 1)[:take]] if take < n else s
                 band = (n.bit_length() - 1) // 2
                 # A partner has at most n / 0.75 shingles; when that reaches
@@ -95,35 +116,31 @@ def _key_rows(common: np.ndarray):
                 for b in range(band, last + 1):
                     keys.append(mix(picked + np.uint64(b)))
                     nodes.append(np.full(len(picked), node, dtype=np.int64))
+                    many.append(np.full(len(picked), enough))
             if keys:
                 yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
-                                    "node": np.concatenate(nodes)})
+                                    "node": np.concatenate(nodes), "many": np.concatenate(many)})
     return rows
 
 
 def _full_sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen: set[int] = set()
-    for frame in slices(frames):
+    for frame in slices(frames, chars=CHARS_AT_ONCE):
         if sets := _sets(frame, seen):
-            sketch = [np.packbits(np.bincount((s % np.uint64(_BITS)).astype(np.int64), minlength=_BITS)
-                                  .astype(np.uint8) & 1).view(np.int64) for _, s in sets]
-            yield pd.DataFrame({"node": [node for node, _ in sets], "n": [len(s) for _, s in sets],
-                                "shingles": [s.view(np.int64) for _, s in sets],
-                                **{f"s{i}": [k[i] for k in sketch] for i in range(SKETCH_WORDS)}})
-
-
-_SET_SCHEMA = "node bigint, n bigint, shingles array<bigint>, " + ", ".join(
-    f"s{i} bigint" for i in range(SKETCH_WORDS))
+            yield pd.DataFrame({"node": [node for node, _ in sets],
+                                "shingles": [s.view(np.int64) for _, s in sets]})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose sets really overlap enough."""
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"),
-                                 F.col("shingles").alias(f"set_{c}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * shared >= SIMILARITY * (F.col("n_a") + F.col("n_b") - shared))
-            .select("a", "b"))
+def _verified(pairs: DataFrame, docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose whole shingle sets overlap enough."""
+    pairs = materialize(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = materialize(named.join(ends, "node").select("doc_id"))
+    sets = docs.join(wanted, "doc_id").mapInPandas(_full_sets, "node bigint, shingles array<bigint>")
+    x, y = sets.alias("x"), sets.alias("y")
+    shared, both = F.size(F.array_intersect("x.shingles", "y.shingles")), F.size("x.shingles") + F.size("y.shingles")
+    return materialize(pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+                       .where(100 * shared >= SIMILARITY * (both - shared)).select("a", "b"))
 
 
 def _close(a: str, b: str):
@@ -147,47 +164,47 @@ def near_copies(docs: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives an empty table.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    survey = materialize(docs.mapInPandas(_survey, "kind int, doc_id bigint, node bigint, n bigint"))
+    words = ", ".join(f"s{i} bigint" for i in range(SKETCH_WORDS))
+    survey = materialize(docs.mapInPandas(_survey, f"kind int, doc_id bigint, node bigint, n bigint, {words}"))
     listed = survey.where("kind = 0").select("doc_id", "node", "n")
     total = listed.count()
     # At most (mean set size) * COMMON_SHARE shingles can be this frequent.
     common = (survey.where("kind = 1").groupBy("node").agg(F.sum("n").alias("n"))
               .where(F.col("n") > total / COMMON_SHARE).toPandas()["node"].to_numpy(dtype=np.int64))
-    keys = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))), "key bigint, node bigint"))
-    shared = (keys.groupBy("key").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-              .where("lo < hi").select("key"))
-    members = materialize(keys.join(materialize(shared), "key").distinct())
-
-    named = listed.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = materialize(members.select("node").distinct().join(named, "node").select("doc_id").distinct())
-    sets = materialize(docs.join(wanted, "doc_id").mapInPandas(_full_sets, _SET_SCHEMA)
-                       .dropDuplicates(["node"]))
-
-    links = None
-    grouped = members.withColumn("component", F.col("node"))
-    for turn in range(LINK_ROUNDS):
-        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
-        leader = grouped.groupBy("key").agg(
-            F.min_by(F.struct("node", "component"), order).alias("leader"))
-        pairs = (grouped.join(leader, "key").where("component <> leader.component")
-                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"))
-                 .distinct())
-        found = _verified(pairs, sets)
-        links = materialize(found if links is None else links.union(found))
-        label = components(links)
-        grouped = materialize(members.join(label, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")))
-
+    keys = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))), "key bigint, node bigint, many boolean"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = materialize(keys.join(shared, "key").distinct())
+    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
+    named = materialize(survey.where("kind = 0 and node is not null and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ["n", *sketch]]))
+
+    order = [F.xxhash64("node", F.lit(i)) for i in range(LEADERS)]
+    leaders = members.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by("node", o) for o in order])).alias("leaders"))
+    members = materialize(members.join(leaders, "key"))
+    pairs = (members.select("node", F.explode("leaders").alias("leader")).where("node <> leader")
+             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    x, y = named.alias("x"), named.alias("y")
+    pairs = (pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
+             .where(_close("x", "y")).select("a", "b"))
+    links = _verified(pairs, docs, named)
+
+    # Leaders have been compared with their whole group; the others, with each
+    # other, only need to be where they are not linked by now.
+    others = members.where("not array_contains(leaders, node)").select("key", "node", "many")
+    grouped = materialize(others.join(components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")))
     apart = (grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("key"))
-    open_rows = materialize(grouped.join(apart, "key").join(sets.drop("shingles"), "node"))
+    open_rows = materialize(grouped.join(apart, "key").join(named.drop("doc_id"), "node"))
     x, y = open_rows.alias("x"), open_rows.alias("y")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
                     & _close("x", "y"))
-             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    label = materialize(components(links.union(_verified(pairs, sets))))
+             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+             .agg(F.count("*").alias("shared"), F.bool_and(F.col("x.many") & F.col("y.many")).alias("many"))
+             .where((F.col("shared") >= LEAST_SHARED) | ~F.col("many")).select("a", "b"))
+    label = components(links.union(_verified(pairs, docs, named)))
 
-    placed = materialize(named.join(label, "node", "left").withColumn(
+    placed = materialize(named.select("node", "doc_id").join(label, "node", "left").withColumn(
         "component", F.coalesce("component", "node")))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = placed.join(names, "component").select("node", "component_id")

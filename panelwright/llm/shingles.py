@@ -8,6 +8,8 @@ text without words has none. Hashes have 64 bits and depend only on the text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _U = np.uint64
@@ -40,28 +42,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in text order."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
-    if not len(data):
-        return np.empty(0, dtype=np.uint64)
-    edge = np.diff(np.concatenate([[True], WHITE[data], [True]]).astype(np.int8))
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts, in order, and where each text's words begin."""
+    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
+    data = np.frombuffer(b" ".join([*encoded, b""]), dtype=np.uint8)
+    text_start = np.cumsum([0, *(len(e) + 1 for e in encoded)])
+    edge = np.diff(WHITE[data].view(np.int8), prepend=1)
     start, end = np.flatnonzero(edge < 0), np.flatnonzero(edge > 0)
     # A word's hash is the sum of its bytes' numbers times powers of the base;
     # differences of running sums give it for all words at once.
-    running = np.concatenate([np.zeros(1, dtype=np.uint64),
-                              np.cumsum(_BYTE[data] * _power_table("up", _BASE, len(data))[:len(data)])])
+    running = np.empty(len(data) + 1, dtype=np.uint64)
+    running[0] = 0
+    np.cumsum(_BYTE[data] * _power_table("up", _BASE, len(data))[:len(data)], out=running[1:])
     inverse = _power_table("down", pow(_BASE, -1, 1 << 64), len(data))
-    return mix((running[end] - running[start]) * inverse[start])
+    return mix((running[end] - running[start]) * inverse[start]), np.searchsorted(start, text_start)
 
 
-def shingle_set(text: str | None, width: int = 5) -> np.ndarray:
-    """The distinct shingles of a text as ascending 64-bit hashes."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
-    size = min(width, len(words))
-    total = np.full(len(words) - size + 1, size, dtype=np.uint64)
-    for k in range(size):
-        total = total * _U(_BASE) + words[k:len(words) - size + 1 + k]
-    return np.unique(mix(total))
+def shingle_sets(texts: Sequence[str | None], width: int = 5) -> list[np.ndarray]:
+    """The distinct shingles of every text as ascending 64-bit hashes."""
+    words, first = word_hashes(texts)
+    total = np.full(max(0, len(words) - width + 1), width, dtype=np.uint64)
+    for k in range(width):
+        total = total * _U(_BASE) + words[k:k + len(total)]
+    total = mix(total)
+    out = []
+    for start, end in zip(first[:-1], first[1:]):
+        if end - start >= width:
+            found = np.sort(total[start:end - width + 1])
+            out.append(found[np.concatenate([[True], found[1:] != found[:-1]])])
+        elif end > start:
+            whole = words[start:end] * _power_table("up", _BASE, width)[:end - start]
+            out.append(mix(whole.sum(keepdims=True) + _U(end - start)))
+        else:
+            out.append(words[:0])
+    return out

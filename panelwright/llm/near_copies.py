@@ -18,8 +18,11 @@ the chance that two linked documents have fewer than four in common is below
 10**-14, about that of a clash between hashes.
 
 A document with thousands of near copies is not compared with every one of
-them: each group under a key is first linked through one of its members, and
-only members that are still in different components are compared in pairs.
+them: each group under a key is first linked through a few of its members, and
+only the others that are still in different components are compared in pairs.
+
+The sketch of a long document covers a part of its shingles, the same part for
+all documents of its size band, or else half of its bits would be set by chance.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm.batches import slices
@@ -43,8 +46,11 @@ COMMON_SHARE = 1_000     # a shingle in more than one of so many documents comes
 ENOUGH_KEYS = 64
 LEAST_SHARED = 4
 LEADERS = 2              # members of a group that all others are compared with
+LEADER_SETS = (1, 8)     # how many different choices of them there are, per round
+FULL_SKETCH_BANDS = 4    # below 4 ** 5 shingles the sketch covers all of them
 CHARS_AT_ONCE = 1 << 18
 _BITS = SKETCH_WORDS * 64
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -64,8 +70,24 @@ def _sets(frame: pd.DataFrame, seen: set[int]) -> list[tuple[int, np.ndarray]]:
     return out
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of the number of shingles on each of the sketch's bits."""
+def _bands(n: int) -> range:
+    """The size bands in which a set of ``n`` shingles can have a partner at least as large.
+
+    A partner has at most n / 0.75 shingles; when that reaches the next band,
+    the document is a candidate there too.
+    """
+    return range((n.bit_length() - 1) // 2, ((100 * n // SIMILARITY).bit_length() - 1) // 2 + 1)
+
+
+def _halvings(band):
+    """How often the shingles that a band's sketches cover are halved (number or column)."""
+    return (band > FULL_SKETCH_BANDS) * (2 * (band - FULL_SKETCH_BANDS) + 1)
+
+
+def _sketch(shingles: np.ndarray, band: int) -> np.ndarray:
+    """The parity of the number of covered shingles on each of the sketch's bits."""
+    if halvings := _halvings(band):
+        shingles = shingles[shingles < np.uint64(1 << 64 - halvings)]
     flips = np.bincount((shingles % np.uint64(_BITS)).astype(np.int64), minlength=_BITS)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
 
@@ -75,28 +97,26 @@ def _survey(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in slices(frames, chars=16 * CHARS_AT_ONCE):
         sets = [s for part in slices([frame], chars=CHARS_AT_ONCE) for s in shingle_sets(part["text"].tolist(), WIDTH)]
         nodes = [_node(s) if len(s) else None for s in sets]
-        sketches = np.array([_sketch(s) for s in sets])
         yield pd.DataFrame({"kind": 0, "doc_id": frame["doc_id"].astype("Int64").to_numpy(),
-                            "node": pd.array(nodes, dtype="Int64"), "n": [len(s) for s in sets],
-                            **{f"s{i}": sketches[:, i] for i in range(SKETCH_WORDS)}})
+                            "node": pd.array(nodes, dtype="Int64"), "n": [len(s) for s in sets]})
         once = [s for s in dict(zip(nodes, sets)).values() if len(s)]
         if once:
             shingle, count = np.unique(np.concatenate(once), return_counts=True)
             often = count >= max(8, len(once) // 256)
             yield pd.DataFrame({"kind": 1, "doc_id": pd.array([None] * often.sum(), dtype="Int64"),
-                                "node": shingle[often].view(np.int64), "n": count[often],
-                                **{f"s{i}": 0 for i in range(SKETCH_WORDS)}})
+                                "node": shingle[often].view(np.int64), "n": count[often]})
 
 
 def _key_rows(common: np.ndarray):
-    """Rows ``key, node, many``: the bits of each document that a linked one must share.
+    """Keys and sketches of every document that this task has not seen before.
 
-    ``many`` tells that a linked document which has it too shares four or more.
+    One row per size band with ``keys``, the bits that a linked document must
+    share. ``many`` tells that one which has it too shares four or more.
     """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for frame in slices(frames, chars=CHARS_AT_ONCE):
-            keys, nodes, many = [], [], []
+            out = []
             for node, s in _sets(frame, seen):
                 n = len(s)
                 rank = mix(s) >> np.uint64(1)
@@ -105,21 +125,13 @@ def _key_rows(common: np.ndarray):
                 if len(common):
                     known = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     rank |= known.astype(np.uint64) << np.uint64(63)
-                enough = take >= ENOUGH_KEYS and 2 * known.sum() <= n
-                if enough:
+                many = take >= ENOUGH_KEYS and 2 * known.sum() <= n
+                if many:
                     take = ENOUGH_KEYS
                 picked = s[np.argpartition(rank, take - 1)[:take]] if take < n else s
-                band = (n.bit_length() - 1) // 2
-                # A partner has at most n / 0.75 shingles; when that reaches
-                # the next band, the document is a candidate there too.
-                last = ((100 * n // SIMILARITY).bit_length() - 1) // 2
-                for b in range(band, last + 1):
-                    keys.append(mix(picked + np.uint64(b)))
-                    nodes.append(np.full(len(picked), node, dtype=np.int64))
-                    many.append(np.full(len(picked), enough))
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
-                                    "node": np.concatenate(nodes), "many": np.concatenate(many)})
+                out += [(node, band, n, bool(many), mix(picked + np.uint64(band)).view(np.int64), *_sketch(s, band))
+                        for band in _bands(n)]
+            yield pd.DataFrame(out, columns=["node", "band", "n", "many", "keys", *SKETCH])
     return rows
 
 
@@ -143,13 +155,20 @@ def _verified(pairs: DataFrame, docs: DataFrame, named: DataFrame) -> DataFrame:
                        .where(100 * shared >= SIMILARITY * (both - shared)).select("a", "b"))
 
 
-def _close(a: str, b: str):
-    """True unless sizes or sketches prove that two sets differ by too much."""
+def _close(a: str, b: str) -> Column:
+    """True unless sizes or sketches show that two sets differ by too much.
+
+    The distance of full sketches is a strict lower bound. Where they cover a
+    part, the part's share of the difference may be exceeded by eight standard
+    deviations, which happens less than once in 10**13 pairs.
+    """
     size = lambda side: F.col(f"{side}.n")
-    distance = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}")))
-                    for i in range(SKETCH_WORDS)), F.lit(0))
+    distance = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
+    most = (100 - SIMILARITY) * (size(a) + size(b)) / (100 + SIMILARITY)
+    band = F.col(f"{a}.band")
+    part = most / F.pow(F.lit(2), 2 * (band - FULL_SKETCH_BANDS) + 1)
     return ((100 * size(a) >= SIMILARITY * size(b)) & (100 * size(b) >= SIMILARITY * size(a))
-            & ((100 + SIMILARITY) * distance <= (100 - SIMILARITY) * (size(a) + size(b))))
+            & (distance <= F.when(band <= FULL_SKETCH_BANDS, most + 1e-6).otherwise(part + 8 * F.sqrt(part) + 8)))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -164,39 +183,52 @@ def near_copies(docs: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives an empty table.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    words = ", ".join(f"s{i} bigint" for i in range(SKETCH_WORDS))
-    survey = materialize(docs.mapInPandas(_survey, f"kind int, doc_id bigint, node bigint, n bigint, {words}"))
+    survey = materialize(docs.mapInPandas(_survey, "kind int, doc_id bigint, node bigint, n bigint"))
     listed = survey.where("kind = 0").select("doc_id", "node", "n")
     total = listed.count()
     # At most (mean set size) * COMMON_SHARE shingles can be this frequent.
     common = (survey.where("kind = 1").groupBy("node").agg(F.sum("n").alias("n"))
               .where(F.col("n") > total / COMMON_SHARE).toPandas()["node"].to_numpy(dtype=np.int64))
-    keys = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))), "key bigint, node bigint, many boolean"))
+    words = ", ".join(f"{s} bigint" for s in SKETCH)
+    found = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))),
+                                         f"node bigint, band int, n bigint, many boolean, keys array<bigint>, {words}"))
+    named = materialize(listed.where("node is not null and doc_id is not null")
+                        .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    sketches = materialize(found.drop("keys").dropDuplicates(["node", "band"]))
+    keys = found.select(F.explode("keys").alias("key"), "node")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = materialize(keys.join(shared, "key").distinct())
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    named = materialize(survey.where("kind = 0 and node is not null and doc_id is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ["n", *sketch]]))
-
-    order = [F.xxhash64("node", F.lit(i)) for i in range(LEADERS)]
-    leaders = members.groupBy("key").agg(F.array_distinct(F.array(*[F.min_by("node", o) for o in order])).alias("leaders"))
-    members = materialize(members.join(leaders, "key"))
-    pairs = (members.select("node", F.explode("leaders").alias("leader")).where("node <> leader")
-             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-    x, y = named.alias("x"), named.alias("y")
-    pairs = (pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node"))
-             .where(_close("x", "y")).select("a", "b"))
-    links = _verified(pairs, docs, named)
-
-    # Leaders have been compared with their whole group; the others, with each
-    # other, only need to be where they are not linked by now.
-    others = members.where("not array_contains(leaders, node)").select("key", "node", "many")
-    grouped = materialize(others.join(components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")))
-    apart = (grouped.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("key"))
-    open_rows = materialize(grouped.join(apart, "key").join(named.drop("doc_id"), "node"))
-    x, y = open_rows.alias("x"), open_rows.alias("y")
+    rows = materialize(found.select(F.explode("keys").alias("key"), "node", "band").join(shared, "key").distinct()
+                       .withColumn("component", F.col("node")))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        x, y = sketches.alias("x"), sketches.alias("y")
+        at = lambda side, node: (F.col(node) == F.col(f"{side}.node")) & (F.col("p.band") == F.col(f"{side}.band"))
+        return (pairs.alias("p").join(x, at("x", "a")).join(y, at("y", "b"))
+                .where(_close("x", "y")).select("a", "b").distinct())
+
+    links = None
+    for choices in LEADER_SETS:
+        order = [F.xxhash64("node", F.pmod("key", F.lit(choices)), F.lit(i)) for i in range(LEADERS)]
+        leaders = rows.groupBy("key").agg(
+            F.array_distinct(F.array(*[F.min_by(F.struct("node", "component"), o) for o in order])).alias("leaders"))
+        rows = materialize(rows.join(leaders, "key"))
+        pairs = (rows.select("node", "band", "component", F.explode("leaders").alias("leader"))
+                 .where("component <> leader.component")
+                 .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"), "band")
+                 .distinct())
+        linked = _verified(similar(pairs), docs, named)
+        links = linked if links is None else links.union(linked)
+        # Leaders have now been compared with their whole group. The others
+        # need to be, with each other, where they are not linked by now.
+        others = materialize(
+            rows.where("not array_contains(leaders.node, node)").select("key", "node", "band")
+            .join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+        apart = (others.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                 .where("lo < hi").select("key"))
+        rows = materialize(others.join(apart, "key"))
+
+    rest = materialize(rows.join(sketches, ["node", "band"]))
+    x, y = rest.alias("x"), rest.alias("y")
     pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
                     & _close("x", "y"))
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
@@ -204,7 +236,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
              .where((F.col("shared") >= LEAST_SHARED) | ~F.col("many")).select("a", "b"))
     label = components(links.union(_verified(pairs, docs, named)))
 
-    placed = materialize(named.select("node", "doc_id").join(label, "node", "left").withColumn(
+    placed = materialize(named.join(label, "node", "left").withColumn(
         "component", F.coalesce("component", "node")))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = placed.join(names, "component").select("node", "component_id")

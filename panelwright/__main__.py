@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not (args.input and args.output):
         parser.error("give a job name (see --list), an input folder and an output folder")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     getattr(jobs, args.job)(spark, args.input).write.mode("errorifexists").parquet(args.output)
     return 0
 

@@ -10,7 +10,9 @@ wildcard).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -125,18 +127,32 @@ def leading_number(c: Column | str, sep: str = "/") -> Column:
     return F.when(digits != "", digits.try_cast("double"))
 
 
-# The HTML character references that occur in fetched tables, decoded in this
-# order; '&amp;' last so that '&amp;lt;' stays the literal text '&lt;'.
-HTML_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                 ("&#39;", "'"), ("&apos;", "'"), ("&amp;", "&")]
+def decode_references(c: Column | str) -> Column:
+    """Text with its HTML character references, named and numeric, decoded once.
+
+    Names are those of the HTML standard library table; an unknown name stays.
+    '&amp;' is decoded last so that '&amp;lt;' becomes the literal text '&lt;'.
+    """
+    names = F.from_json(F.lit(json.dumps({k: chr(v) for k, v in name2codepoint.items()} | {"apos": "'"})),
+                        "map<string,string>")
+
+    def decoded(reference: Column) -> Column:
+        digits = F.regexp_extract(reference, "^&#([0-9]{1,7});", 1)
+        hexed = F.regexp_extract(reference, "^&#[xX]([0-9a-fA-F]{1,6});", 1)
+        point = F.when(digits != "", F.hex(digits.try_cast("bigint"))).when(hexed != "", hexed)
+        char = F.decode(F.unhex(F.lpad(point, 8, "0")), "UTF-32")
+        return F.coalesce(char, F.try_element_at(names, F.regexp_extract(reference, "^&([A-Za-z0-9]+);", 1)),
+                          reference)
+
+    found = F.array_distinct(F.regexp_extract_all(col_of(c), F.lit("&#?[A-Za-z0-9]+;"), F.lit(0)))
+    found = F.concat(F.array_remove(found, "&amp;"), F.array(F.lit("&amp;")))
+    return F.aggregate(found, col_of(c), lambda text, r: F.replace(text, r, decoded(r)))
 
 
 def html_text(c: Column | str) -> Column:
-    """Cell text: tags removed, entities decoded, surrounding white space trimmed."""
-    out = F.regexp_replace(col_of(c), r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.trim(F.regexp_replace(out, r"^\s+|\s+$", ""))
+    """Cell text: tags removed, references decoded, surrounding white space trimmed."""
+    out = decode_references(F.regexp_replace(col_of(c), r"<[^>]*>", ""))
+    return F.regexp_replace(out, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def rank_of(c: Column | str, levels: Sequence[str]) -> Column:

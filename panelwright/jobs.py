@@ -1,5 +1,6 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the source
-tables, and returns a lazy DataFrame.
+tables, and returns a DataFrame. Jobs that store intermediate or final tables,
+or look at data to plan their work, run Spark jobs when they are called.
 
 These are the entry points a scheduler or the command line calls. They only
 wire sources to the pipeline functions in ``panelwright.plans``; all logic
@@ -41,13 +42,16 @@ def aid_recipient_map(spark: SparkSession, root: str) -> DataFrame:
                              s.country_codes)
 
 
-def aid_tidy_frame(spark: SparkSession, root: str) -> DataFrame:
+def aid_tidy_frame(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    """The tidy table: the one that ``aid_tidy`` wrote to ``tidy``, else computed from the sources."""
+    if tidy:
+        return spark.read.parquet(tidy)
     s = _src(spark, root)
     return aid.tidy(s.aid_activities, s.country_codes)
 
 
-def aid_unmatched_recipients(spark: SparkSession, root: str) -> DataFrame:
-    return aid.unmatched_recipients(aid_tidy_frame(spark, root))
+def aid_unmatched_recipients(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.unmatched_recipients(aid_tidy_frame(spark, root, tidy))
 
 
 def aid_revision_history(spark: SparkSession, root: str) -> DataFrame:
@@ -72,36 +76,54 @@ def aid_quarantine(spark: SparkSession, root: str, output: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def aid_recipient_year_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return aid.recipient_year_rollup(aid_tidy_frame(spark, root))
+def aid_validated_load(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Builds the tidy table from the rows that pass validation.
+
+    Below ``output`` (by default a fresh folder under the session's checkpoint
+    root) it writes ``quarantine``, the failing rows with their first broken
+    rule, ``accepted``, the passing rows unchanged, and ``tidy``, which it returns.
+    """
+    s = _src(spark, root)
+    path = output or scratch_path(spark, "aid_validated_load")
+    write_stage(aid.split_quarantine(s.aid_activities, s.country_codes, f"{path}/quarantine"), f"{path}/accepted")
+    write_stage(aid.tidy(spark.read.parquet(f"{path}/accepted"), s.country_codes), f"{path}/tidy")
+    return spark.read.parquet(f"{path}/tidy")
+
+
+def aid_vintages(spark: SparkSession, root: str) -> DataFrame:
+    return aid.vintages(_src(spark, root).aid_activities)
 
 
-def aid_donor_recipient_flows(spark: SparkSession, root: str) -> DataFrame:
-    return aid.donor_recipient_flows(aid_tidy_frame(spark, root))
+def aid_recipient_year_rollup(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.recipient_year_rollup(aid_tidy_frame(spark, root, tidy))
 
 
-def aid_sector_year_totals(spark: SparkSession, root: str) -> DataFrame:
-    return aid.sector_year_totals(aid_tidy_frame(spark, root))
+def aid_donor_recipient_flows(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.donor_recipient_flows(aid_tidy_frame(spark, root, tidy))
+
+
+def aid_sector_year_totals(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.sector_year_totals(aid_tidy_frame(spark, root, tidy))
 
 
 def sector_bands(spark: SparkSession, root: str) -> DataFrame:
     return aid.sector_bands(_src(spark, root).aid_activities)
 
 
-def aid_top_donors(spark: SparkSession, root: str) -> DataFrame:
-    return aid.top_donors(aid_tidy_frame(spark, root))
+def aid_top_donors(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.top_donors(aid_tidy_frame(spark, root, tidy))
 
 
-def top_recipients_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return aid.top_recipients_by_year(aid_recipient_year_rollup(spark, root))
+def top_recipients_by_year(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.top_recipients_by_year(aid_recipient_year_rollup(spark, root, tidy))
 
 
-def donor_cso_shares(spark: SparkSession, root: str) -> DataFrame:
-    return aid.donor_cso_shares(aid_tidy_frame(spark, root))
+def donor_cso_shares(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.donor_cso_shares(aid_tidy_frame(spark, root, tidy))
 
 
-def regional_aid_shares(spark: SparkSession, root: str) -> DataFrame:
-    return aid.regional_aid_shares(aid_tidy_frame(spark, root),
+def regional_aid_shares(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.regional_aid_shares(aid_tidy_frame(spark, root, tidy),
                                    _src(spark, root).country_codes)
 
 
@@ -110,16 +132,16 @@ def aid_late_reports(spark: SparkSession, root: str) -> DataFrame:
                                          aid.RULE_AND_TIDY_COLUMNS))
 
 
-def aid_approx_distinct_donors(spark: SparkSession, root: str) -> DataFrame:
-    return aid.approx_distinct_donors(aid_tidy_frame(spark, root))
+def aid_approx_distinct_donors(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.approx_distinct_donors(aid_tidy_frame(spark, root, tidy))
 
 
-def aid_commitment_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return aid.commitment_quantiles(aid_tidy_frame(spark, root))
+def aid_commitment_quantiles(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.commitment_quantiles(aid_tidy_frame(spark, root, tidy))
 
 
-def aid_five_year_sums(spark: SparkSession, root: str) -> DataFrame:
-    return aid.five_year_sums(aid_recipient_year_rollup(spark, root))
+def aid_five_year_sums(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return aid.five_year_sums(aid_recipient_year_rollup(spark, root, tidy))
 
 
 # -- countries -------------------------------------------------------------------
@@ -155,6 +177,11 @@ def law_source(spark: SparkSession, root: str) -> DataFrame:
     return countries.law_source(s.law_survey, s.country_codes)
 
 
+def world_skeleton(spark: SparkSession, root: str) -> DataFrame:
+    """Every country-year, before the panel is limited to surveyed countries and younger democracies."""
+    return countries.world_skeleton(_src(spark, root).country_codes)
+
+
 def panel_skeleton(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
     return countries.panel_skeleton(s.country_codes, countries.law_source(s.law_survey,

@@ -109,9 +109,17 @@ def current_versions(aid: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def eligible(aid: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Current versions that pass the eligibility rules (all columns, or
-    ``columns`` plus those the rules read)."""
-    return current_versions(aid, columns).where(eligibility())
+    """Current versions that pass the eligibility rules.
+
+    The rules are tested before the version shuffle, so an ineligible version
+    takes part in it with its key and time only and carries no text. ``columns``
+    limits what the result holds; the default is every column.
+    """
+    carried = [c for c in aid.columns if c != "activity_id" and (columns is None or c in columns)]
+    current = F.max_by(F.when(eligibility(), F.struct(*carried)), "reported_at")
+    return (aid.groupBy("activity_id").agg(current.alias("_v")).where(F.col("_v").isNotNull())
+            .select(*[F.col(c) if c == "activity_id" else F.col(f"_v.{c}").alias(c)
+                      for c in aid.columns if c == "activity_id" or c in carried]))
 
 
 def classify(eligible_rows: DataFrame) -> DataFrame:
@@ -145,22 +153,26 @@ def recipient_map(eligible_rows: DataFrame, country_codes: DataFrame) -> DataFra
     return checked.select("de_recipientcode", F.col("recipient_gwcode").cast("bigint"))
 
 
-def tidy(aid: DataFrame, country_codes: DataFrame, reuse: bool = True) -> DataFrame:
+def with_recipient(rows: DataFrame, country_codes: DataFrame, code_col: str) -> DataFrame:
+    """Adds ``recipient_gwcode`` to rows with ``code_col`` and ``recipient_name``.
+
+    The map has one row per recipient code. It is stored first, so that its
+    size is known when the join is planned and the rows, of which one recipient
+    may hold a large share, are not shuffled on the code.
+    """
+    names = rows.select(F.col(code_col).alias("de_recipientcode"), "recipient_name")
+    codes = materialize(recipient_map(names, country_codes)).withColumnRenamed("de_recipientcode", code_col)
+    return rows.join(codes, code_col, "left")
+
+
+def tidy(aid: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The tidy activity table: one classified row per eligible activity.
 
-    The current eligible rows feed both the recipient map and the table
-    itself. With ``reuse`` they are computed once (one shuffle of the raw
-    table on ``activity_id``) and stored in the shared checkpoint folder,
-    narrowed to the tidy columns, instead of being recomputed per consumer.
+    Nothing of the size of the activities is stored: the table is computed
+    where it is used. Jobs that need it several times write it first.
     """
-    rows = classify(eligible(aid, RULE_AND_TIDY_COLUMNS)).select(
-        "activity_id", "year", "de_donorcode", "donor_name", "de_recipientcode",
-        "recipient_name", "commitment", "contentious", "sector_grouping", "sector_code",
-        "cso_flow", "cso_channels", "channel_code", "aid_t")
-    if reuse:
-        rows = materialize(rows)
-    rmap = recipient_map(rows, country_codes)
-    return (rows.join(rmap, "de_recipientcode", "left")
+    rows = classify(eligible(aid, RULE_AND_TIDY_COLUMNS))
+    return (with_recipient(rows, country_codes, "de_recipientcode")
             .select("activity_id", "year", F.col("de_donorcode").alias("donor_iso3"),
                     "donor_name", F.col("de_recipientcode").alias("recipient_iso3"),
                     "recipient_gwcode", "recipient_name", "commitment", "contentious",
@@ -168,6 +180,31 @@ def tidy(aid: DataFrame, country_codes: DataFrame, reuse: bool = True) -> DataFr
                     "channel_code", "aid_t"))
 
 
+def vintages(aid: DataFrame) -> DataFrame:
+    """Aid per recipient code and year as it stood at the end of every publication year.
+
+    A version counts from the year it was published until the year before the
+    activity's next one. Activities are summed per such span first, so only
+    totals are repeated for the years of a span, never activities.
+    """
+    published = F.year("reported_at")
+    ok = F.coalesce(eligibility(), F.lit(False))
+    amount = F.col("usd_commitment_defl") * F.lit(1e6)
+    yearly = (aid.groupBy("activity_id", published.alias("start"))
+              .agg(F.max_by(F.struct(ok.alias("ok"), "de_recipientcode", "year", amount.alias("amount")),
+                            "reported_at").alias("v")))
+    following = F.lead("start").over(Window.partitionBy("activity_id").orderBy("start"))
+    spans = (yearly.withColumn("end", following).where("v.ok")
+             .groupBy("start", "end", "v.de_recipientcode", "v.year")
+             .agg(F.count("*").alias("n"), F.sum("v.amount").alias("amount")))
+    years = aid.groupBy(published.alias("vintage")).agg(F.count("*").alias("_n")).select("vintage")
+    return (spans.join(F.broadcast(years), (F.col("vintage") >= F.col("start"))
+                       & (F.col("end").isNull() | (F.col("vintage") < F.col("end"))))
+            .groupBy("vintage", "de_recipientcode", "year")
+            .agg(F.sum("n").alias("n_activities"),
+                 F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_commitment")))
+
+
 def unmatched_recipients(tidy_rows: DataFrame) -> DataFrame:
     """Eligible aid whose recipient code did not resolve, per code and name as stored."""
     return (tidy_rows.where(F.col("recipient_gwcode").isNull())

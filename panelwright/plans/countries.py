@@ -139,25 +139,37 @@ def law_source(law_survey: DataFrame, country_codes: DataFrame) -> DataFrame:
     return out.select("ccode", "country", "year", *LAW_ITEMS, "gwcode")
 
 
-def panel_skeleton(country_codes: DataFrame, law: DataFrame) -> DataFrame:
-    """The country-years the analysis panel must have, with identifiers."""
-    cc = country_codes
+def _country_years(cc: DataFrame) -> DataFrame:
+    """``gwcode, year`` of all countries but microstates and dropped codes."""
     micro = cc.where(is_true(F.col("microstate"))).select("gwcode")
-    base = (spine(cc)
+    return (spine(cc)
             .join(bounded_broadcast(micro), "gwcode", "left_anti")
             .where(~F.col("gwcode").isin(SKELETON_DROPPED))
             .where(~((F.col("gwcode") == 340) & (F.col("year") == 2006)))
             .withColumn("gwcode", recode("gwcode", SKELETON_RECODES).cast("bigint")))
-    law_codes = law.where(F.col("gwcode").isNotNull()).select("gwcode").distinct()
-    kept = (base.join(law_codes, "gwcode", "left_semi")
-            .join(bounded_broadcast(exclusion_set(cc).select("gwcode")), "gwcode", "left_anti"))
+
+
+def _identified(rows: DataFrame, cc: DataFrame, what: str) -> DataFrame:
     ids = bounded_broadcast(cc.select("gwcode", "cowcode", F.col("country_name").alias("country"),
                                       "iso2", "iso3", "un", "region", "un_region",
                                       "un_subregion"))
-    out = (kept.join(ids, "gwcode", "left")
+    out = (rows.join(ids, "gwcode", "left")
            .select("gwcode", F.col("year").cast("int"),
                    (F.col("year") - 2000).cast("int").alias("year_c"), *IDENTIFIER_COLUMNS))
-    return assert_unique(out, ["gwcode", "year"], "panel skeleton")
+    return assert_unique(out, ["gwcode", "year"], what)
+
+
+def world_skeleton(country_codes: DataFrame) -> DataFrame:
+    """The country-years of all countries, with identifiers."""
+    return _identified(_country_years(country_codes), country_codes, "world skeleton")
+
+
+def panel_skeleton(country_codes: DataFrame, law: DataFrame) -> DataFrame:
+    """The country-years the analysis panel must have, with identifiers."""
+    law_codes = law.where(F.col("gwcode").isNotNull()).select("gwcode").distinct()
+    kept = (_country_years(country_codes).join(law_codes, "gwcode", "left_semi")
+            .join(bounded_broadcast(exclusion_set(country_codes).select("gwcode")), "gwcode", "left_anti"))
+    return _identified(kept, country_codes, "panel skeleton")
 
 
 def skeleton_lookup(skeleton: DataFrame) -> DataFrame:

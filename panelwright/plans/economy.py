@@ -7,13 +7,14 @@ schema is fixed and no extra job is run to discover pivot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import lenient_double, lenient_int, ratio
 from panelwright.operators.keys import bounded_broadcast, match_names, unique_code_map
 from panelwright.operators.panel import base_period_value, fail_when, patch_values
 from panelwright.operators.series import trend_at
+from panelwright.sources.files import scan_sheet_export
 
 # Indicator codes of the landed feed and the column each becomes.
 INDICATOR_COLUMNS = {
@@ -99,11 +100,27 @@ def parse_population_sheet(sheet: DataFrame) -> DataFrame:
     return sheet.where(lenient_int("col_01").isNotNull()).select(*cols)
 
 
-def feed_trend_fill(dev: DataFrame) -> DataFrame:
+# Where the exported population sheet has its values; headers may go on.
+EXPORT_HEADERS = {
+    "country": "Region, subregion, country or area *", "un_code": "Location code", "year": "Year",
+    "population_k": "Total Population, as of 1 July (thousands)",
+    "infant_mortality": "Infant Mortality Rate", "life_expectancy": "Life Expectancy at Birth"}
+
+
+def population_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed population rows from the sheet's CSV export; malformed numbers are NULL."""
+    cells = scan_sheet_export(spark, path, EXPORT_HEADERS)
+    return cells.select("country", lenient_int("un_code").alias("un_code"), lenient_int("year").cast("int").alias("year"),
+                        *[lenient_double(c).alias(c) for c in ("population_k", "infant_mortality", "life_expectancy")])
+
+
+def feed_trend_fill(dev: DataFrame, last_year: int | None = TREND_YEAR) -> DataFrame:
     """2024 infant mortality (quadratic trend) and life expectancy (linear
-    trend without the pandemic years) per country, from 2008 on."""
-    rows = dev.where(F.col("year").between(TREND_FIRST_YEAR, TREND_YEAR)
-                     & F.col("gwcode").isNotNull())
+    trend without the pandemic years) per country, fitted to the years from
+    2008 to ``last_year`` (None: to the end of the data)."""
+    rows = dev.where((F.col("year") >= TREND_FIRST_YEAR) & F.col("gwcode").isNotNull())
+    if last_year is not None:
+        rows = rows.where(F.col("year") <= last_year)
     quad = trend_at(rows, "gwcode", "year", "infant_mortality", TREND_YEAR, 2, prefix="im_")
     lin = trend_at(rows, "gwcode", "year", "life_expectancy", TREND_YEAR, 1,
                    where=~F.col("year").isin(LINEAR_SKIP_YEARS), prefix="le_")
@@ -127,7 +144,7 @@ def population_series(sheet: DataFrame, dev: DataFrame, skeleton: DataFrame,
                           "infant_mortality", "life_expectancy"))
     feed_rows = dev.where((F.col("gwcode") == FEED_COUNTRY_GWCODE)
                           & (F.col("year") >= TREND_FIRST_YEAR))
-    fits = feed_trend_fill(feed_rows)
+    fits = feed_trend_fill(feed_rows, last_year=None)
     is_target = F.col("year") == TREND_YEAR
     from_feed = (feed_rows.join(fits, "gwcode", "left")
                  .select("gwcode", "year", "population",

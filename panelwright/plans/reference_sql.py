@@ -16,6 +16,15 @@ _INT = "CASE WHEN regexp_full_match(trim({0}), '[+-]?[0-9]+') THEN CAST(trim({0}
 _DEC = ("CASE WHEN regexp_full_match(trim({0}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
         "THEN CAST(trim({0}) AS DOUBLE) END")
 
+_ELIGIBILITY = """coalesce(category = 10, false) AND coalesce(bi_multi = 1, false)
+    AND coalesce(NOT suffix(de_recipientcode, '_X'), false)
+    AND coalesce(NOT contains(lower(recipient_name), 'unspecified'), false)
+    AND coalesce(NOT contains(lower(recipient_name), 'regional'), false)
+    AND (initial_report IS NULL OR initial_report NOT IN (5, 9))
+    AND (aid_t IS NULL OR NOT regexp_matches(aid_t, '^[EGH]'))
+    AND (purpose_code IS NULL OR purpose_code NOT IN
+         (91010, 93010, 93011, 93012, 93013, 93014, 93015, 93016, 93017, 93018, 99820))"""
+
 _ELIGIBLE = """
 aid_current AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -23,14 +32,7 @@ aid_current AS (
     FROM aid_activities) WHERE rn = 1),
 aid_eligible AS (
   SELECT * FROM aid_current
-  WHERE coalesce(category = 10, false) AND coalesce(bi_multi = 1, false)
-    AND coalesce(NOT suffix(de_recipientcode, '_X'), false)
-    AND coalesce(NOT contains(lower(recipient_name), 'unspecified'), false)
-    AND coalesce(NOT contains(lower(recipient_name), 'regional'), false)
-    AND (initial_report IS NULL OR initial_report NOT IN (5, 9))
-    AND (aid_t IS NULL OR NOT regexp_matches(aid_t, '^[EGH]'))
-    AND (purpose_code IS NULL OR purpose_code NOT IN
-         (91010, 93010, 93011, 93012, 93013, 93014, 93015, 93016, 93017, 93018, 99820)))"""
+  WHERE """ + _ELIGIBILITY + ")"
 
 _BAND = """CASE WHEN {0} >= 998 THEN 'unspecified' WHEN {0} >= 930 THEN 'refugees'
   WHEN {0} >= 910 THEN 'administrative' WHEN {0} >= 700 THEN 'humanitarian'
@@ -425,6 +427,25 @@ SELECT activity_id, reported_at,
 FROM aid_activities
 WHERE reason IS NOT NULL"""
 
+# The tidy table over the rows that quarantine lets through.
+AID_VALIDATED_LOAD = _with("""
+aid_activities AS (
+  SELECT * FROM main.aid_activities
+  WHERE coalesce(year BETWEEN 1960 AND 2030, false)
+    AND coalesce(NOT isnan(usd_commitment_defl) AND usd_commitment_defl >= 0, false)
+    AND (de_recipientcode IN (SELECT iso3 FROM country_codes WHERE iso3 IS NOT NULL)
+         OR coalesce(suffix(de_recipientcode, '_X'), false))
+    AND (aid_t IS NULL OR regexp_full_match(aid_t, '[A-H][0-9]{2}')))""", _TIDY) + "SELECT * FROM aid_tidy"
+
+AID_VINTAGES = """
+WITH years AS (SELECT DISTINCT year(reported_at)::INT AS vintage FROM aid_activities),
+known AS (
+  SELECT vintage, a.*, row_number() OVER (PARTITION BY vintage, activity_id ORDER BY reported_at DESC) AS rn
+  FROM years JOIN aid_activities a ON year(a.reported_at) <= vintage)
+SELECT vintage, de_recipientcode, year, count(*) AS n_activities,
+  """ + _ZSUM.format("usd_commitment_defl * 1e6") + """ AS total_commitment
+FROM known WHERE rn = 1 AND """ + _ELIGIBILITY + """ GROUP BY vintage, de_recipientcode, year"""
+
 AID_RECIPIENT_YEAR_ROLLUP = _with(_ROLLUP) + "SELECT * FROM aid_rollup"
 
 AID_DONOR_RECIPIENT_FLOWS = _with(_TIDY) + """
@@ -528,6 +549,11 @@ LAW_SOURCE = _with(_LAW) + "SELECT ccode, country, year, " + ", ".join(_Q) + ",
 
 PANEL_SKELETON = _with(_SKELETON) + "SELECT * FROM panel_skeleton"
 
+WORLD_SKELETON = _with(_SKELETON) + """
+SELECT k.gwcode, k.year, (k.year - 2000)::INT AS year_c, c.cowcode, c.country_name AS country,
+  c.iso2, c.iso3, c.un, c.region, c.un_region, c.un_subregion
+FROM skeleton_keys k LEFT JOIN country_codes c ON c.gwcode = k.gwcode"""
+
 SKELETON_LOOKUP = _with(_SKELETON) + "SELECT * FROM skeleton_lookup"
 
 RESTRICTION_INDEX = _with(_RESTRICTIONS) + "SELECT * FROM restriction_index"
@@ -615,6 +641,8 @@ BY_QUERY = {
     "aid_revision_history": AID_REVISION_HISTORY,
     "aid_duplicate_rows": AID_DUPLICATE_ROWS,
     "aid_quarantine": AID_QUARANTINE,
+    "aid_validated_load": AID_VALIDATED_LOAD,
+    "aid_vintages": AID_VINTAGES,
     "aid_recipient_year_rollup": AID_RECIPIENT_YEAR_ROLLUP,
     "aid_donor_recipient_flows": AID_DONOR_RECIPIENT_FLOWS,
     "aid_sector_year_totals": AID_SECTOR_YEAR_TOTALS,
@@ -632,6 +660,7 @@ BY_QUERY = {
     "exclusion_set": EXCLUSION_SET,
     "law_source": LAW_SOURCE,
     "panel_skeleton": PANEL_SKELETON,
+    "world_skeleton": WORLD_SKELETON,
     "skeleton_lookup": SKELETON_LOOKUP,
     "restriction_index": RESTRICTION_INDEX,
     "law_duplicate_cells": LAW_DUPLICATE_CELLS,

@@ -2,16 +2,20 @@
 
 Layout under the table's folder:
 
-* ``data/v{n}-{attempt}/bucket=b/`` holds the rows of hash bucket ``b`` as
-  rewritten by version ``n``. Rows are bucketed on ``activity_id``, so a merge
+* ``data/{attempt}/bucket=b/`` holds the rows of hash bucket ``b`` as
+  rewritten by one merge. Rows are bucketed on ``activity_id``, so a merge
   rewrites only the buckets its batch touches (copy-on-write per bucket).
-* ``manifest/version=n/attempt={attempt}/`` lists, for every bucket, the
-  folder holding its current rows. It is written last, as one file, and a
-  version counts only when one of its attempts lists every bucket; a merge
+* ``manifest/attempt={attempt}/`` lists, for every bucket, the folder holding
+  its current rows.
+* ``commits/{n}`` names the attempt that became version ``n``. The file is
+  created only if it does not exist, so of two merges that started from the
+  same version one commits and the other merges again, on top of it. A merge
   that fails before that point leaves the previous version as the table.
 
-Every attempt writes to new folders, so nothing is ever overwritten or
-deleted; folders of failed attempts are simply never referenced.
+The number of buckets is a property of the stored table: the manifest lists
+them all, and a table opened later keeps it. Every attempt writes to new
+folders, so nothing is ever overwritten or deleted; folders of attempts that
+did not commit are simply never referenced.
 
 Every activity keeps one row: its newest version, with the tidy columns when
 that version is eligible, or a tombstone (``_eligible`` false) when it is not,
@@ -28,10 +32,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.plans import aid
+from panelwright.session import materialize
 
 STATE_COLUMNS = ["activity_id", "_reported_at", "_eligible", "year", "donor_iso3",
                  "donor_name", "recipient_iso3", "recipient_name", "commitment",
@@ -60,49 +66,52 @@ def state_rows(activities: DataFrame) -> DataFrame:
 class TidyAidTable:
     def __init__(self, spark: SparkSession, path: str, country_codes: DataFrame,
                  n_buckets: int = 256):
+        """Opens the table at ``path``; ``n_buckets`` counts only for a new one."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.country_codes = country_codes
-        self.n_buckets = n_buckets
+        self.n_buckets = len(self._locations(self.current_version())) or n_buckets
 
     # -- versions ------------------------------------------------------------------
 
-    def _manifest(self) -> DataFrame | None:
+    def _commits(self) -> dict[int, str]:
+        """The attempt behind every version; '' for a commit that was cut short."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        names = {int(f.getPath().getName()): "" for f in files.listStatus(folder)}
+        if names:
+            rows = self.spark.read.text(f"{self.path}/commits").select("value", "_metadata.file_name").collect()
+            names.update({int(r["file_name"]): r["value"] for r in rows})
+        return names
+
+    def _commit(self, version: int, attempt: str) -> bool:
+        """Makes an attempt the given version; False if another one already is."""
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{version}")
         try:
-            return self.spark.read.parquet(f"{self.path}/manifest")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                    or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
+            out = file.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(file, False)
+        except Py4JJavaError as exc:
+            if "AlreadyExists" in str(exc.java_exception) or "already exists" in str(exc.java_exception):
+                return False
             raise
-
-    def _committed(self) -> DataFrame | None:
-        """(version, attempt) pairs whose manifest lists every bucket."""
-        m = self._manifest()
-        if m is None:
-            return None
-        return (m.groupBy("version", "attempt").agg(F.countDistinct("bucket").alias("n"))
-                .where(F.col("n") == self.n_buckets)
-                .groupBy("version").agg(F.max("attempt").alias("attempt")))
+        out.write(bytearray(attempt, "ascii"))
+        out.close()
+        return True
 
     def current_version(self) -> int | None:
         """The newest committed version."""
-        committed = self._committed()
-        if committed is None:
-            return None
-        row = committed.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        return max((v for v, attempt in self._commits().items() if attempt), default=None)
 
-    def _locations(self, version: int | None) -> dict[int, str]:
+    def _locations(self, version: int | None) -> dict[int, str | None]:
+        """The folder of every bucket, None for a bucket without rows."""
         if version is None:
             return {}
-        chosen = self._committed().where(F.col("version") == version)
-        rows = (self._manifest().join(chosen, ["version", "attempt"], "left_semi")
-                .where(F.col("location").isNotNull()).select("bucket", "location").collect())
+        rows = self.spark.read.parquet(f"{self.path}/manifest/attempt={self._commits()[version]}").collect()
         return {int(r["bucket"]): r["location"] for r in rows}
 
-    def _read_buckets(self, locations: dict[int, str]) -> DataFrame | None:
-        paths = sorted(set(locations.values()))
+    def _read_buckets(self, locations: dict[int, str | None]) -> DataFrame | None:
+        paths = sorted({p for p in locations.values() if p})
         if not paths:
             return None
         return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
@@ -120,68 +129,54 @@ class TidyAidTable:
         if rows is None:
             return self.spark.createDataFrame([], _TIDY_SCHEMA)
         live = rows.where(F.col("_eligible"))
-        pairs = live.select(F.col("recipient_iso3").alias("de_recipientcode"), "recipient_name")
-        rmap = aid.recipient_map(pairs, self.country_codes).withColumnRenamed(
-            "de_recipientcode", "recipient_iso3")
-        return live.join(rmap, "recipient_iso3", "left").select(*aid.TIDY_COLUMNS)
+        return aid.with_recipient(live, self.country_codes, "recipient_iso3").select(*aid.TIDY_COLUMNS)
 
     # -- writing -------------------------------------------------------------------
 
     def merge(self, activities: DataFrame) -> int | None:
         """Merges raw activity rows; returns the new version (None if nothing changed)."""
-        version = self.current_version()
-        locations = self._locations(version)
+        incoming = materialize(state_rows(activities).withColumn("_src", F.lit(1)))
+        while True:
+            version, number = self.current_version(), max(self._commits(), default=-1) + 1
+            attempt = self._attempt(incoming, self._locations(version))
+            if attempt is None:
+                return None
+            if self._commit(number, attempt):
+                return number
+
+    def _attempt(self, incoming: DataFrame, locations: dict[int, str | None]) -> str | None:
+        """Writes the merged buckets and their manifest; None if no incoming row is newer."""
+        self.n_buckets = len(locations) or self.n_buckets
         bucket = F.pmod(F.xxhash64("activity_id"), F.lit(self.n_buckets)).cast("int")
-        # The batch is read by three actions (touched buckets, the merge,
-        # changed buckets); it is kept for the length of the merge.
-        incoming = state_rows(activities).withColumn("_src", F.lit(1)).persist()
-        try:
-            return self._merge(incoming, version, locations, bucket)
-        finally:
-            incoming.unpersist()
-
-    def _merge(self, incoming: DataFrame, version: int | None, locations: dict[int, str],
-               bucket) -> int | None:
-        touched = [int(r["b"]) for r in
-                   incoming.select(bucket.alias("b")).distinct().collect()]
+        touched = [int(r["b"]) for r in incoming.select(bucket.alias("b")).distinct().collect()]
         if not touched:
             return None
-        stored = self._read_buckets({b: loc for b, loc in locations.items() if b in touched})
-        rows = incoming
-        if stored is not None:
-            stored = stored.where(bucket.isin(touched)).withColumn("_src", F.lit(0))
-            rows = stored.unionByName(incoming)
+        stored = self._read_buckets({b: locations.get(b) for b in touched})
+        rows = incoming if stored is None else stored.withColumn("_src", F.lit(0)).unionByName(incoming)
         # Newest version per activity; on a tie the stored row (``_src`` 0)
         # wins. An aggregate, combined map-side, so a much re-published
-        # activity never gathers in one task. Used by two actions (finding
-        # changed buckets, writing them), so it is kept rather than recomputed.
+        # activity never gathers in one task.
         carried = [c for c in rows.columns if c != "activity_id"]
         merged = (rows.groupBy("activity_id")
                   .agg(F.max_by(F.struct(*carried),
                                 F.struct(F.col("_reported_at"), -F.col("_src"))).alias("_v"))
                   .select("activity_id", *[F.col(f"_v.{c}").alias(c) for c in carried])
-                  .persist())
-        new_version = 0 if version is None else version + 1
+                  .withColumn("bucket", bucket))
         attempt = uuid.uuid4().hex
-        data_path = f"{self.path}/data/v{new_version}-{attempt}"
-        # Only a changed bucket needs a new copy; when no incoming row wins,
-        # the merge is a no-op and no version is written.
-        changed = merged.where(F.col("_src") == 1).select(bucket.alias("b")).distinct()
-        changed_buckets = {int(r["b"]) for r in changed.collect()}
-        if not changed_buckets:
-            merged.unpersist()
+        data_path = f"{self.path}/data/{attempt}"
+        # Rows are gathered by bucket before they are written, in partitions of
+        # about equal size, so the number of files follows the data.
+        merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(data_path)
+        # Only a bucket in which an incoming row won is replaced.
+        changed = {int(r["bucket"]) for r in self.spark.read.parquet(data_path)
+                   .where(F.col("_src") == 1).select("bucket").distinct().collect()}
+        if not changed:
             return None
-        (merged.withColumn("bucket", bucket).where(F.col("bucket").isin(list(changed_buckets)))
-         .drop("_src").write.mode("errorifexists").partitionBy("bucket").parquet(data_path))
-        merged.unpersist()
-        new_locations = dict(locations)
-        for b in changed_buckets:
-            new_locations[b] = f"{data_path}/bucket={b}"
-        manifest = [(b, new_locations.get(b)) for b in range(self.n_buckets)]
+        manifest = [(b, f"{data_path}/bucket={b}" if b in changed else locations.get(b))
+                    for b in range(self.n_buckets)]
         (self.spark.createDataFrame(manifest, "bucket INT, location STRING").coalesce(1)
-         .write.mode("errorifexists")
-         .parquet(f"{self.path}/manifest/version={new_version}/attempt={attempt}"))
-        return new_version
+         .write.mode("errorifexists").parquet(f"{self.path}/manifest/attempt={attempt}"))
+        return attempt
 
 
 _TIDY_SCHEMA = ("activity_id BIGINT, year INT, donor_iso3 STRING, donor_name STRING, "

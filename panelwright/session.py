@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (turning
@@ -23,21 +24,26 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streams here have no watermark, so their state grows with the keys seen
+    # and belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def scale_conf(input_bytes: int, executor_cores: int, executors: int,
-               target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+               target_partition_bytes: int = 256 << 20, carried_share: float = 0.05) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on the given cluster.
 
-    Scan splits are ``target_partition_bytes``; the initial shuffle partition
-    count gives roughly that much data per reduce task for the largest
-    shuffle (the activity table, narrowed to its tidy columns, is well under
-    the raw size), but never fewer than three waves of the cluster's cores.
-    AQE then coalesces small partitions and splits skewed ones.
+    Scan splits are ``target_partition_bytes``. The initial shuffle partition
+    count gives that much data per reduce task when a shuffle carries
+    ``carried_share`` of the input (the tidy columns are about a twentieth of
+    the activity table, whose texts stay behind), but never fewer than three
+    waves of the cluster's cores. AQE then coalesces small partitions and
+    splits skewed ones.
     """
     cores = max(1, executor_cores * executors)
-    partitions = max(3 * cores, int(input_bytes // target_partition_bytes))
+    partitions = max(3 * cores, int(input_bytes * carried_share // target_partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -49,15 +55,26 @@ def scale_conf(input_bytes: int, executor_cores: int, executors: int,
     }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "panelwright", extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
-    for key, value in conf.items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+    """A session with the settings above, for scripts and tests.
+
+    What was submitted (``spark-submit`` options, ``spark-defaults.conf``)
+    stays as it is; arguments given here win over it. Without any master the
+    session is local, with 8 shuffle partitions.
+    """
+    SparkContext._ensure_initialized()
+    submitted = SparkConf()
+    conf = {k: v for k, v in DEFAULT_CONF.items() if not submitted.contains(k)}
+    if master is None and not submitted.contains("spark.master"):
+        master = "local[*]"
+        if not submitted.contains("spark.sql.shuffle.partitions"):
+            shuffle_partitions = shuffle_partitions or 8
+    if master:
+        conf["spark.master"] = master
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return SparkSession.builder.appName(app_name).config(map=conf | (extra or {})).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,10 +84,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     every executor and the driver can reach. When it is unset, a folder under
     the session's warehouse (also shared storage on a cluster) is used and
     recorded in the setting, so every later stage of the run agrees on it.
+    Fails on a cluster whose warehouse is a folder of the local machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = f"{warehouse.rstrip('/')}/_panelwright_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

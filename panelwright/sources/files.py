@@ -80,19 +80,30 @@ def stack_codelists(tables: dict[str, DataFrame], code_col: str = "code",
     return out
 
 
-def scan_sheet_export(spark: SparkSession, path: str, n_columns: int,
-                      key_col: int = 1) -> DataFrame:
-    """A spreadsheet exported to CSV, read positionally as text.
-
-    Every column is read as a string named ``col_01`` ... so preamble rows do
-    not break typing; callers keep the data rows (for example those whose key
-    column parses as an integer) and cast the rest themselves.
+def scan_sheet_export(spark: SparkSession, path: str, headers: dict[str, str],
+                      first_header: str = "Index") -> DataFrame:
+    """The data records of a spreadsheet exported to CSV, as text columns.
+
+    The header is the record whose first cell is ``first_header``; it may stand
+    anywhere below a preamble, and the columns in any order. Data records are
+    those whose first cell is an integer. ``headers`` gives for every output
+    column the header, or how it begins, of the column it is read from. Cells
+    keep line breaks, quotes and outer spaces; an empty cell is NULL. Fails
+    when the header or one of its columns is missing.
     """
-    schema = ", ".join(f"col_{i:02d} STRING" for i in range(1, n_columns + 1))
-    return (spark.read.option("header", False).option("mode", "PERMISSIVE")
-            .schema(schema).csv(path))
-
-
-def scan_features(spark: SparkSession, path: str) -> DataFrame:
-    """Map features stored as Parquet with WKB geometry kept as bytes."""
-    return spark.read.parquet(path)
+    reader = spark.read.option("multiLine", True).option("escape", '"').option("header", False)
+    # The widest record sets the number of columns, not the first one, which
+    # may be a title.
+    width = spark.read.text(path).select(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    cells = [f"c{i}" for i in range(width)]
+    rows = reader.schema(", ".join(f"{c} STRING" for c in cells)).csv(path)
+    header = rows.where(F.col("c0") == first_header).first()
+    if header is None:
+        raise ValueError(f"no record begins with {first_header!r}")
+    place = {}
+    for name, begin in headers.items():
+        place[name] = next((c for c in cells if (header[c] or "").startswith(begin)), None)
+        if place[name] is None:
+            raise ValueError(f"no column is headed {begin!r}")
+    return (rows.where(F.col("c0").rlike(r"^\s*[0-9]+\s*\z"))
+            .select(*[F.nullif(F.col(c), F.lit("")).alias(name) for name, c in place.items()]))

@@ -9,18 +9,43 @@ nothing is shuffled except the row numbering, which is per page.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.columns import html_text
 
+_TAG = r"""(?is)<([a-z][a-z0-9]*)\b[^>]*\bid\s*=\s*["']{id}["'][^>]*>"""
+_TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _BODY = r"(?s)<tbody\b[^>]*>(.*)</tbody>"
 _ROW = r"(?s)<tr\b[^>]*>(.*?)</tr>"
 _CELL = r"(?s)<td\b[^>]*>(.*?)</td>"
 
 
+def element_content(html: Column | str, element_id: str) -> Column:
+    """What stands between the tags of the element with an id, '' if there is none.
+
+    The text after its start tag is cut at every start and end tag of the same
+    name, and pieces are taken until as many elements have ended as begun.
+    """
+    start = _TAG.format(id=re.escape(element_id))
+    tag = F.regexp_extract(html, start, 1)
+    after = F.regexp_extract(html, start + "(.*)", 2)
+    pieces = F.regexp_extract_all(after, F.concat(F.lit("(?is).*?(?:</?"), tag, F.lit(r"\b[^>]*>|\z)")), F.lit(0))
+    ends = lambda piece: piece.rlike(r"(?s)</[^<>]*>\z")
+    starts = lambda piece, name: F.rlike(piece, F.concat(F.lit("(?is)<"), name, F.lit(r"\b[^>]*>\z")))
+    state = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+    content = F.aggregate(
+        pieces, state,
+        lambda acc, piece: F.when(acc["depth"] == 0, acc).otherwise(F.struct(
+            (acc["depth"] + F.when(ends(piece), -1).when(starts(piece, tag), 1).otherwise(0)).alias("depth"),
+            F.concat(acc["text"], piece).alias("text"))),
+        lambda acc: acc["text"])
+    return F.when(tag != "", content).otherwise("")
+
+
 def html_table_rows(pages: DataFrame, html_col: str, container_id: str,
                     keep: Sequence[str]) -> DataFrame:
     """One row per body row of the table inside ``container_id``.
@@ -30,8 +55,7 @@ def html_table_rows(pages: DataFrame, html_col: str, container_id: str,
     surrounding white space trimmed. Pages without such a table give no rows;
     header rows (``th`` cells only) are skipped.
     """
-    table_re = rf'(?s)id\s*=\s*"{container_id}".*?<table\b[^>]*>(.*?)</table>'
-    table = F.regexp_extract(html_col, table_re, 1)
+    table = F.regexp_extract(element_content(html_col, container_id), _TABLE, 1)
     found = pages.select(*keep, table.alias("_table")).where(F.col("_table") != "")
     body = F.regexp_extract("_table", _BODY, 1)
     body = F.when(body != "", body).otherwise(F.col("_table"))

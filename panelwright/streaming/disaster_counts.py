@@ -1,132 +1,53 @@
 """Streaming natural-disaster counts and deaths per country code and event year.
 
 Disaster records are re-issued under the same event number with a later
-``last_update``. The state store keeps, per event number, the greatest
-``last_update`` seen and the distinct rows carrying it (rows are told apart
-by a hash of all their columns, so repeats count once and different rows
-sharing the greatest update are all kept). Each change emits deltas that
-remove the event's previous contribution and add the new one. No watermark
-is set, so records entered years after the event still count.
+``last_update``, years after the event or out of order. The stream only lands
+the newest rows of every micro-batch in a log and keeps no state; which rows
+are current is decided when the log is read, by the same rule as for the whole
+table: all different rows with the greatest ``last_update`` of their event.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from panelwright.operators.versions import latest_versions_all
 from panelwright.plans.shocks import NATURAL_GROUP, event_year
 from panelwright.sources.tables import SCHEMAS
 from panelwright.streaming.deltas import compact, delta_writer, read_deltas
 
-STATE_SCHEMA = "last_us LONG, rows STRING"
-DELTA_SCHEMA = "iso STRING, year INT, d_events LONG, d_deaths DOUBLE"
-_DELTA_COLS = ["iso", "year", "d_events", "d_deaths"]
-
-
-def event_deltas(events: DataFrame) -> DataFrame:
-    """Signed per-(iso, year) contributions of changed events, per micro-batch.
-
-    The state function is a closure so it is shipped to the workers by value.
-    """
-    delta_cols = list(_DELTA_COLS)
+LOG_SCHEMA = SCHEMAS["disaster_events"]
 
-    def contribution(rows: dict, year):
-        """Per-iso (events, deaths) of one event's current natural rows."""
-        out = defaultdict(lambda: [0, 0.0])
-        for iso, natural, deaths in rows.values():
-            if natural:
-                out[iso][0] = 1
-                out[iso][1] += deaths or 0.0
-        return {(iso, year): v for iso, v in out.items()}
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        parts = list(batches)
-        batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        stamps = batch["last_us"].to_numpy()
-        top = int(stamps.max())
-        year = batch["year"].iloc[0]
-        year = None if pd.isna(year) else int(year)
-        newest = batch[stamps == top]
-        hashes = newest["row_hash"].to_numpy()
-        isos = newest["iso"].to_numpy()
-        natural = newest["natural"].to_numpy()
-        deaths = newest["total_deaths"].to_numpy()
-        incoming = {str(hashes[i]): (None if pd.isna(isos[i]) else isos[i], bool(natural[i]),
-                                     None if pd.isna(deaths[i]) else float(deaths[i]))
-                    for i in range(len(hashes))}
-        if state.exists:
-            last_us, rows_json = state.get
-            old_rows = json.loads(rows_json)
-        else:
-            last_us, old_rows = None, {}
-        if last_us is not None and top < last_us:
-            return
-        if last_us is not None and top == last_us:
-            rows = dict(old_rows)
-            rows.update({h: v for h, v in incoming.items() if h not in old_rows})
-            if len(rows) == len(old_rows):
-                return
-        else:
-            rows = incoming
-        before = contribution({h: tuple(v) for h, v in old_rows.items()}, year)
-        after = contribution(rows, year)
-        out = []
-        for k in set(before) | set(after):
-            b, a = before.get(k, [0, 0.0]), after.get(k, [0, 0.0])
-            if a != b:
-                out.append((k[0], k[1], a[0] - b[0], a[1] - b[1]))
-        state.update((top, json.dumps(rows)))
-        if out:
-            df = pd.DataFrame(out, columns=delta_cols)
-            df["year"] = df["year"].astype("Int32")
-            yield df
+def _current(rows: DataFrame) -> DataFrame:
+    return latest_versions_all(rows.drop("batch_id"), "dis_no", "last_update")
 
-    prepared = events.select(
-        "dis_no",
-        F.unix_micros(F.col("last_update").cast("timestamp")).alias("last_us"),
-        F.xxhash64(*[F.col(c) for c in events.columns]).cast("string").alias("row_hash"),
-        "iso", F.coalesce(F.col("disaster_group") == NATURAL_GROUP, F.lit(False)).alias("natural"),
-        "total_deaths", event_year().alias("year"))
-    return (prepared.groupBy("dis_no")
-            .applyInPandasWithState(step, DELTA_SCHEMA, STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
 
-
-def start(spark: SparkSession, input_path: str, deltas_path: str, checkpoint_path: str,
+def start(spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Starts (or resumes, from ``checkpoint_path``) the stream."""
     reader = spark.readStream.schema(SCHEMAS["disaster_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (event_deltas(reader.parquet(input_path)).writeStream
-              .foreachBatch(delta_writer(deltas_path))
-              .option("checkpointLocation", checkpoint_path)
-              .outputMode("update"))
+    land = delta_writer(log_path)
+    writer = (reader.parquet(input_path).writeStream
+              .foreachBatch(lambda batch, batch_id: land(_current(batch), batch_id))
+              .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _summed(deltas: DataFrame) -> DataFrame:
-    return (deltas.groupBy("iso", "year")
-            .agg(F.sum("d_events").cast("long").alias("d_events"),
-                 F.sum("d_deaths").cast("double").alias("d_deaths")))
-
-
-def compact_deltas(spark: SparkSession, deltas_path: str) -> int | None:
-    """Folds the signed deltas into one row per (iso, year)."""
-    return compact(spark, deltas_path, DELTA_SCHEMA, _summed)
+def compact_log(spark: SparkSession, log_path: str) -> int | None:
+    """Folds the log into the current rows, so later reads start from those."""
+    return compact(spark, log_path, LOG_SCHEMA, _current)
 
 
-def totals(spark: SparkSession, deltas_path: str) -> DataFrame:
-    deltas = read_deltas(spark, deltas_path, DELTA_SCHEMA)
-    return (deltas.groupBy("iso", "year")
-            .agg(F.sum("d_events").cast("bigint").alias("n_events"),
-                 F.sum("d_deaths").cast("double").alias("total_deaths"))
-            .where(F.col("n_events") > 0))
+def totals(spark: SparkSession, log_path: str) -> DataFrame:
+    """Events and deaths per (iso, year) over the current rows."""
+    natural = _current(read_deltas(spark, log_path, LOG_SCHEMA)).where(F.col("disaster_group") == NATURAL_GROUP)
+    return (natural.groupBy("iso", event_year().alias("year"))
+            .agg(F.countDistinct("dis_no").alias("n_events"),
+                 F.coalesce(F.sum("total_deaths"), F.lit(0.0)).alias("total_deaths")))

@@ -8,6 +8,8 @@ from panelwright.functions import columns as C
 from panelwright.operators import panel as P
 from panelwright.operators import series as S
 from panelwright.plans import aid, countries, economy, governance, laws, ratings, shocks
+from panelwright.sources.files import scan_sheet_export
+from panelwright.sources.html import html_table_rows
 from panelwright.sources.tables import SCHEMAS, LAW_ITEMS, GOVERNANCE_INDICATORS
 
 AID_COLS = [c.split()[0] for c in SCHEMAS["aid_activities"].split(", ")]
@@ -69,7 +71,7 @@ def test_aid_classification_and_rollup(spark):
                    ("low", None, True, "cso_donor"),
                    ("low", "unspecified", True, None),
                    ("high", "social", True, "cso_developing")]
-    r = aid.recipient_year_rollup(aid.tidy(raw, cc, reuse=False)).collect()
+    r = aid.recipient_year_rollup(aid.tidy(raw, cc)).collect()
     assert len(r) == 1
     r = r[0]
     assert r["total_oda"] == pytest.approx(10e6)
@@ -405,3 +407,37 @@ def test_row_count_check(spark):
     assert P.check_row_count(ok, spine).count() == 2
     with pytest.raises(Exception, match="changed the row count"):
         P.check_row_count(spine.join(src, ["gwcode", "year"], "left"), spine).collect()
+
+
+def test_table_is_read_only_inside_its_element(spark):
+    table = "<table><tr><td>{}</td></tr></table>"
+    pages = spark.createDataFrame([
+        (1, '<div id="box"></div>' + table.format("outside")),
+        (2, "<div id='box'><div>x</div>" + table.format("C&ocirc;te &#233;&#x142; &amp;lt;") + "</div>"),
+        (3, '<div><div id="box"><p>none</p></div>' + table.format("after") + "</div>"),
+        (4, "no element")], "page_id INT, html STRING")
+    got = html_table_rows(pages, "html", "box", ["page_id"]).collect()
+    assert [(r["page_id"], r["cells"]) for r in got] == [(2, ["Côte éł &lt;"])]
+
+
+def test_population_trend_can_use_years_after_the_target(spark):
+    dev = spark.createDataFrame([(347, y, float((y - 2008) ** 2), float(y)) for y in (2008, 2010, 2012, 2025)],
+                                "gwcode BIGINT, year INT, infant_mortality DOUBLE, life_expectancy DOUBLE")
+    changed = dev.withColumn("infant_mortality", F.when(F.col("year") == 2025, 0.0).otherwise(F.col("infant_mortality")))
+    fit = lambda rows, **k: economy.feed_trend_fill(rows, **k).first()["infant_mortality_2024"]
+    assert fit(dev, last_year=None) == pytest.approx(256.0)
+    assert fit(changed, last_year=None) != pytest.approx(256.0)
+    assert fit(changed) == pytest.approx(256.0)
+
+
+def test_sheet_export_is_read_by_its_headers(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text('A title, made up for the test\n\n'
+                    'Index,Year,"Region, area",Births\n'
+                    '1,2001," Côte ""d\nOr"" ",12.5\n'
+                    'note,x,y,z\n'
+                    '2,2002,,...\n', encoding="utf-8")
+    rows = scan_sheet_export(spark, str(path), {"area": "Region, area", "births": "Births", "year": "Year"})
+    assert [tuple(r) for r in rows.collect()] == [(' Côte "d\nOr" ', "12.5", "2001"), (None, "...", "2002")]
+    with pytest.raises(ValueError, match="no column"):
+        scan_sheet_export(spark, str(path), {"x": "Deaths"})

@@ -48,7 +48,7 @@ def _activity_batches(spark):
 
 
 def _batch_rollup(raw, cc):
-    return (aid.tidy(raw, cc, reuse=False).groupBy("recipient_gwcode", "year")
+    return (aid.tidy(raw, cc).groupBy("recipient_gwcode", "year")
             .agg(F.coalesce(F.sum("commitment"), F.lit(0.0)).alias("total_oda"),
                  F.count("*").alias("n_activities")))
 
@@ -107,7 +107,7 @@ def test_disaster_stream_equals_batch(spark):
     for batch in (first, second):
         batch.write.mode("append").parquet(inp)
         disaster_counts.start(spark, inp, deltas, ckpt).awaitTermination()
-        disaster_counts.compact_deltas(spark, deltas)
+        disaster_counts.compact_log(spark, deltas)
     got = [tuple(r) for r in disaster_counts.totals(spark, deltas).collect()]
     latest = shocks.disaster_latest_versions(first.unionByName(second))
     want = [tuple(r) for r in latest.where(F.col("disaster_group") == "Natural")
@@ -129,7 +129,7 @@ def test_merged_table_equals_rebuild(spark):
     assert v1 == 1
     assert table.merge(second) is None
     got = [tuple(r) for r in table.read().collect()]
-    want = [tuple(r) for r in aid.tidy(first.unionByName(second), cc, reuse=False).collect()]
+    want = [tuple(r) for r in aid.tidy(first.unionByName(second), cc).collect()]
     assert same_rows(got, want) is None
     assert {r["activity_id"] for r in table.read().collect()} == {1, 2, 3, 5}
 
@@ -146,3 +146,56 @@ def test_failed_merge_leaves_previous_table(spark):
         table.merge(bad)
     assert table.current_version() == 0
     assert sorted(tuple(r) for r in table.read().collect()) == before
+
+
+def test_merged_table_keeps_its_buckets_when_reopened(spark):
+    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
+    first, second = _activity_batches(spark)
+    path = tempfile.mkdtemp(prefix="tidy-")
+    TidyAidTable(spark, path, cc, n_buckets=4).merge(first)
+    again = TidyAidTable(spark, path, cc, n_buckets=8)
+    assert again.n_buckets == 4 and again.read().count() > 0
+    assert again.merge(second) == 1
+
+
+def test_of_two_merges_at_once_both_are_kept(spark, monkeypatch):
+    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland"),
+                       dict(gwcode=2, iso3="BBB", name_pattern="^bland")])
+    first, second = _activity_batches(spark)
+    path = tempfile.mkdtemp(prefix="tidy-")
+    slow, fast = (TidyAidTable(spark, path, cc, n_buckets=4) for _ in range(2))
+    attempt = slow._attempt
+
+    def overtaken(*args):
+        monkeypatch.setattr(slow, "_attempt", attempt)
+        written = attempt(*args)
+        assert fast.merge(first) == 0
+        return written
+    monkeypatch.setattr(slow, "_attempt", overtaken)
+    assert slow.merge(second) == 1
+    got = [tuple(r) for r in slow.read().collect()]
+    want = [tuple(r) for r in aid.tidy(first.unionByName(second), cc).collect()]
+    assert same_rows(got, want) is None
+
+
+def test_merge_writes_few_files(spark):
+    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
+    first, _ = _activity_batches(spark)
+    path = tempfile.mkdtemp(prefix="tidy-")
+    TidyAidTable(spark, path, cc, n_buckets=4).merge(first.repartition(8))
+    files = [f for _, _, names in os.walk(os.path.join(path, "data")) for f in names if f.endswith(".parquet")]
+    assert len(files) <= 4
+
+
+def test_disaster_stream_keeps_tied_rows_that_differ_in_a_null(spark):
+    row = ("2001-0001-AAA", "AAA", "A", "Natural", "s", "t", 2001, 1)
+    rows = spark.createDataFrame([
+        (*row, 7.0, None, None, None, None, None, days(0), days(0)),
+        (*row, None, 7.0, None, None, None, None, days(0), days(0)),
+        (*row, 3.0, None, None, None, None, None, days(0), days(0))], SCHEMAS["disaster_events"])
+    root = tempfile.mkdtemp(prefix="dis-ties-")
+    inp, log, ckpt = (os.path.join(root, x) for x in ("in", "log", "ckpt"))
+    for i in range(3):
+        rows.limit(i + 1).write.mode("append").parquet(inp)
+        disaster_counts.start(spark, inp, log, ckpt).awaitTermination()
+    assert [tuple(r) for r in disaster_counts.totals(spark, log).collect()] == [("AAA", 2001, 1, 10.0)]

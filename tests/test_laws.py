@@ -76,7 +76,6 @@ def test_results_do_not_depend_on_input_partitioning(spark, root):
     shuffled = Sources(spark, root, overrides={
         "aid_activities": s.aid_activities.repartition(7, "recipient_name"),
         "country_codes": s.country_codes.repartition(3)})
-    a = aid.recipient_year_rollup(aid.tidy(s.aid_activities, s.country_codes, reuse=False))
-    b = aid.recipient_year_rollup(aid.tidy(shuffled.aid_activities, shuffled.country_codes,
-                                           reuse=False))
+    a = aid.recipient_year_rollup(aid.tidy(s.aid_activities, s.country_codes))
+    b = aid.recipient_year_rollup(aid.tidy(shuffled.aid_activities, shuffled.country_codes))
     assert same_rows([tuple(r) for r in a.collect()], [tuple(r) for r in b.collect()]) is None

@@ -61,6 +61,25 @@ def test_rankings_use_partitioned_windows(spark):
         assert "Exchange SinglePartition" not in plan.split("===== Subqueries =====")[0], name
 
 
-def test_rollup_reads_the_stored_tidy_rows_once(spark):
-    plan = plan_text(jobs.aid_recipient_year_rollup(spark, data_root("sf0.001")))
-    assert "aid_activities" not in plan
+def test_rollup_reads_a_stored_tidy_table_instead_of_the_activities(spark, tmp_path):
+    root, tidy = data_root("sf0.001"), str(tmp_path / "tidy")
+    jobs.aid_tidy(spark, root, tidy)
+    got = jobs.aid_recipient_year_rollup(spark, root, tidy)
+    assert "category" not in plan_text(got)
+    assert sorted(got.collect()) == sorted(jobs.aid_recipient_year_rollup(spark, root).collect())
+
+
+def test_facts_are_not_shuffled_on_the_recipient(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(64 << 10))
+    try:
+        plan = plan_text(jobs.aid_tidy_frame(spark, data_root("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("de_recipientcode" in line for line in exchanges)
+
+
+def test_ineligible_versions_carry_no_text_through_the_shuffle(spark):
+    plan = plan_text(jobs.aid_eligible(spark, data_root("sf0.001")))
+    assert "max_by(CASE WHEN" in plan

@@ -38,11 +38,12 @@ def _letters() -> np.ndarray:
 
 
 def characters(text: str | None) -> np.ndarray:
-    """Lower-case letters as numbers, with a 0 for every run of other characters."""
+    """Lower-case letters as numbers, with a 0 for every run of other characters and at both ends."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4")
     kept = np.where(_letters()[codes], codes & 0xFFFF, 0).astype(np.uint64)
     kept = np.concatenate([np.zeros(1, dtype=np.uint64), kept, np.zeros(1, dtype=np.uint64)])
-    return kept[np.concatenate([[True], (kept[1:] != 0) | (kept[:-1] != 0)])]
+    once = np.concatenate([[True], (kept[1:] != 0) | (kept[:-1] != 0)])
+    return kept[once] if once.sum() > 1 else kept[:2]
 
 
 def ngrams(chars: np.ndarray) -> np.ndarray:

@@ -44,20 +44,23 @@ class ToxicityModel(NamedTuple):
     thresholds: np.ndarray   # ascending, one per grade above 0
 
 
-def _selected(sets: list[set[str]], toxic: np.ndarray) -> list[str]:
+def _selected(texts: list[str], toxic: np.ndarray) -> list[str]:
     """Features more frequent in toxic texts than chance explains, strongest first.
 
     The log-likelihood ratio of a feature must exceed what the luckiest of all
     candidates would reach by chance, so a rare word that only happened to
-    occur in a few toxic texts says nothing.
+    occur in a few toxic texts says nothing. Features are taken from the texts
+    again in every pass, as all of them together would need much more memory.
     """
-    total, bad = Counter(), Counter()
-    for found, is_toxic in zip(sets, toxic):
-        total.update(found)
-        if is_toxic:
-            bad.update(found)
+    bad: Counter = Counter()
+    for text in (t for t, is_toxic in zip(texts, toxic) if is_toxic):
+        bad.update(features(text))
+    bad = Counter({f: n for f, n in bad.items() if n >= MIN_TOXIC_TEXTS})
+    total = Counter(bad)
+    for text in (t for t, is_toxic in zip(texts, toxic) if not is_toxic):
+        total.update(features(text) & bad.keys())
     share = toxic.mean() if len(toxic) else 0.0
-    candidates = {f: n for f, n in bad.items() if n >= MIN_TOXIC_TEXTS and n > share * total[f]}
+    candidates = {f: n for f, n in bad.items() if n > share * total[f]}
     bar = 2 * np.log(max(len(candidates), 1)) + 2
     ratio = {}
     for f, n in candidates.items():
@@ -70,11 +73,10 @@ def _selected(sets: list[set[str]], toxic: np.ndarray) -> list[str]:
 def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Fits weights and thresholds by gradient descent on the mean log loss."""
     unique = dict(zip(texts, labels))
-    sets = [features(t) for t in unique]
     toxic = np.array(list(unique.values())) == 1
-    names = _selected(sets, toxic)
+    names = _selected(list(unique), toxic)
     index = {f: i for i, f in enumerate(names)}
-    rows = [[index[f] for f in found if f in index] for found in sets]
+    rows = [sorted(index[f] for f in features(t) & index.keys()) for t in unique]
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     column = np.fromiter((i for r in rows for i in r), dtype=np.int64, count=len(doc))
 

@@ -13,13 +13,15 @@ for all documents, at least one is shared. Those bits, within bands of similar
 size, are the join keys. Bits set by very many documents come last in the
 order, so a passage that half the corpus quotes does not bring its quoters
 together unless it makes up most of their text. In all other documents the
-first 64 of these bits are enough: at least every second of them is shared, so
-the chance that two linked documents have fewer than four in common is below
-10**-14, about that of a clash between hashes.
+first 48 of these bits are enough: at least every second of them is shared, so
+the chance that two linked documents have none in common is below 10**-14,
+about that of a clash between hashes.
 
 A document with thousands of near copies is not compared with every one of
 them: each group under a key is first linked through a few of its members, and
 only the others that are still in different components are compared in pairs.
+Under the smallest key that two documents share, none of the keys before it is
+shared; pairs are left out under keys where one of the last few before it is.
 
 The sketch of a long document covers a part of its shingles, the same part for
 all documents of its size band, or else half of its bits would be set by chance.
@@ -28,10 +30,11 @@ all documents of its size band, or else half of its bits would be set by chance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.llm.batches import slices
@@ -43,8 +46,8 @@ WIDTH = 5
 SIMILARITY = 75          # percent of the union that linked documents share
 SKETCH_WORDS = 16        # 64-bit words of the sketch that is compared bit by bit
 COMMON_SHARE = 1_000     # a shingle in more than one of so many documents comes last
-ENOUGH_KEYS = 64
-LEAST_SHARED = 4
+ENOUGH_KEYS = 48
+KEYS_BEFORE = 3          # how many keys before a shared one are looked at
 LEADERS = 2              # members of a group that all others are compared with
 LEADER_SETS = (1, 8)     # how many different choices of them there are, per round
 FULL_SKETCH_BANDS = 4    # below 4 ** 5 shingles the sketch covers all of them
@@ -110,8 +113,8 @@ def _survey(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _key_rows(common: np.ndarray):
     """Keys and sketches of every document that this task has not seen before.
 
-    One row per size band with ``keys``, the bits that a linked document must
-    share. ``many`` tells that one which has it too shares four or more.
+    One row per size band with ``keys``, the bits of which a linked document
+    must share one.
     """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -125,13 +128,12 @@ def _key_rows(common: np.ndarray):
                 if len(common):
                     known = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     rank |= known.astype(np.uint64) << np.uint64(63)
-                many = take >= ENOUGH_KEYS and 2 * known.sum() <= n
-                if many:
-                    take = ENOUGH_KEYS
+                if 2 * known.sum() <= n:
+                    take = min(take, ENOUGH_KEYS)
                 picked = s[np.argpartition(rank, take - 1)[:take]] if take < n else s
-                out += [(node, band, n, bool(many), mix(picked + np.uint64(band)).view(np.int64), *_sketch(s, band))
+                out += [(node, band, n, mix(picked + np.uint64(band)).view(np.int64), *_sketch(s, band))
                         for band in _bands(n)]
-            yield pd.DataFrame(out, columns=["node", "band", "n", "many", "keys", *SKETCH])
+            yield pd.DataFrame(out, columns=["node", "band", "n", "keys", *SKETCH])
     return rows
 
 
@@ -191,7 +193,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
               .where(F.col("n") > total / COMMON_SHARE).toPandas()["node"].to_numpy(dtype=np.int64))
     words = ", ".join(f"{s} bigint" for s in SKETCH)
     found = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))),
-                                         f"node bigint, band int, n bigint, many boolean, keys array<bigint>, {words}"))
+                                         f"node bigint, band int, n bigint, keys array<bigint>, {words}"))
     named = materialize(listed.where("node is not null and doc_id is not null")
                         .groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sketches = materialize(found.drop("keys").dropDuplicates(["node", "band"]))
@@ -227,13 +229,16 @@ def near_copies(docs: DataFrame) -> DataFrame:
                  .where("lo < hi").select("key"))
         rows = materialize(others.join(apart, "key"))
 
-    rest = materialize(rows.join(sketches, ["node", "band"]))
+    # A document's own number stands in for keys before its first.
+    own, before = Window.partitionBy("node", "band").orderBy("key"), range(1, KEYS_BEFORE + 1)
+    rest = materialize(rows.join(sketches, ["node", "band"]).select(
+        "*", *[F.coalesce(F.lag("key", i).over(own), "node").alias(f"before{i}") for i in before]))
     x, y = rest.alias("x"), rest.alias("y")
-    pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
-                    & _close("x", "y"))
-             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .agg(F.count("*").alias("shared"), F.bool_and(F.col("x.many") & F.col("y.many")).alias("many"))
-             .where((F.col("shared") >= LEAST_SHARED) | ~F.col("many")).select("a", "b"))
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))
+    for i, j in product(before, before):
+        same &= F.col(f"x.before{i}") != F.col(f"y.before{j}")
+    pairs = x.join(y, same & _close("x", "y")).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     label = components(links.union(_verified(pairs, docs, named)))
 
     placed = materialize(named.join(label, "node", "left").withColumn(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.plans import (aid, countries, economy, governance, laws, models, panel, ratings,
-                               shocks)
+                               responses, shocks, study)
 from panelwright.session import materialize, scratch_path
 from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
@@ -368,3 +368,33 @@ def restriction_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_summary_stats(spark: SparkSession, root: str) -> DataFrame:
     return panel.summary_stats(analysis_panel(spark, root))
+
+
+# -- how aid responds to restrictions ----------------------------------------------
+
+def _panel_and_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The full panel and the yearly aid cells it was built from, both stored."""
+    s = _src(spark, root)
+    cells = materialize(aid.yearly_cells(aid_tidy_frame(spark, root)))
+    return materialize(panel.aid_panel(panel.build_inputs(s, tidy=cells))), cells
+
+
+def donor_recipient_panel(spark: SparkSession, root: str) -> DataFrame:
+    return responses.donor_recipient_panel(*_panel_and_cells(spark, root))
+
+
+def restriction_event_study(spark: SparkSession, root: str) -> DataFrame:
+    return responses.restriction_event_study(panel.analysis_panel(materialize(aid_panel(spark, root))))
+
+
+def model_panel(spark: SparkSession, root: str) -> DataFrame:
+    return responses.model_panel(*_panel_and_cells(spark, root))
+
+
+def study_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Builds every table of the study below ``output`` and returns their names and row counts.
+
+    ``output`` defaults to a fresh folder under the session's checkpoint root.
+    ``study.read_table`` reads a table of the newest finished build.
+    """
+    return study.build(_src(spark, root), output or scratch_path(spark, "study"))

@@ -62,20 +62,21 @@ def group_mean_fill(df: DataFrame, entity: str, columns: Sequence[str],
     return joined.withColumns(filled).drop(*[f"_mean_{c}" for c in columns])
 
 
-def trend_at(df: DataFrame, entity: str, x: str, y: str, target: float, degree: int,
-             where: Column | None = None, prefix: str = "") -> DataFrame:
-    """Least-squares polynomial trend of ``y`` on ``x``, evaluated at ``target``.
-
-    One row per entity with ``{prefix}pred`` and ``{prefix}n`` (points used).
-    The fit uses closed-form moments of the centred variable ``t = x - target``
-    (so the prediction is the intercept), all computed in one grouped
-    aggregate: the data never has to be gathered per entity. The prediction is
-    NULL with fewer distinct ``x`` than coefficients.
+def trend_fit(df: DataFrame, entity: str, x: str, y: str, origin: float, degree: int,
+              where: Column | None = None, prefix: str = "") -> DataFrame:
+    """Least-squares polynomial trend of ``y`` on ``x``, one row per entity.
+
+    Returns the coefficients ``{prefix}b0``, ``{prefix}b1`` and ``{prefix}b2``
+    (0 for a line) of the powers of ``x - origin``, and ``{prefix}n`` (points
+    used). They come from closed-form moments of the centred variable, all
+    computed in one grouped aggregate: the data never has to be gathered per
+    entity. The coefficients are NULL with fewer distinct ``x`` than
+    coefficients.
     """
     rows = df.where(F.col(y).isNotNull() & F.col(x).isNotNull())
     if where is not None:
         rows = rows.where(where)
-    t = (F.col(x) - F.lit(target)).cast("double")
+    t = (F.col(x) - F.lit(origin)).cast("double")
     v = F.col(y).cast("double")
     rows = rows.select(entity, t.alias("_t"), (t * t).alias("_z"), v.alias("_y"))
     aggs = [F.count("*").cast("int").alias(f"{prefix}n"),
@@ -87,13 +88,30 @@ def trend_at(df: DataFrame, entity: str, x: str, y: str, target: float, degree:
     g = rows.groupBy(entity).agg(*aggs)
     if degree == 1:
         b1 = F.try_divide(F.col("_cty"), F.col("_vt"))
-        pred = F.col("_my") - b1 * F.col("_mt")
+        b2 = F.lit(0.0)
     elif degree == 2:
         det = F.col("_vt") * F.col("_vz") - F.col("_ctz") * F.col("_ctz")
         b1 = F.try_divide(F.col("_cty") * F.col("_vz") - F.col("_czy") * F.col("_ctz"), det)
         b2 = F.try_divide(F.col("_czy") * F.col("_vt") - F.col("_cty") * F.col("_ctz"), det)
-        pred = F.col("_my") - b1 * F.col("_mt") - b2 * F.col("_mz")
     else:
         raise ValueError("degree must be 1 or 2")
-    return g.select(entity, F.when(F.col("_k") > degree, pred).alias(f"{prefix}pred"),
+    b0 = F.col("_my") - b1 * F.col("_mt") - b2 * F.col("_mz")
+    enough = F.col("_k") > degree
+    return g.select(entity, *[F.when(enough, b).alias(f"{prefix}b{i}") for i, b in enumerate((b0, b1, b2))],
                     f"{prefix}n")
+
+
+def trend_at(df: DataFrame, entity: str, x: str, y: str, target: float, degree: int,
+             where: Column | None = None, prefix: str = "") -> DataFrame:
+    """The trend of ``trend_fit`` at ``target``: ``{prefix}pred`` and ``{prefix}n`` per entity.
+
+    With ``target`` as the origin, the prediction is the intercept.
+    """
+    fit = trend_fit(df, entity, x, y, target, degree, where, prefix)
+    return fit.select(entity, F.col(f"{prefix}b0").alias(f"{prefix}pred"), f"{prefix}n")
+
+
+def trend_value(x: Column | str, origin: float, prefix: str = "") -> Column:
+    """The fitted value at ``x`` in rows that carry the coefficients of ``trend_fit``."""
+    t = (F.col(x) if isinstance(x, str) else x) - F.lit(origin)
+    return F.col(f"{prefix}b0") + F.col(f"{prefix}b1") * t + F.col(f"{prefix}b2") * t * t

@@ -236,6 +236,17 @@ def recipient_year_rollup(t: DataFrame) -> DataFrame:
                                    {f"oda_{k}": k for k in CSO_CHANNELS})))
 
 
+def yearly_cells(t: DataFrame) -> DataFrame:
+    """Commitments summed per donor, recipient, year and class of aid.
+
+    Has the columns that the sums of roll-ups read, and ``n_activities``, so a
+    job that needs several of them goes through the activities once. Its size
+    depends on how many countries and years there are, not on the activities.
+    """
+    return (t.groupBy("donor_iso3", "recipient_gwcode", "year", "contentious", "cso_flow", "cso_channels")
+            .agg(F.count("*").alias("n_activities"), F.sum("commitment").alias("commitment")))
+
+
 def donor_recipient_flows(t: DataFrame) -> DataFrame:
     c = F.col("commitment")
     return (_resolved(t).groupBy("donor_iso3", "recipient_gwcode", "year")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import log1p_or_null, safe_share
 from panelwright.plans import aid, countries, governance, laws
+from panelwright.session import materialize
 from panelwright.sources.tables import Sources
 
 OUTCOMES = ["total_oda_log", "prop_contentious", "prop_cso"]
@@ -134,8 +135,8 @@ def restriction_effect_model(s: Sources, outcomes: Sequence[str] = OUTCOMES,
                              terms: Sequence[str] = TERMS) -> DataFrame:
     """One row per outcome and term of the fixed-effects models."""
     # The frame is at country-year grain (small whatever the activity volume)
-    # and feeds one aggregate per outcome, so it is kept after its first use.
-    moments = within_moments(model_frame(s), outcomes, terms)
+    # and is read twice, for the means and for the moments, so it is stored.
+    moments = within_moments(materialize(model_frame(s)), outcomes, terms)
     rows = []
     for y in outcomes:
         for r in solve_within(moments[y], y, terms):

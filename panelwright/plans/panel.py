@@ -56,7 +56,7 @@ class PanelInputs:
     disasters: DataFrame
 
 
-def build_inputs(s: Sources, parallel: int = 4) -> PanelInputs:
+def build_inputs(s: Sources, parallel: int = 4, tidy: DataFrame | None = None) -> PanelInputs:
     """Computes every panel input once.
 
     Each input is at country-year grain and feeds several later stages, so it
@@ -66,7 +66,8 @@ def build_inputs(s: Sources, parallel: int = 4) -> PanelInputs:
     back to the raw sources. The law table and the skeleton come first (the
     others read them); the remaining stages are independent and are submitted
     as concurrent Spark jobs from ``parallel`` threads, so small stages share
-    the cluster instead of running one after another.
+    the cluster instead of running one after another. ``tidy`` is the stored
+    tidy aid table or its yearly cells; without it, it is computed here.
     """
     cc = s.country_codes
     law = materialize(countries.law_source(s.law_survey, cc))
@@ -78,7 +79,8 @@ def build_inputs(s: Sources, parallel: int = 4) -> PanelInputs:
             s.gdp_constant_prices, s.gdp_current_prices, cc, lookup)),
         "population": lambda: economy.population_series(s.population_sheet, dev, skeleton, cc),
         "restrictions": lambda: laws.restriction_index(law),
-        "aid_rollup": lambda: aid.recipient_year_rollup(aid.tidy(s.aid_activities, cc)),
+        "aid_rollup": lambda: aid.recipient_year_rollup(
+            aid.tidy(s.aid_activities, cc) if tidy is None else tidy),
         "governance": lambda: governance.indicators(s.governance_scores, cc),
         "conflicts": lambda: shocks.conflict_years(s.armed_conflicts),
         "disasters": lambda: shocks.disaster_years(s.disaster_events, skeleton, cc),

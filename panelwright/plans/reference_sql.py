@@ -852,3 +852,77 @@ BY_QUERY.update({
     "restriction_changes": RESTRICTION_CHANGES,
     "panel_summary_stats": PANEL_SUMMARY_STATS,
 })
+
+DONOR_RECIPIENT_PANEL = _with(_PANEL) + """
+SELECT d.donor_iso3, a.gwcode, a.year, count(t.activity_id) AS n_activities,
+  coalesce(sum(t.commitment), 0) AS total_commitment,
+  coalesce(sum(t.commitment) FILTER (t.contentious = 'high'), 0) AS high_commitment,
+  coalesce(sum(t.commitment) FILTER (t.cso_flow), 0) AS cso_commitment,
+  any_value(p.barriers_total) AS barriers_total_lag1
+FROM (SELECT DISTINCT donor_iso3 FROM aid_tidy) d CROSS JOIN analysis_panel a
+LEFT JOIN aid_tidy t ON t.donor_iso3 = d.donor_iso3 AND t.recipient_gwcode = a.gwcode AND t.year = a.year
+LEFT JOIN aid_panel p ON p.gwcode = a.gwcode AND p.year = a.year - 1
+GROUP BY d.donor_iso3, a.gwcode, a.year"""
+
+RESTRICTION_EVENT_STUDY = _with(_PANEL) + """,
+events AS (
+  SELECT a.gwcode, min(a.year) AS event_year
+  FROM analysis_panel a JOIN analysis_panel b ON b.gwcode = a.gwcode AND b.year = a.year - 1
+  WHERE a.barriers_total > b.barriers_total GROUP BY a.gwcode)
+SELECT a.year - e.event_year AS relative_year, count(*) AS n_countries,
+  avg(a.total_oda_log - b.total_oda_log) AS change_total_oda_log,
+  avg(a.prop_contentious - b.prop_contentious) AS change_prop_contentious,
+  avg(a.prop_cso_int - b.prop_cso_int) AS change_prop_cso_int
+FROM analysis_panel a JOIN events e USING (gwcode)
+LEFT JOIN analysis_panel b ON b.gwcode = a.gwcode AND b.year = e.event_year - 1
+WHERE a.year - e.event_year BETWEEN -5 AND 5
+GROUP BY a.year - e.event_year"""
+
+# The quadratic is fitted in steps: the part of the squares that the years do
+# not explain gives the curvature, a line through the rest gives the others.
+MODEL_PANEL = _with(_PANEL) + """,
+points AS (
+  SELECT gwcode, year - 2000.0::DOUBLE AS t, (year - 2000.0::DOUBLE) ** 2 AS z, infant_mortality AS y
+  FROM aid_panel WHERE infant_mortality IS NOT NULL),
+lines AS (
+  SELECT gwcode, regr_slope(z, t) AS slope, regr_intercept(z, t) AS icept FROM points GROUP BY gwcode
+  HAVING count(DISTINCT t) >= 3),
+bends AS (
+  SELECT gwcode, sum((z - icept - slope * t) * y) / sum((z - icept - slope * t) ** 2) AS b2
+  FROM points JOIN lines USING (gwcode) GROUP BY gwcode),
+quadratics AS (
+  SELECT gwcode, any_value(b2) AS b2, regr_slope(y - b2 * z, t) AS b1, regr_intercept(y - b2 * z, t) AS b0
+  FROM points JOIN bends USING (gwcode) GROUP BY gwcode),
+straight AS (
+  SELECT gwcode, regr_slope(life_expectancy, year) AS c1, regr_intercept(life_expectancy, year) AS c0
+  FROM aid_panel WHERE year NOT IN (2020, 2021) AND life_expectancy IS NOT NULL GROUP BY gwcode
+  HAVING count(DISTINCT year) >= 2),
+through AS (
+  SELECT recipient_gwcode AS gwcode, year, coalesce(sum(commitment) FILTER (cso_flow), 0) AS part,
+    coalesce(sum(commitment), 0) AS total
+  FROM aid_tidy GROUP BY recipient_gwcode, year)
+SELECT a.gwcode, a.year, n.total_oda_log AS total_oda_log_next, n.prop_contentious AS prop_contentious_next,
+  """ + _SHARE.format("coalesce(h.part, 0)", "coalesce(h.total, 0)") + """ AS prop_through_cso,
+  avg(a.barriers_total) OVER (PARTITION BY a.gwcode) AS barriers_total_mean,
+  a.barriers_total - avg(a.barriers_total) OVER (PARTITION BY a.gwcode) AS barriers_total_dev,
+  coalesce(a.infant_mortality, b0 + b1 * (a.year - 2000) + b2 * (a.year - 2000) ** 2) AS infant_mortality,
+  coalesce(a.life_expectancy, c0 + c1 * a.year) AS life_expectancy
+FROM analysis_panel a
+LEFT JOIN aid_panel n ON n.gwcode = a.gwcode AND n.year = a.year + 1
+LEFT JOIN through h ON h.gwcode = a.gwcode AND h.year = a.year
+LEFT JOIN quadratics q ON q.gwcode = a.gwcode
+LEFT JOIN straight s ON s.gwcode = a.gwcode"""
+
+STUDY_BUILD = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({BY_QUERY[name]})" for name in (
+        "law_source", "exclusion_set", "world_skeleton", "panel_skeleton", "skeleton_lookup", "aid_tidy",
+        "restriction_index", "governance_indicators", "regime_class", "development_indicators",
+        "population_series", "real_gdp", "conflict_years", "disaster_years", "aid_panel", "analysis_panel",
+        "map_features", "civic_ratings", "rated_map"))
+
+BY_QUERY.update({
+    "donor_recipient_panel": DONOR_RECIPIENT_PANEL,
+    "restriction_event_study": RESTRICTION_EVENT_STUDY,
+    "model_panel": MODEL_PANEL,
+    "study_build": STUDY_BUILD,
+})

@@ -31,19 +31,20 @@ def duck(folder):
 # and repeated keys in every table.
 # Jobs that stop when a source repeats a spine country-year, which "odd" does.
 PANEL_GUARDED = {"aid_panel", "analysis_panel", "panel_lags", "panel_coverage_report",
-                 "regime_aid_comparison", "restriction_aid_within_fit", "panel_summary_stats"}
+                 "regime_aid_comparison", "restriction_aid_within_fit", "panel_summary_stats",
+                 "donor_recipient_panel", "restriction_event_study", "model_panel", "study_build"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_job_matches_reference_sql(spark, folder, name):
     con = duck(folder)
-    df = getattr(jobs, name)(spark, data_root(folder))
     if folder == "odd" and name in PANEL_GUARDED:
         with pytest.raises(Exception, match="repeated key"):
-            df.collect()
+            getattr(jobs, name)(spark, data_root(folder)).collect()
         return
-    expected_cols = [d[0] for d in con.execute(BY_QUERY[name] + " LIMIT 0").description]
+    df = getattr(jobs, name)(spark, data_root(folder))
+    expected_cols = [d[0] for d in con.execute(f"SELECT * FROM ({BY_QUERY[name]}) LIMIT 0").description]
     assert df.columns == expected_cols
     got = [tuple(r) for r in df.collect()]
     want = con.execute(BY_QUERY[name]).fetchall()

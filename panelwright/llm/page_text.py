@@ -7,6 +7,11 @@ layout (which elements it holds) and of its content (its text), each as a
 share of what it would be if no two pages agreed. Menus, notices and other
 template parts repeat, so their branches score low and are cut from each page.
 
+The leaves of the tree are single blocks of text. One matters as far as other
+pages with the same element do without it, so a notice among the paragraphs of
+an article is cut where most pages repeat it, and the paragraphs stay. Pages
+with the same text are copies of one page and count once.
+
 Elements whose name already says that they are not the article (``nav``,
 ``footer``, a class ``ad`` or ``comments``) are left out on every site, also on
 those with too few pages to compare.
@@ -16,7 +21,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,7 +35,7 @@ from panelwright.session import materialize
 MIN_PAGES = 30             # below this a host's pages say too little about its template
 LEAST_IMPORTANCE = 0.5
 CONTENT_WEIGHT = 0.75      # the rest is the layout's
-ROWS_AT_ONCE = 200_000
+LAYOUT, CONTENT, PRESENT, TEXT = range(4)
 
 # HTML elements that never hold article text, and those without an end tag.
 FURNITURE = frozenset("head nav footer aside form button select menu dialog template iframe object svg "
@@ -40,7 +44,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby "
                    "rb rp rt s samp small span strike strong sub sup time tt u var".split())
-# Text elements and the page's frame are never cut as template parts themselves.
+# Text elements and the page's frame are never cut as a whole, only single texts in them.
 KEPT = frozenset("html body main article p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th tr tbody".split())
 # An element ends where one of these starts, though it has no end tag.
 ENDED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"},
@@ -70,7 +74,7 @@ def _opened(tag: str, attributes: str, parent: Element, in_article: bool) -> Ele
     out = (parent.left_out or tag in FURNITURE or bool(words & NAMES)
            or (not in_article and (tag == "header" or "header" in words))
            or bool(attributes and _HIDDEN.search(attributes)))
-    return Element(tag, xxhash.xxh64_intdigest(f"{parent.path} {tag} {' '.join(sorted(words))}") >> 1, out)
+    return Element(tag, _hash(f"{parent.path} {tag} {' '.join(sorted(words))}"), out)
 
 
 def blocks(page: str | None) -> Iterator[tuple[list[Element], str]]:
@@ -126,10 +130,19 @@ def blocks(page: str | None) -> Iterator[tuple[list[Element], str]]:
     yield from block()
 
 
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) >> 1
+
+
+def _leaf(around: list[Element], text: str) -> int:
+    """The node of a single text in its element."""
+    return _hash(f"{around[-1].path if around else 0} {text}")
+
+
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """The page's blocks outside the template branches, joined by spaces."""
     return " ".join(text for around, text in blocks(page)
-                    if not template or not any(e.path in template for e in around))
+                    if not template or not (_leaf(around, text) in template or any(e.path in template for e in around)))
 
 
 def host_of(url: Column | str) -> Column:
@@ -139,49 +152,53 @@ def host_of(url: Column | str) -> Column:
 
 
 def _observations(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often each node of each host had which layout and which content."""
-    seen: Counter = Counter()
-
-    def counted() -> pd.DataFrame:
-        rows = [(*key, n) for key, n in seen.items()]
-        seen.clear()
-        return pd.DataFrame(rows, columns=["host", "path", "kind", "value", "n"])
-
+    """Which layout, content and texts each node has on each page."""
     for frame in frames:
+        rows = []
         for host, page in zip(frame["host"], frame["html"]):
             content: dict[int, list[str]] = {}
             layout: dict[int, list[str]] = {}
+            leaves, texts = set(), []
             for around, text in blocks(page):
+                texts.append(text)
+                path = around[-1].path if around else 0
+                leaves |= {(path, PRESENT, 0), (path, TEXT, _leaf(around, text))}
                 for i, element in enumerate(around):
                     if element.tag not in KEPT:
                         content.setdefault(element.path, []).append(text)
                         layout.setdefault(element.path, []).append(
                             around[i + 1].tag if i + 1 < len(around) else "")
-            for kind, values in enumerate((layout, content)):
-                for path, value in values.items():
-                    seen[host, path, kind, xxhash.xxh64_intdigest("\n".join(value)) >> 1] += 1
-            if len(seen) >= ROWS_AT_ONCE:
-                yield counted()
-    if seen:
-        yield counted()
+            copy = _hash("\n".join(texts))
+            rows += [(host, copy, *leaf) for leaf in leaves]
+            rows += [(host, copy, path, kind, _hash("\n".join(value)))
+                     for kind, values in ((LAYOUT, layout), (CONTENT, content)) for path, value in values.items()]
+        yield pd.DataFrame(rows, columns=["host", "copy", "path", "kind", "value"])
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
-    """``host, template``: hashes of the branches that carry little of their own.
+    """``host, template``: hashes of the branches and texts that carry little of their own.
 
     Reads ``host, html``. Only hosts with at least 30 pages that have a node
     can tell that it is unimportant, so the lists are much smaller than the pages.
     """
-    counts = (pages.select("host", "html")
-              .mapInPandas(_observations, "host string, path bigint, kind int, value bigint, n bigint")
-              .groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n")))
-    entropy = (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")) / F.log(F.sum("n"))
-    nodes = counts.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
-    weight = F.when(F.col("kind") == 1, CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
-    return (nodes.where(F.col("pages") >= MIN_PAGES)
-            .groupBy("host", "path").agg(F.sum(weight * F.col("entropy")).alias("importance"))
-            .where(F.col("importance") < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_list("path").alias("template")))
+    counts = materialize(
+        pages.select("host", "html")
+        .mapInPandas(_observations, "host string, copy bigint, path bigint, kind int, value bigint").distinct()
+        .groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
+        .where((F.col("kind") != TEXT) | (F.col("n") > 1)))
+    # A single page has no entropy, so its nodes stay unjudged.
+    entropy = F.try_divide(F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n"), F.log(F.sum("n")))
+    weight = F.when(F.col("kind") == CONTENT, CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
+    branches = (counts.where(F.col("kind").isin(LAYOUT, CONTENT))
+                .groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), entropy.alias("entropy"))
+                .groupBy("host", F.col("path").alias("node"))
+                .agg(F.max("pages").alias("pages"), F.sum(weight * F.col("entropy")).alias("importance")))
+    present = counts.where(F.col("kind") == PRESENT).select("host", "path", F.col("n").alias("pages"))
+    texts = (counts.where(F.col("kind") == TEXT).join(present, ["host", "path"])
+             .select("host", F.col("value").alias("node"), "pages", (1 - F.col("n") / F.col("pages")).alias("importance")))
+    return (branches.union(texts)
+            .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
+            .groupBy("host").agg(F.collect_list("node").alias("template")))
 
 
 @F.pandas_udf(StringType())

@@ -116,6 +116,18 @@ def test_pages_lose_furniture_and_template_parts(spark):
     assert (got[41], got[42], got[43]) == ("", "", "a<")
 
 
+def test_pages_lose_notices_among_their_paragraphs(spark):
+    # Page texts are made up for the test.
+    page = ("<body><article>Members only<h1>Title {0}</h1><p>First {0}<p>Write to us<p>Last {0}<ul><li>Print<li>Item {0}"
+            "</ul></article></body>")
+    rows = [(i, "http://example.org/a", page.format(i)) for i in range(40)]
+    # Many copies of one page do not make its text a template.
+    rows += [(100 + i, "http://example.org/b", page.format("copy")) for i in range(80)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(got[i] == "Title {0} First {0} Last {0} Item {0}".format(i if i < 100 else "copy") for i in got)
+
+
 def test_language_of_held_out_texts_and_rejection(spark):
     # Two invented languages that use letters differently.
     rows = [(i, invented(i, 80, "aeioklmn" if i % 2 else "aeuyrstz"), "ab"[i % 2]) for i in range(200)]

@@ -14,13 +14,17 @@ with the same text are copies of one page and count once.
 
 Elements whose name already says that they are not the article (``nav``,
 ``footer``, a class ``ad`` or ``comments``) are left out on every site, also on
-those with too few pages to compare.
+those with too few pages to compare. A class may also speak of what is inside or
+beside an element (``has-sidebar``, ``comments-open``), so the page's frame never
+goes by its name, and a container with most of the page's text only if the
+article is elsewhere; otherwise the tree decides.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -44,6 +48,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby "
                    "rb rp rt s samp small span strike strong sub sup time tt u var".split())
+# The page's frame is never left out for its name.
+FRAME = frozenset("html body main article".split())
 # Text elements and the page's frame are never cut as a whole, only single texts in them.
 KEPT = frozenset("html body main article p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th tr tbody".split())
 # An element ends where one of these starts, though it has no end tag.
@@ -66,24 +72,25 @@ class Element(NamedTuple):
     tag: str
     path: int              # hash of the chain of tags and classes down to here
     left_out: bool
+    named: bool            # its class, id or role is one of furniture
 
 
 def _opened(tag: str, attributes: str, parent: Element, in_article: bool) -> Element:
     names = [a or b or c for a, b, c in _NAMED.findall(attributes)] if attributes else []
     words = {w for name in names for w in re.split(r"[^a-z]+", name.lower())}
-    out = (parent.left_out or tag in FURNITURE or bool(words & NAMES)
-           or (not in_article and (tag == "header" or "header" in words))
-           or bool(attributes and _HIDDEN.search(attributes)))
-    return Element(tag, _hash(f"{parent.path} {tag} {' '.join(sorted(words))}"), out)
+    named = tag not in FRAME and bool(words & NAMES or not in_article and "header" in words)
+    out = (parent.left_out or tag in FURNITURE or (not in_article and tag == "header")
+           or bool(attributes and tag not in ("html", "body") and _HIDDEN.search(attributes)))
+    return Element(tag, _hash(f"{parent.path} {tag} {' '.join(sorted(words))}"), out, named)
 
 
-def blocks(page: str | None) -> Iterator[tuple[list[Element], str]]:
-    """Every block of text outside furniture, with the elements around it.
+def _parsed(page: str | None) -> Iterator[tuple[list[Element], str]]:
+    """Every block of text outside furniture elements, with the elements around it.
 
     Character references are decoded and white space is a single space. The
     markup may be broken: missing and stray end tags are taken as browsers do.
     """
-    stack, parts, at = [Element("", 0, False)], [], 0
+    stack, parts, at = [Element("", 0, False, False)], [], 0
     page = page or ""
 
     def block() -> Iterator[tuple[list[Element], str]]:
@@ -116,7 +123,7 @@ def blocks(page: str | None) -> Iterator[tuple[list[Element], str]]:
         element = _opened(tag, token[4], stack[-1], any(e.tag in ("article", "main") for e in stack))
         if tag in INLINE:
             # Only a named line element, such as a hidden or advert span, matters.
-            if element.left_out and not stack[-1].left_out:
+            if (element.left_out or element.named) and not stack[-1].left_out:
                 stack.append(element)
             continue
         yield from block()
@@ -130,6 +137,35 @@ def blocks(page: str | None) -> Iterator[tuple[list[Element], str]]:
     yield from block()
 
 
+def blocks(page: str | None) -> list[tuple[list[Element], str]]:
+    """Every block of text outside furniture, with the elements around it.
+
+    An element named as furniture counts as such unless it holds more than half
+    of the page's text and no article or main element stands beside it.
+    """
+    found = list(_parsed(page))
+    held, framed, within = Counter(), 0, Counter()
+    inner = set()
+    for around, text in found:
+        in_frame = False
+        named = set()
+        for element in around:
+            if element.named:
+                named.add(element.path)
+                if in_frame:
+                    inner.add(element.path)
+            in_frame = in_frame or element.tag in ("article", "main")
+        framed += in_frame
+        for path in named:
+            held[path] += len(text)
+            within[path] += in_frame
+    total = sum(len(text) for _, text in found)
+    furniture = {path for path, size in held.items()
+                 if 2 * size <= total or path not in inner and within[path] < framed}
+    return [(around, text) for around, text in found
+            if not furniture or not any(e.path in furniture for e in around)]
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) >> 1
 

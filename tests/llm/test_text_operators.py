@@ -116,6 +116,17 @@ def test_pages_lose_furniture_and_template_parts(spark):
     assert (got[41], got[42], got[43]) == ("", "", "a<")
 
 
+def test_articles_stay_whatever_their_frame_is_called():
+    # Page texts are made up for the test.
+    article, ad = "<h1>Title</h1><p>All of the article's text</p>", "<div class=ad>Buy</div>"
+    for page in (f"<body class='has-sidebar'>{ad}{article}", f"<body class='comments-open has-header'>{article}{ad}",
+                 f"<body><article class='post social'>{article}{ad}</article>", f"<main id=widget>{article}</main>{ad}",
+                 f"<body><div class='page with-sidebar'>{article}{ad}</div>",
+                 f"<body><div class='no-sidebar'><article><div class='entry share'>{article}</div></article></div>",
+                 f"<article>{article}</article><div id=comments><p>{'I like it. ' * 20}</div>"):
+        assert page_text.main_text(page) == "Title All of the article's text"
+
+
 def test_pages_lose_notices_among_their_paragraphs(spark):
     # Page texts are made up for the test.
     page = ("<body><article>Members only<h1>Title {0}</h1><p>First {0}<p>Write to us<p>Last {0}<ul><li>Print<li>Item {0}"

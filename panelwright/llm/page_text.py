@@ -12,9 +12,13 @@ pages with the same element do without it, so a notice among the paragraphs of
 an article is cut where most pages repeat it, and the paragraphs stay. Pages
 with the same text are copies of one page and count once.
 
+The fewer pages there are, the more of them must agree, and the larger the part
+of a page that it keeps in any case: two pages that share most of their text are
+versions of one article rather than a template.
+
 Elements whose name already says that they are not the article (``nav``,
 ``footer``, a class ``ad`` or ``comments``) are left out on every site, also on
-those with too few pages to compare. A class may also speak of what is inside or
+those with a single page. A class may also speak of what is inside or
 beside an element (``has-sidebar``, ``comments-open``), so the page's frame never
 goes by its name, and a container with most of the page's text only if the
 article is elsewhere; otherwise the tree decides.
@@ -36,8 +40,7 @@ from pyspark.sql.types import StringType
 
 from panelwright.session import materialize
 
-MIN_PAGES = 30             # below this a host's pages say too little about its template
-LEAST_IMPORTANCE = 0.5
+LEAST_IMPORTANCE = 0.5     # approached as pages are added; two pages must agree in full
 CONTENT_WEIGHT = 0.75      # the rest is the layout's
 LAYOUT, CONTENT, PRESENT, TEXT = range(4)
 
@@ -175,10 +178,18 @@ def _leaf(around: list[Element], text: str) -> int:
     return _hash(f"{around[-1].path if around else 0} {text}")
 
 
-def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """The page's blocks outside the template branches, joined by spaces."""
-    return " ".join(text for around, text in blocks(page)
-                    if not template or not (_leaf(around, text) in template or any(e.path in template for e in around)))
+def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(), pages: int = 1) -> str:
+    """The page's blocks outside the template branches, joined by spaces.
+
+    ``pages`` is how many pages the template was seen on. A page that would be
+    left with less than that fraction of its letters is returned whole.
+    """
+    found = blocks(page)
+    own = [text for around, text in found
+           if not template or not (_leaf(around, text) in template or any(e.path in template for e in around))]
+    if sum(map(len, own)) < sum(len(text) for _, text in found) // pages:
+        own = [text for _, text in found]
+    return " ".join(own)
 
 
 def host_of(url: Column | str) -> Column:
@@ -212,10 +223,11 @@ def _observations(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
-    """``host, template``: hashes of the branches and texts that carry little of their own.
+    """``host, template, pages``: hashes of the branches and texts that carry little of
+    their own, and on how many pages the most frequent one could be judged.
 
-    Reads ``host, html``. Only hosts with at least 30 pages that have a node
-    can tell that it is unimportant, so the lists are much smaller than the pages.
+    Reads ``host, html``. Most pages must share a node for it to be listed, so
+    the lists are much smaller than the pages.
     """
     counts = materialize(
         pages.select("host", "html")
@@ -233,14 +245,14 @@ def template_nodes(pages: DataFrame) -> DataFrame:
     texts = (counts.where(F.col("kind") == TEXT).join(present, ["host", "path"])
              .select("host", F.col("value").alias("node"), "pages", (1 - F.col("n") / F.col("pages")).alias("importance")))
     return (branches.union(texts)
-            .where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-            .groupBy("host").agg(F.collect_list("node").alias("template")))
+            .where(F.col("importance") < LEAST_IMPORTANCE * (1 - 1 / F.col("pages")))
+            .groupBy("host").agg(F.collect_list("node").alias("template"), F.max("pages").alias("pages")))
 
 
 @F.pandas_udf(StringType())
-def _main_texts(pages: pd.Series, templates: pd.Series) -> pd.Series:
-    return pd.Series([main_text(page, frozenset() if template is None else frozenset(template.tolist()))
-                      for page, template in zip(pages, templates)], dtype=object)
+def _main_texts(pages: pd.Series, templates: pd.Series, seen_on: pd.Series) -> pd.Series:
+    return pd.Series([main_text(page) if template is None else main_text(page, frozenset(template.tolist()), int(n))
+                      for page, template, n in zip(pages, templates, seen_on)], dtype=object)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -253,5 +265,5 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of("url").alias("host"))
     templates = materialize(template_nodes(pages))
     return (pages.join(templates, "host", "left")
-            .select("page_id", "url", _main_texts("html", "template").alias("text"))
+            .select("page_id", "url", _main_texts("html", "template", "pages").alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))

@@ -139,6 +139,17 @@ def test_pages_lose_notices_among_their_paragraphs(spark):
     assert all(got[i] == "Title {0} First {0} Last {0} Item {0}".format(i if i < 100 else "copy") for i in got)
 
 
+def test_two_pages_show_a_template_but_not_two_versions_of_an_article(spark):
+    # Page texts are made up for the test.
+    rows = [(i, "http://two.example/", f"<div class=strip>Same on both</div><article><p>Write to us<p>{invented(i, 30)}")
+            for i in range(2)]
+    rows += [(2 + i, "http://versions.example/", f"<article><p>{invented(7, 30)}<p>Changed {i}") for i in range(2)]
+    got = {r["page_id"]: r["text"] for r in page_text.extract_pages(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {0: invented(0, 30), 1: invented(1, 30),
+                   2: f"{invented(7, 30)} Changed 0", 3: f"{invented(7, 30)} Changed 1"}
+
+
 def test_language_of_held_out_texts_and_rejection(spark):
     # Two invented languages that use letters differently.
     rows = [(i, invented(i, 80, "aeioklmn" if i % 2 else "aeuyrstz"), "ab"[i % 2]) for i in range(200)]

@@ -35,17 +35,18 @@ def encoder(path: str) -> tiktoken.Encoding:
     """An encoder with the vocabulary of a byte-level BPE ``tokenizer.json`` file.
 
     Such files write bytes as characters: printable ones as themselves, the
-    others as the characters from code point 256 on, in order.
+    others as the characters from code point 256 on, in order. The file's added
+    tokens are the encoder's special ones.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in set(plain)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in token): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -53,13 +54,14 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
     A document is the ids of its whole text and an end mark. Only one longer
     than ``capacity`` is cut: all its pieces but the first are full. NULL and
-    empty texts are one end mark; repeated rows are cut each for itself.
+    empty texts are one end mark; repeated rows are cut each for itself. An added
+    token of the vocabulary, such as ``<|endoftext|>``, is one id where a text has it.
     ``tokenizer`` is the path of the vocabulary file on the machines that run
     the tasks, by default ``byte_bpe_50k.json`` in their ``TOKENIZER_DIR``.
     """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        encode = encoder(path).encode_ordinary
+        encode = functools.partial(encoder(path).encode, allowed_special="all")
         for frame in slices(frames):
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):

@@ -16,6 +16,8 @@ from panelwright.llm.quality_rules import quality_rules
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t ", "a", "a b c d", "a b c d e", "x " * 3000, "é ß 漢字\n\n# * |", "one two\none two\nthree",
              "the cat sat on the mat and the cat sat on the mat again today", "\U0001f642" * 50]
+# Made up for the test: texts that spell the vocabulary's added token, or nearly so.
+MARKED = ["<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|> <|endoftext|", "<|ENDOFTEXT|>"]
 
 
 def invented(seed, n, letters="abcdefgh"):
@@ -70,9 +72,8 @@ def test_fingerprints_tell_edited_from_unrelated_texts():
 def test_tokens_equal_those_of_the_tokenizers_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     other = Tokenizer.from_file(path)
-    other.encode_special_tokens = True
-    for text in [t or "" for t in ODD_TEXTS] + [" " * 5000, "don't I'LL\r\n\x1c  x", "<|endoftext|>"]:
-        assert packing.encoder(path).encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
+    for text in [t or "" for t in ODD_TEXTS] + [" " * 5000, "don't I'LL\r\n\x1c  x", *MARKED]:
+        assert packing.encoder(path).encode(text, allowed_special="all") == other.encode(text, add_special_tokens=False).ids
 
 
 def test_best_two_fit_places_everything_tightly():
@@ -87,12 +88,13 @@ def test_best_two_fit_places_everything_tightly():
 
 
 def test_packed_pieces_restore_every_document(spark):
-    texts = ODD_TEXTS + [invented(3, 4000), invented(3, 4000)]
+    texts = ODD_TEXTS + MARKED + [invented(3, 4000), invented(3, 4000)]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, offset int")
-    encode = packing.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode_ordinary
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack(packing.cut_documents(docs)).collect()
     for i, text in enumerate(texts):
-        ids, own = encode(text or "") + [0], sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["piece"])
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        own = sorted((p for p in pieces if p["doc_id"] == i), key=lambda p: p["piece"])
         assert own[0]["start"] == 0 and sum(p["length"] for p in own) == len(ids)
         assert all(p["length"] == 2048 for p in own[1:])
         for p in own:

@@ -5,20 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 200
-
 
 def per_class(rows: DataFrame, label: str, size: int, *identity: str) -> DataFrame:
     """About ``size`` rows of every class of ``label``, all of a smaller class.
 
     Rows are chosen by a hash of the ``identity`` columns, so equal rows are
-    chosen together and a run can be repeated. Rows without a label are left
-    out. Only the 200 largest classes take part.
+    chosen together and a run can be repeated. Rows without a label are left out.
     """
-    counts = (rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("n"))
-              .orderBy(F.desc("n"), label).limit(MAX_CLASSES).collect())
-    if not counts:
-        return rows.where(F.lit(False))
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r[label], min(1.0, size / r["n"]))])
+    rows = rows.where(F.col(label).isNotNull())
+    large = rows.groupBy(label).agg(F.count("*").alias("n")).where(F.col("n") > size).collect()
+    if not large:
+        return rows
+    share = F.create_map(*[F.lit(x) for r in large for x in (r[label], size / r["n"])])
     point = F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(1 << 40)) / float(1 << 40)
-    return rows.where(F.col(label).isNotNull() & (point < F.try_element_at(share, F.col(label))))
+    return rows.where(point < F.coalesce(F.try_element_at(share, F.col(label)), F.lit(1.0)))

@@ -167,6 +167,15 @@ def test_language_of_held_out_texts_and_rejection(spark):
         language.fit_languages(docs.limit(0))
 
 
+def test_rare_languages_are_learned_however_many_there_are(spark):
+    # 230 invented languages, each with letters of its own; the last has the fewest texts.
+    rows = [(i, invented(i, 30, [chr(0x4E00 + 8 * (i % 230) + k) for k in range(8)]), f"x{i % 230:03}") for i in range(689)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit_languages(docs)
+    assert model.languages == [f"x{i:03}" for i in range(230)]
+    assert language.predict(model, [rows[229][1]])["lang"].tolist() == ["x229"]
+
+
 def test_toxicity_grades_held_out_texts():
     # "vile..." stands for insults in this made-up language.
     def text(i):

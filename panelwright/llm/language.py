@@ -27,7 +27,8 @@ ORDER = 4                    # four 16-bit characters fill a 64-bit hash
 DOCS_PER_LANGUAGE = 600
 UNKNOWN = "und"
 ALPHABET = 4096              # characters a language might use, seen or not
-SLACK = 2.0                  # how far past the worst calibration text a text may lie
+CALIBRATED = 0.95            # share of the calibration texts that count; the worst may be mislabelled or junk
+SLACK = 2.0                  # how far past the worst of these a text may lie
 LEAST_REACH = 8.0            # and at least, where few texts were there to calibrate on
 _SHIFT = np.uint64(16)
 
@@ -152,7 +153,8 @@ def _fit_one(frame: pd.DataFrame) -> pd.DataFrame:
     levels = _levels(np.concatenate([ngrams(t) for t in fitted]))
     entropy = np.array([-_score(levels, ngrams(t)).mean() for t in held])
     usual = float(np.median(entropy))
-    reach = float(((entropy - usual) * _length_factor(np.array([len(t) for t in held]))).max())
+    reach = float(np.quantile((entropy - usual) * _length_factor(np.array([len(t) for t in held])),
+                              CALIBRATED, method="lower"))
     parts = [a for level in levels for a in level] + [np.array([usual, reach])]
     return pd.DataFrame({"lang": frame["lang"].iloc[0], "part": range(len(parts)),
                          "data": [a.tobytes() for a in parts]})

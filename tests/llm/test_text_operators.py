@@ -176,6 +176,14 @@ def test_rare_languages_are_learned_however_many_there_are(spark):
     assert language.predict(model, [rows[229][1]])["lang"].tolist() == ["x229"]
 
 
+def test_one_junk_text_does_not_widen_its_language(spark):
+    # An invented language and one text of junk that is labelled as it.
+    rows = [(0, "qwxqwjvx" * 40, "a")] + [(i, invented(i, 80, "aeioklmn"), "a") for i in range(1, 150)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    got = language.predict(model, ["zyvzcybd" * 40, invented(200, 80, "aeioklmn")])
+    assert got["rejected"].tolist() == [True, False]
+
+
 def test_toxicity_grades_held_out_texts():
     # "vile..." stands for insults in this made-up language.
     def text(i):

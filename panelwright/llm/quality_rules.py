@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "mean_word_chars", 2.5, 14.0),
     Rule("symbols", "symbols_per_word", None, 0.1),
-    Rule("stop_words", "distinct_stop_words", 1, None, from_words=100),
+    Rule("stop_words", "stop_word_share", 0.02, None, from_words=100),
     Rule("repeated_lines", "repeated_line_share", None, 0.5),
 )
 
@@ -87,7 +87,7 @@ def measure(docs: DataFrame) -> DataFrame:
         _let(words, lambda w: F.struct(
             F.size(w).cast("bigint").alias("n_words"),
             words_in_repeats(w).cast("bigint").alias("n_repeat_words"),
-            F.size(F.array_intersect(w, F.array(*map(F.lit, STOP_WORDS)))).alias("distinct_stop_words"),
+            F.size(F.filter(w, lambda word: word.isin(*STOP_WORDS))).alias("n_stop_words"),
         )).alias("w"),
         _let(lines, lambda x: F.struct(
             F.size(x).alias("n_lines"),
@@ -97,6 +97,7 @@ def measure(docs: DataFrame) -> DataFrame:
     counted = counted.select("doc_id", "w.*", "l.*", "word_chars", "n_symbols")
     return counted.withColumns({
         "mean_word_chars": F.try_divide("word_chars", "n_words"),
+        "stop_word_share": F.try_divide("n_stop_words", "n_words"),
         "symbols_per_word": F.try_divide("n_symbols", "n_words"),
         "repeated_line_share": F.try_divide("n_dup_lines", "n_lines")})
 

@@ -47,6 +47,12 @@ def test_rule_counts_match_a_plain_version(spark):
     assert quality_rules(docs.limit(0)).count() == 0
 
 
+def test_long_texts_need_their_share_of_stop_words(spark):
+    texts = [invented(1, 990) + " the" * n for n in (1, 30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["broken_rule"] for r in quality_rules(docs).collect()} == {0: "stop_words", 1: None}
+
+
 def test_shingles_equal_exactly_when_words_do():
     texts = ODD_TEXTS + [invented(i, 30, "ab") for i in range(30)]
     seen = {}

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from folders import data_root
 from panelwright import jobs
 
 

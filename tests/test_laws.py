@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
-from conftest import data_root
+from folders import data_root
 from panelwright import jobs
 from panelwright.operators.series import forward_fill
 from panelwright.plans import aid, countries, economy

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from conftest import data_root
+from folders import data_root
 from panelwright import jobs
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from compare import same_rows
-from conftest import data_root
+from folders import data_root
 from panelwright import jobs
 from panelwright.plans.reference_sql import BY_QUERY
 from panelwright.sources.tables import SCHEMAS

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import same_rows
-from conftest import data_root
+from folders import data_root
 from panelwright import jobs
 from panelwright.plans import study
 

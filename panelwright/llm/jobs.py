@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.llm import (fingerprints, language, mixing, near_copies, packing, page_text,
-                             quality_model, quality_rules, sharding, toxicity)
+from panelwright.llm import (fingerprints, language, line_dedup, mixing, near_copies, packing, page_text,
+                             quality_model, quality_rules, ranked_search, sharding, toxicity)
 
 GOOD_FROM = 0.3
 
@@ -84,3 +84,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copies(_read(spark, root, "documents"))
+
+
+def lines_kept(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses to earlier ones, and a digest of what it keeps."""
+    docs = _read(spark, root, "documents")
+    found = line_dedup.without_repeated_lines(docs, line_dedup.add_documents(docs))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to look for leaked test questions."""
+    return ranked_search.best_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.plans import (aid, countries, economy, governance, laws, models, panel, ratings,
-                               responses, shocks, study)
+from panelwright.plans import (aid, counterfactuals, countries, economy, flows, governance, laws, models,
+                               panel, ratings, responses, shocks, study, uncertainty)
 from panelwright.session import materialize, scratch_path
 from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
@@ -391,6 +391,42 @@ def model_panel(spark: SparkSession, root: str) -> DataFrame:
     return responses.model_panel(*_panel_and_cells(spark, root))
 
 
+def donor_exits(spark: SparkSession, root: str) -> DataFrame:
+    return responses.donor_exits(*_panel_and_cells(spark, root))
+
+
+def law_conflict_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return responses.law_conflict_overlap(restriction_index(spark, root), conflict_sides(spark, root))
+
+
+def restriction_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    return uncertainty.restriction_bootstrap(analysis_panel(spark, root))
+
+
+def restriction_sensitivity(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``output`` is where the table of excluded periods goes, by default a fresh folder."""
+    return uncertainty.restriction_sensitivity(materialize(analysis_panel(spark, root)), conflict_sides(spark, root),
+                                               output or scratch_path(spark, "excluded_periods"))
+
+
+def synthetic_control(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """``output`` is where the table of weights goes, by default a fresh folder."""
+    return counterfactuals.synthetic_control(materialize(aid_panel(spark, root)),
+                                             output or scratch_path(spark, "synthetic_weights"))
+
+
+def aid_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return counterfactuals.aid_change_points(materialize(aid_panel(spark, root)))
+
+
+def aid_network_rank(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return flows.aid_network_rank(aid_tidy_frame(spark, root, tidy))
+
+
+def aid_cube(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
+    return flows.aid_cube(aid_tidy_frame(spark, root, tidy), _src(spark, root).country_codes)
+
+
 def study_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Builds every table of the study below ``output`` and returns their names and row counts.
 

@@ -926,3 +926,78 @@ BY_QUERY.update({
     "model_panel": MODEL_PANEL,
     "study_build": STUDY_BUILD,
 })
+
+AID_CUBE = _with(_TIDY) + """
+SELECT grouping(region) = 0 AS by_region, grouping(sector_grouping) = 0 AS by_sector, grouping(year) = 0 AS by_year,
+  region, sector_grouping, year, count(*) AS n_activities, count(DISTINCT donor_iso3) AS n_donors,
+  count(DISTINCT recipient_gwcode) AS n_recipients,
+  """ + _ZSUM.format("commitment") + """ AS total_commitment,
+  """ + _ZSUMIF.format("commitment", "cso_flow") + """ AS cso_commitment
+FROM aid_tidy JOIN country_codes ON recipient_gwcode = gwcode
+WHERE year IS NOT NULL GROUP BY CUBE (region, sector_grouping, year) HAVING count(*) > 0"""
+
+LAW_CONFLICT_OVERLAP = _with(_RESTRICTIONS, _CONFLICT_SIDES) + """,
+tight AS (SELECT DISTINCT gwcode, year FROM restriction_index WHERE barriers_total >= 5 AND gwcode IS NOT NULL),
+fights AS (SELECT DISTINCT gwcode, conflict_id, year FROM conflict_sides
+           WHERE type_of_conflict = 3 AND gwcode IS NOT NULL),
+tight_gaps AS (SELECT gwcode, year, year - row_number() OVER (PARTITION BY gwcode ORDER BY year) AS run FROM tight),
+fight_gaps AS (SELECT *, year - row_number() OVER (PARTITION BY gwcode, conflict_id ORDER BY year) AS run FROM fights),
+laws AS (SELECT gwcode, min(year) AS law_from, max(year) AS law_to FROM tight_gaps GROUP BY gwcode, run),
+wars AS (SELECT gwcode, conflict_id, min(year) AS conflict_from, max(year) AS conflict_to
+         FROM fight_gaps GROUP BY gwcode, conflict_id, run)
+SELECT l.gwcode, conflict_id, law_from, law_to, conflict_from, conflict_to,
+  (SELECT count(*) FROM fights f JOIN tight t USING (gwcode, year) WHERE f.gwcode = l.gwcode
+   AND f.conflict_id = w.conflict_id AND year BETWEEN law_from AND law_to AND year BETWEEN conflict_from AND conflict_to)
+   AS overlap_years,
+  CASE sign(law_from - conflict_from) WHEN -1 THEN 'law' WHEN 1 THEN 'conflict' ELSE 'same' END AS began_first
+FROM laws l JOIN wars w ON l.gwcode = w.gwcode AND law_from <= conflict_to AND conflict_from <= law_to"""
+
+_EVENTS = """
+events AS (
+  SELECT a.gwcode, min(a.year) AS event_year
+  FROM analysis_panel a JOIN analysis_panel b ON b.gwcode = a.gwcode AND b.year = a.year - 1
+  WHERE a.barriers_total > b.barriers_total GROUP BY a.gwcode)"""
+
+DONOR_EXITS = _with(_PANEL) + "," + _EVENTS + """,
+gave AS (
+  SELECT donor_iso3, recipient_gwcode AS gwcode, year FROM aid_tidy WHERE year IS NOT NULL
+  GROUP BY ALL HAVING sum(commitment) > 0),
+relations AS (
+  SELECT DISTINCT donor_iso3, gwcode, event_year FROM gave JOIN events USING (gwcode)
+  WHERE year BETWEEN event_year - 3 AND event_year - 1)
+SELECT donor_iso3, p.year - event_year AS relative_year, count(*) AS n_relationships,
+  count(*) FILTER (EXISTS (FROM gave g WHERE g.donor_iso3 = r.donor_iso3 AND g.gwcode = r.gwcode AND g.year = p.year))
+    AS n_giving,
+  count(*) FILTER (NOT EXISTS (FROM gave g WHERE g.donor_iso3 = r.donor_iso3 AND g.gwcode = r.gwcode AND g.year >= p.year))
+    AS n_left
+FROM relations r JOIN aid_panel p ON p.gwcode = r.gwcode AND p.year BETWEEN event_year AND event_year + 10
+GROUP BY ALL"""
+
+RESTRICTION_SENSITIVITY = _with(_PANEL) + """,
+fits AS (
+  SELECT 'none' AS kind, '' AS left_out UNION ALL SELECT 'conflict', ''
+  UNION SELECT 'country', gwcode::VARCHAR FROM analysis_panel UNION SELECT 'year', year::VARCHAR FROM analysis_panel
+  UNION SELECT 'region', region FROM analysis_panel WHERE region IS NOT NULL),
+wars AS (
+  SELECT gwcode, conflict_id, min(year) AS first, max(year) AS last FROM conflict_sides
+  WHERE type_of_conflict = 3 GROUP BY ALL),
+kept AS (
+  SELECT kind, left_out, a.gwcode, barriers_total_std AS x, total_oda_log AS y
+  FROM fits LEFT JOIN analysis_panel a ON barriers_total_std IS NOT NULL AND total_oda_log IS NOT NULL AND CASE kind
+    WHEN 'country' THEN a.gwcode::VARCHAR <> left_out WHEN 'year' THEN a.year::VARCHAR <> left_out
+    WHEN 'region' THEN a.region IS DISTINCT FROM left_out
+    WHEN 'conflict' THEN NOT EXISTS (FROM wars w WHERE w.gwcode = a.gwcode AND a.year BETWEEN w.first AND w.last)
+    ELSE true END),
+centred AS (
+  SELECT kind, left_out, gwcode, x - avg(x) OVER w AS cx, y - avg(y) OVER w AS cy FROM kept
+  WINDOW w AS (PARTITION BY kind, left_out, gwcode))
+SELECT kind, left_out, sum(cx * cy) / nullif(sum(cx * cx), 0) AS slope, count(gwcode) AS n_obs,
+  count(DISTINCT gwcode) AS n_countries
+FROM centred GROUP BY kind, left_out"""
+
+BY_QUERY.update({
+    "aid_cube": AID_CUBE,
+    "law_conflict_overlap": LAW_CONFLICT_OVERLAP,
+    "donor_exits": DONOR_EXITS,
+    "restriction_sensitivity": RESTRICTION_SENSITIVITY,
+})

@@ -32,7 +32,8 @@ def duck(folder):
 # Jobs that stop when a source repeats a spine country-year, which "odd" does.
 PANEL_GUARDED = {"aid_panel", "analysis_panel", "panel_lags", "panel_coverage_report",
                  "regime_aid_comparison", "restriction_aid_within_fit", "panel_summary_stats",
-                 "donor_recipient_panel", "restriction_event_study", "model_panel", "study_build"}
+                 "donor_recipient_panel", "restriction_event_study", "model_panel", "study_build",
+                 "donor_exits", "restriction_sensitivity"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

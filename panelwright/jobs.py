@@ -38,8 +38,7 @@ def aid_classify(spark: SparkSession, root: str) -> DataFrame:
 
 def aid_recipient_map(spark: SparkSession, root: str) -> DataFrame:
     s = _src(spark, root)
-    return aid.recipient_map(aid.eligible(s.aid_activities, aid.RULE_AND_TIDY_COLUMNS),
-                             s.country_codes)
+    return aid.recipient_map(aid.eligible(s.aid_activities, aid.NAME_COLUMNS), s.country_codes)
 
 
 def aid_tidy_frame(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
@@ -129,7 +128,7 @@ def regional_aid_shares(spark: SparkSession, root: str, tidy: str | None = None)
 
 def aid_late_reports(spark: SparkSession, root: str) -> DataFrame:
     return aid.late_reports(aid.eligible(_src(spark, root).aid_activities,
-                                         aid.RULE_AND_TIDY_COLUMNS))
+                                         ["year", "reported_at", "usd_commitment_defl"]))
 
 
 def aid_approx_distinct_donors(spark: SparkSession, root: str, tidy: str | None = None) -> DataFrame:
@@ -292,7 +291,7 @@ def civic_rating_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def civic_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.civic_ratings(rating_table_rows(spark, root), _src(spark, root).country_codes)
+    return ratings.civic_ratings(_src(spark, root).rating_pages, _src(spark, root).country_codes)
 
 
 def map_features(spark: SparkSession, root: str) -> DataFrame:

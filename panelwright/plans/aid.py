@@ -103,6 +103,9 @@ RULE_AND_TIDY_COLUMNS = ["activity_id", "reported_at", "year", "de_donorcode", "
                          "channel_code", "usd_commitment_defl"]
 
 
+NAME_COLUMNS = ["de_recipientcode", "recipient_name"]
+
+
 def current_versions(aid: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest published version of every activity, repeats counted once."""
     return latest_version(aid, "activity_id", "reported_at", columns)
@@ -153,14 +156,17 @@ def recipient_map(eligible_rows: DataFrame, country_codes: DataFrame) -> DataFra
     return checked.select("de_recipientcode", F.col("recipient_gwcode").cast("bigint"))
 
 
-def with_recipient(rows: DataFrame, country_codes: DataFrame, code_col: str) -> DataFrame:
+def with_recipient(rows: DataFrame, country_codes: DataFrame, code_col: str,
+                   names: DataFrame | None = None) -> DataFrame:
     """Adds ``recipient_gwcode`` to rows with ``code_col`` and ``recipient_name``.
 
     The map has one row per recipient code. It is stored first, so that its
     size is known when the join is planned and the rows, of which one recipient
-    may hold a large share, are not shuffled on the code.
+    may hold a large share, are not shuffled on the code. ``names`` gives the
+    same ``NAME_COLUMNS`` as the rows in a cheaper way.
     """
-    names = rows.select(F.col(code_col).alias("de_recipientcode"), "recipient_name")
+    if names is None:
+        names = rows.select(F.col(code_col).alias("de_recipientcode"), "recipient_name")
     codes = materialize(recipient_map(names, country_codes)).withColumnRenamed("de_recipientcode", code_col)
     return rows.join(codes, code_col, "left")
 
@@ -169,10 +175,11 @@ def tidy(aid: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The tidy activity table: one classified row per eligible activity.
 
     Nothing of the size of the activities is stored: the table is computed
-    where it is used. Jobs that need it several times write it first.
+    where it is used. Jobs that need it several times write it first. The
+    recipients' names are read in a pass of their own that carries nothing else.
     """
     rows = classify(eligible(aid, RULE_AND_TIDY_COLUMNS))
-    return (with_recipient(rows, country_codes, "de_recipientcode")
+    return (with_recipient(rows, country_codes, "de_recipientcode", eligible(aid, NAME_COLUMNS))
             .select("activity_id", "year", F.col("de_donorcode").alias("donor_iso3"),
                     "donor_name", F.col("de_recipientcode").alias("recipient_iso3"),
                     "recipient_gwcode", "recipient_name", "commitment", "contentious",

@@ -100,16 +100,17 @@ def parse_population_sheet(sheet: DataFrame) -> DataFrame:
     return sheet.where(lenient_int("col_01").isNotNull()).select(*cols)
 
 
-# Where the exported population sheet has its values; headers may go on.
+# Where the exported population sheet has its values. The headers of the last two go on.
 EXPORT_HEADERS = {
     "country": "Region, subregion, country or area *", "un_code": "Location code", "year": "Year",
-    "population_k": "Total Population, as of 1 July (thousands)",
+    "population_k": "Total Population, as of 1 July (thousands)"}
+EXPORT_BEGINNINGS = {
     "infant_mortality": "Infant Mortality Rate", "life_expectancy": "Life Expectancy at Birth"}
 
 
 def population_export(spark: SparkSession, path: str) -> DataFrame:
     """Typed population rows from the sheet's CSV export; malformed numbers are NULL."""
-    cells = scan_sheet_export(spark, path, EXPORT_HEADERS)
+    cells = scan_sheet_export(spark, path, EXPORT_HEADERS, EXPORT_BEGINNINGS)
     return cells.select("country", lenient_int("un_code").alias("un_code"), lenient_int("year").cast("int").alias("year"),
                         *[lenient_double(c).alias(c) for c in ("population_k", "infant_mortality", "life_expectancy")])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.columns import leading_number, rank_of
 from panelwright.operators.keys import match_names
-from panelwright.sources.html import html_table_rows
+from panelwright.sources.html import holds_table, html_table_rows
 
 CONTAINER_ID = "countries-list-container"
 
@@ -46,10 +46,13 @@ def rating_changes(rows: DataFrame) -> DataFrame:
                     "from_rating", F.col("rating").alias("to_rating")))
 
 
-def civic_ratings(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """The latest snapshot's rows with numeric score, rating rank and iso3."""
-    latest_at = rows.select(F.max("fetched_at")).scalar()
-    latest = rows.where(F.col("fetched_at") == latest_at)
+def civic_ratings(pages: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """The ratings of the latest page with a table, with numeric score, rating rank and iso3.
+
+    Only that page is parsed. A table without rows means no ratings, not older ones.
+    """
+    latest_at = pages.where(holds_table("html", CONTAINER_ID)).select(F.max("fetched_at")).scalar()
+    latest = table_rows(pages.where(F.col("fetched_at") == latest_at))
     codes = match_names(latest.select("country"), "country", country_codes, key_col="iso3")
     return (latest.join(codes, "country", "left")
             .select("country", "rating", leading_number("score_text").alias("score"),

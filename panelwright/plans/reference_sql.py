@@ -369,7 +369,8 @@ rating_table_rows AS (
 
 _CIVIC = _RATING_ROWS + """,
 latest_rows AS (SELECT * FROM rating_table_rows
-                WHERE fetched_at = (SELECT max(fetched_at) FROM rating_table_rows)),""" + \
+                WHERE fetched_at = (SELECT max(fetched_at) FROM rating_pages WHERE regexp_matches(
+                  html, '(?s)id\\s*=\\s*"countries-list-container".*?<table\\b'))),""" + \
     _NAME_HITS.format(name="rating", key="iso3", col="country", src="latest_rows") + """,
 civic_ratings AS (
   SELECT r.country, r.rating,

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.operators.panel import sort_panel
 from panelwright.plans import aid, countries, economy, governance, panel, ratings
 from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
@@ -33,8 +34,8 @@ def build(s: Sources, folder: str) -> DataFrame:
 
     tidy = store("aid_tidy", aid.tidy(s.aid_activities, cc))
     inputs = panel.build_inputs(s, tidy=tidy)
-    full = store("aid_panel", panel.aid_panel(inputs))
-    store("analysis_panel", panel.analysis_panel(full))
+    full = store("aid_panel", sort_panel(panel.aid_panel(inputs)))
+    store("analysis_panel", sort_panel(panel.analysis_panel(full)))
 
     store("law_source", countries.law_source(s.law_survey, cc))
     store("exclusion_set", countries.exclusion_set(cc))
@@ -51,7 +52,7 @@ def build(s: Sources, folder: str) -> DataFrame:
     store("disaster_years", inputs.disasters)
 
     shapes = store("map_features", ratings.map_features(s.map_shapes))
-    rated = store("civic_ratings", ratings.civic_ratings(ratings.table_rows(s.rating_pages), cc))
+    rated = store("civic_ratings", ratings.civic_ratings(s.rating_pages, cc))
     store("rated_map", ratings.rated_map(shapes, rated))
 
     report = f"{folder}/reports/build={name}"

@@ -1,43 +1,28 @@
 """The tidy aid table kept current by merging newly published activity versions.
 
-Layout under the table's folder:
-
-* ``data/{attempt}/bucket=b/`` holds the rows of hash bucket ``b`` as
-  rewritten by one merge. Rows are bucketed on ``activity_id``, so a merge
-  rewrites only the buckets its batch touches (copy-on-write per bucket).
-* ``manifest/attempt={attempt}/`` lists, for every bucket, the folder holding
-  its current rows.
-* ``commits/{n}`` names the attempt that became version ``n``. The file is
-  created only if it does not exist, so of two merges that started from the
-  same version one commits and the other merges again, on top of it. A merge
-  that fails before that point leaves the previous version as the table.
-
-The number of buckets is a property of the stored table: the manifest lists
-them all, and a table opened later keeps it. Every attempt writes to new
-folders, so nothing is ever overwritten or deleted; folders of attempts that
-did not commit are simply never referenced.
+Every merge writes the whole table anew, as Parquet in a folder of its own, and
+then names that folder in the list of versions. A merge that fails before that
+changes nothing, and nothing is overwritten or deleted. Merge one batch at a
+time; where several writers share a table, or batches are small beside it, keep
+the rows of ``merged`` in a table format with transactions instead.
 
 Every activity keeps one row: its newest version, with the tidy columns when
-that version is eligible, or a tombstone (``_eligible`` false) when it is not,
-so an older version arriving later cannot bring a deleted activity back. A
-merge keeps, per activity, the newest of the stored and the incoming version;
-ties keep the stored row, so merging a batch twice changes nothing.
-
-Recipient countries are attached when the table is read, from the names of
-all eligible rows, because a newly seen name can resolve a code for
-activities in buckets the merge did not touch.
+that version is eligible, or only its key and time when it is not, so an older
+version arriving later cannot bring a deleted activity back. Recipient countries
+are attached when the table is read, from the names of all eligible rows, because
+a newly seen name can resolve the code of activities that did not change.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.plans import aid
-from panelwright.session import materialize
+from panelwright.sources.files import write_stage
 
 STATE_COLUMNS = ["activity_id", "_reported_at", "_eligible", "year", "donor_iso3",
                  "donor_name", "recipient_iso3", "recipient_name", "commitment",
@@ -63,120 +48,65 @@ def state_rows(activities: DataFrame) -> DataFrame:
         *[F.when(eligible, expr).alias(name) for name, expr in keep.items()])
 
 
+def merged(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """The newest of the stored and the incoming row of every activity.
+
+    ``_new`` says whether it came in now. On a tie the stored row stays. This is
+    an aggregate, combined before the shuffle, so an activity that was published
+    very often never gathers in one task.
+    """
+    rows = incoming.withColumn("_new", F.lit(True))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_new", F.lit(False)))
+    carried = [c for c in rows.columns if c != "activity_id"]
+    newest = F.max_by(F.struct(*carried), F.struct("_reported_at", ~F.col("_new")))
+    return rows.groupBy("activity_id").agg(newest.alias("_v")).select("activity_id", "_v.*")
+
+
 class TidyAidTable:
-    def __init__(self, spark: SparkSession, path: str, country_codes: DataFrame,
-                 n_buckets: int = 256):
-        """Opens the table at ``path``; ``n_buckets`` counts only for a new one."""
+    def __init__(self, spark: SparkSession, path: str, country_codes: DataFrame):
         self.spark = spark
         self.path = path.rstrip("/")
         self.country_codes = country_codes
-        self.n_buckets = len(self._locations(self.current_version())) or n_buckets
-
-    # -- versions ------------------------------------------------------------------
-
-    def _commits(self) -> dict[int, str]:
-        """The attempt behind every version; '' for a commit that was cut short."""
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return {}
-        names = {int(f.getPath().getName()): "" for f in files.listStatus(folder)}
-        if names:
-            rows = self.spark.read.text(f"{self.path}/commits").select("value", "_metadata.file_name").collect()
-            names.update({int(r["file_name"]): r["value"] for r in rows})
-        return names
-
-    def _commit(self, version: int, attempt: str) -> bool:
-        """Makes an attempt the given version; False if another one already is."""
-        file = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits/{version}")
+        self._versions = "version INT, folder STRING"
+
+    def _newest(self) -> tuple[int, str] | None:
         try:
-            out = file.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(file, False)
-        except Py4JJavaError as exc:
-            if "AlreadyExists" in str(exc.java_exception) or "already exists" in str(exc.java_exception):
-                return False
+            listed = self.spark.read.schema(self._versions).parquet(f"{self.path}/versions")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return None
             raise
-        out.write(bytearray(attempt, "ascii"))
-        out.close()
-        return True
+        return listed.orderBy(F.desc("version")).first()
 
     def current_version(self) -> int | None:
-        """The newest committed version."""
-        return max((v for v, attempt in self._commits().items() if attempt), default=None)
-
-    def _locations(self, version: int | None) -> dict[int, str | None]:
-        """The folder of every bucket, None for a bucket without rows."""
-        if version is None:
-            return {}
-        rows = self.spark.read.parquet(f"{self.path}/manifest/attempt={self._commits()[version]}").collect()
-        return {int(r["bucket"]): r["location"] for r in rows}
-
-    def _read_buckets(self, locations: dict[int, str | None]) -> DataFrame | None:
-        paths = sorted({p for p in locations.values() if p})
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths).select(*STATE_COLUMNS)
-
-    # -- reading -------------------------------------------------------------------
+        newest = self._newest()
+        return newest and newest[0]
 
-    def stored(self, version: int | None = None) -> DataFrame | None:
-        """All stored rows (tombstones included) of a version, default the newest."""
-        v = self.current_version() if version is None else version
-        return self._read_buckets(self._locations(v))
+    def stored(self) -> DataFrame | None:
+        """All stored rows, those of deleted activities included."""
+        newest = self._newest()
+        return newest and self.spark.read.parquet(newest[1]).select(*STATE_COLUMNS)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The tidy table: eligible activities with their recipient country."""
-        rows = self.stored(version)
+        rows = self.stored()
         if rows is None:
             return self.spark.createDataFrame([], _TIDY_SCHEMA)
-        live = rows.where(F.col("_eligible"))
+        live = rows.where("_eligible")
         return aid.with_recipient(live, self.country_codes, "recipient_iso3").select(*aid.TIDY_COLUMNS)
 
-    # -- writing -------------------------------------------------------------------
-
     def merge(self, activities: DataFrame) -> int | None:
         """Merges raw activity rows; returns the new version (None if nothing changed)."""
-        incoming = materialize(state_rows(activities).withColumn("_src", F.lit(1)))
-        while True:
-            version, number = self.current_version(), max(self._commits(), default=-1) + 1
-            attempt = self._attempt(incoming, self._locations(version))
-            if attempt is None:
-                return None
-            if self._commit(number, attempt):
-                return number
-
-    def _attempt(self, incoming: DataFrame, locations: dict[int, str | None]) -> str | None:
-        """Writes the merged buckets and their manifest; None if no incoming row is newer."""
-        self.n_buckets = len(locations) or self.n_buckets
-        bucket = F.pmod(F.xxhash64("activity_id"), F.lit(self.n_buckets)).cast("int")
-        touched = [int(r["b"]) for r in incoming.select(bucket.alias("b")).distinct().collect()]
-        if not touched:
-            return None
-        stored = self._read_buckets({b: locations.get(b) for b in touched})
-        rows = incoming if stored is None else stored.withColumn("_src", F.lit(0)).unionByName(incoming)
-        # Newest version per activity; on a tie the stored row (``_src`` 0)
-        # wins. An aggregate, combined map-side, so a much re-published
-        # activity never gathers in one task.
-        carried = [c for c in rows.columns if c != "activity_id"]
-        merged = (rows.groupBy("activity_id")
-                  .agg(F.max_by(F.struct(*carried),
-                                F.struct(F.col("_reported_at"), -F.col("_src"))).alias("_v"))
-                  .select("activity_id", *[F.col(f"_v.{c}").alias(c) for c in carried])
-                  .withColumn("bucket", bucket))
-        attempt = uuid.uuid4().hex
-        data_path = f"{self.path}/data/{attempt}"
-        # Rows are gathered by bucket before they are written, in partitions of
-        # about equal size, so the number of files follows the data.
-        merged.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(data_path)
-        # Only a bucket in which an incoming row won is replaced.
-        changed = {int(r["bucket"]) for r in self.spark.read.parquet(data_path)
-                   .where(F.col("_src") == 1).select("bucket").distinct().collect()}
-        if not changed:
+        newest = self._newest()
+        folder = f"{self.path}/data/{uuid.uuid4().hex}"
+        write_stage(merged(self.stored(), state_rows(activities)), folder)
+        if self.spark.read.parquet(folder).where("_new").isEmpty():
             return None
-        manifest = [(b, f"{data_path}/bucket={b}" if b in changed else locations.get(b))
-                    for b in range(self.n_buckets)]
-        (self.spark.createDataFrame(manifest, "bucket INT, location STRING").coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.path}/manifest/attempt={attempt}"))
-        return attempt
+        version = newest[0] + 1 if newest else 0
+        write_stage(self.spark.createDataFrame([(version, folder)], self._versions).coalesce(1),
+                    f"{self.path}/versions", mode="append")
+        return version
 
 
 _TIDY_SCHEMA = ("activity_id BIGINT, year INT, donor_iso3 STRING, donor_name STRING, "

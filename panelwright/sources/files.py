@@ -8,10 +8,11 @@ depend on sampling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -29,6 +30,25 @@ def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+def land_stream(spark: SparkSession, schema: str, input_path: str, prepare: Callable[[DataFrame], DataFrame],
+                landed_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None,
+                available_now: bool = True) -> StreamingQuery:
+    """Appends the rows of arriving Parquet files, prepared row by row, to the Parquet files in ``landed_path``.
+
+    Spark's file sink lists what each finished micro-batch wrote, so a batch that
+    is repeated after a failure is read once. ``available_now`` stops the stream
+    when everything that is there has been read.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (prepare(reader.parquet(input_path)).writeStream.format("parquet").outputMode("append")
+              .option("path", landed_path).option("checkpointLocation", checkpoint_path))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None = None,
              infer: bool = False) -> DataFrame:
     """Headered CSV in which an empty field or ``NA`` is missing.
@@ -81,14 +101,14 @@ def stack_codelists(tables: dict[str, DataFrame], code_col: str = "code",
 
 
 def scan_sheet_export(spark: SparkSession, path: str, headers: dict[str, str],
-                      first_header: str = "Index") -> DataFrame:
+                      beginnings: dict[str, str] | None = None, first_header: str = "Index") -> DataFrame:
     """The data records of a spreadsheet exported to CSV, as text columns.
 
     The header is the record whose first cell is ``first_header``; it may stand
     anywhere below a preamble, and the columns in any order. Data records are
     those whose first cell is an integer. ``headers`` gives for every output
-    column the header, or how it begins, of the column it is read from. Cells
-    keep line breaks, quotes and outer spaces; an empty cell is NULL. Fails
+    column the header of the column it is read from; ``beginnings`` does so for
+    columns whose header goes on after the words given. Cells keep line breaks, quotes and outer spaces; an empty cell is NULL. Fails
     when the header or one of its columns is missing.
     """
     reader = spark.read.option("multiLine", True).option("escape", '"').option("header", False)
@@ -100,10 +120,11 @@ def scan_sheet_export(spark: SparkSession, path: str, headers: dict[str, str],
     header = rows.where(F.col("c0") == first_header).first()
     if header is None:
         raise ValueError(f"no record begins with {first_header!r}")
-    place = {}
-    for name, begin in headers.items():
-        place[name] = next((c for c in cells if (header[c] or "").startswith(begin)), None)
-        if place[name] is None:
-            raise ValueError(f"no column is headed {begin!r}")
+    place = {name: next((c for c in cells if header[c] == wanted), None) for name, wanted in headers.items()}
+    for name, wanted in (beginnings or {}).items():
+        place[name] = next((c for c in cells if (header[c] or "").startswith(wanted)), None)
+    for name, cell in place.items():
+        if cell is None:
+            raise ValueError(f"no column for {name!r}")
     return (rows.where(F.col("c0").rlike(r"^\s*[0-9]+\s*\z"))
             .select(*[F.nullif(F.col(c), F.lit("")).alias(name) for name, c in place.items()]))

@@ -46,6 +46,11 @@ def element_content(html: Column | str, element_id: str) -> Column:
     return F.when(tag != "", content).otherwise("")
 
 
+def holds_table(html: Column | str, container_id: str) -> Column:
+    """Whether a table begins inside the element with the given id, even one without rows."""
+    return element_content(html, container_id).rlike(r"(?i)<table\b")
+
+
 def html_table_rows(pages: DataFrame, html_col: str, container_id: str,
                     keep: Sequence[str]) -> DataFrame:
     """One row per body row of the table inside ``container_id``.

@@ -1,21 +1,12 @@
 """Streaming aid totals per recipient country and year.
 
-Activity versions arrive as files. A streaming aggregation keyed by
-``activity_id`` keeps each activity's newest version in Spark's state store
-(``max_by`` over the publication time: a JVM aggregate, spread over all
-executors and checkpointed with the query). There is no watermark, so a
-version published years late still replaces what it should, and an older
-version arriving after a newer one changes nothing.
-
-Each micro-batch emits the current version of every activity it touched;
-``foreachBatch`` lands these rows in a version log as a committed attempt of
-that batch (see ``deltas``), so a batch replayed after a failure is read
-once, never lost or counted twice. ``totals`` reads the log, keeps each
-activity's last emission (its current version), and rolls the eligible ones
-up; ``compact_log`` folds the log into one row per activity now and then, so
-reads do not grow with the number of versions ever emitted. Recipient codes are translated at that point, from the names of all
-currently eligible activities, so a name seen later still moves earlier
-activities of the same code to the right country.
+Activity versions arrive as files. The stream lands what the totals need of each
+version as Parquet, exactly once, through Spark's file sink. It keeps no state and
+has no watermark, so versions may be of any age and come in any order. ``totals``
+takes the newest version of every activity, with one aggregate that is combined
+before the shuffle, and rolls the eligible ones up. Recipient codes are translated
+then, so a name seen later still moves earlier activities of its code to the right
+country.
 """
 
 from __future__ import annotations
@@ -24,63 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelwright.operators.versions import latest_version
 from panelwright.plans import aid
+from panelwright.sources.files import land_stream
 from panelwright.sources.tables import SCHEMAS
-from panelwright.streaming.deltas import compact, delta_writer, read_deltas
 
-LOG_SCHEMA = ("activity_id BIGINT, reported_at TIMESTAMP_NTZ, de_recipientcode STRING, "
-              "recipient_name STRING, year INT, eligible BOOLEAN, commitment DOUBLE")
-_VERSION_COLS = ["reported_at", "de_recipientcode", "recipient_name", "year", "eligible",
-                 "commitment"]
+LANDED_SCHEMA = ("activity_id BIGINT, reported_at TIMESTAMP_NTZ, de_recipientcode STRING, "
+                 "recipient_name STRING, year INT, eligible BOOLEAN, commitment DOUBLE")
 
 
-def current_versions(activities: DataFrame) -> DataFrame:
-    """Newest version per activity, updated as versions arrive (update mode)."""
-    prepared = activities.select(
+def start(spark: SparkSession, input_path: str, landed_path: str, checkpoint_path: str,
+          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Starts (or resumes, from ``checkpoint_path``) the stream."""
+    versions = lambda rows: rows.select(
         "activity_id", "reported_at", "de_recipientcode", "recipient_name", "year",
         F.coalesce(aid.eligibility(), F.lit(False)).alias("eligible"),
         (F.col("usd_commitment_defl") * F.lit(1e6)).alias("commitment"))
-    return (prepared.groupBy("activity_id")
-            .agg(F.max_by(F.struct(*_VERSION_COLS), "reported_at").alias("v"))
-            .select("activity_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_COLS]))
-
-
-def start(spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Starts (or resumes, from ``checkpoint_path``) the stream."""
-    reader = spark.readStream.schema(SCHEMAS["aid_activities"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (current_versions(reader.parquet(input_path)).writeStream
-              .foreachBatch(delta_writer(log_path))
-              .option("checkpointLocation", checkpoint_path)
-              .outputMode("update"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _latest(log: DataFrame) -> DataFrame:
-    return (log.groupBy("activity_id")
-            .agg(F.max_by(F.struct(*_VERSION_COLS), "batch_id").alias("v"))
-            .select("activity_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION_COLS]))
-
-
-def latest_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Each activity's current version: its row from the latest batch that emitted it."""
-    return _latest(read_deltas(spark, log_path, LOG_SCHEMA))
-
-
-def compact_log(spark: SparkSession, log_path: str) -> int | None:
-    """Folds the log into one row per activity (its current version), so
-    later reads start from that base instead of every emitted version."""
-    return compact(spark, log_path, LOG_SCHEMA, _latest)
+    return land_stream(spark, SCHEMAS["aid_activities"], input_path, versions, landed_path, checkpoint_path,
+                       max_files_per_trigger, available_now)
 
 
-def totals(spark: SparkSession, log_path: str, country_codes: DataFrame) -> DataFrame:
+def totals(spark: SparkSession, landed_path: str, country_codes: DataFrame) -> DataFrame:
     """Current totals per (recipient_gwcode, year); NULL country and NULL year
     are groups of their own."""
-    live = latest_from_log(spark, log_path).where(F.col("eligible"))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+    live = latest_version(landed, "activity_id", "reported_at").where("eligible")
     rmap = aid.recipient_map(live, country_codes)
     by_code = (live.groupBy("de_recipientcode", "year")
                .agg(F.sum("commitment").alias("_t"), F.count(F.lit(1)).alias("_n")))

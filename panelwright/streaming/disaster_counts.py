@@ -1,10 +1,10 @@
 """Streaming natural-disaster counts and deaths per country code and event year.
 
 Disaster records are re-issued under the same event number with a later
-``last_update``, years after the event or out of order. The stream only lands
-the newest rows of every micro-batch in a log and keeps no state; which rows
-are current is decided when the log is read, by the same rule as for the whole
-table: all different rows with the greatest ``last_update`` of their event.
+``last_update``, years after the event or out of order. The stream lands them as
+Parquet, exactly once, through Spark's file sink and keeps no state. Which rows are
+current is decided when they are read, by the same rule as for the whole table: all
+different rows with the greatest ``last_update`` of their event.
 """
 
 from __future__ import annotations
@@ -15,39 +15,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelwright.operators.versions import latest_versions_all
 from panelwright.plans.shocks import NATURAL_GROUP, event_year
+from panelwright.sources.files import land_stream
 from panelwright.sources.tables import SCHEMAS
-from panelwright.streaming.deltas import compact, delta_writer, read_deltas
 
-LOG_SCHEMA = SCHEMAS["disaster_events"]
+SCHEMA = SCHEMAS["disaster_events"]
 
 
-def _current(rows: DataFrame) -> DataFrame:
-    return latest_versions_all(rows.drop("batch_id"), "dis_no", "last_update")
-
-
-def start(spark: SparkSession, input_path: str, log_path: str, checkpoint_path: str,
+def start(spark: SparkSession, input_path: str, landed_path: str, checkpoint_path: str,
           max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Starts (or resumes, from ``checkpoint_path``) the stream."""
-    reader = spark.readStream.schema(SCHEMAS["disaster_events"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    land = delta_writer(log_path)
-    writer = (reader.parquet(input_path).writeStream
-              .foreachBatch(lambda batch, batch_id: land(_current(batch), batch_id))
-              .option("checkpointLocation", checkpoint_path))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def compact_log(spark: SparkSession, log_path: str) -> int | None:
-    """Folds the log into the current rows, so later reads start from those."""
-    return compact(spark, log_path, LOG_SCHEMA, _current)
+    return land_stream(spark, SCHEMA, input_path, lambda rows: rows, landed_path, checkpoint_path,
+                       max_files_per_trigger, available_now)
 
 
-def totals(spark: SparkSession, log_path: str) -> DataFrame:
+def totals(spark: SparkSession, landed_path: str) -> DataFrame:
     """Events and deaths per (iso, year) over the current rows."""
-    natural = _current(read_deltas(spark, log_path, LOG_SCHEMA)).where(F.col("disaster_group") == NATURAL_GROUP)
+    landed = spark.read.schema(SCHEMA).parquet(landed_path)
+    natural = latest_versions_all(landed, "dis_no", "last_update").where(F.col("disaster_group") == NATURAL_GROUP)
     return (natural.groupBy("iso", event_year().alias("year"))
             .agg(F.countDistinct("dis_no").alias("n_events"),
                  F.coalesce(F.sum("total_deaths"), F.lit(0.0)).alias("total_deaths")))

@@ -269,14 +269,17 @@ def test_ratings_parse(spark):
     pages = spark.createDataFrame([(1, "u", datetime.datetime(2024, 1, 1), html),
                                    (2, "u", datetime.datetime(2025, 1, 1), "<p>none</p>")],
                                   SCHEMAS["rating_pages"])
-    rows = ratings.table_rows(pages)
     cc = codes(spark, [dict(gwcode=1, iso3="AAA", name_pattern="^aland"),
                        dict(gwcode=2, iso3="BBB", name_pattern="^bland")])
-    got = {r["country"]: r for r in ratings.civic_ratings(rows, cc).collect()}
+    got = {r["country"]: r for r in ratings.civic_ratings(pages, cc).collect()}
     assert (got["Aland & Co"]["score"], got["Aland & Co"]["rating_rank"],
             got["Aland & Co"]["iso3"]) == (37.0, 2, "AAA")
     assert (got["BLAND"]["score"], got["BLAND"]["rating_rank"], got["BLAND"]["iso3"]) \
         == (None, None, "BBB")
+    # A newer page whose table is empty says that there are no ratings now.
+    newer = spark.createDataFrame([(3, "u", datetime.datetime(2026, 1, 1), html.split("<tr><td>")[0] + "</tbody></table></div>")],
+                                  SCHEMAS["rating_pages"])
+    assert ratings.civic_ratings(pages.union(newer), cc).count() == 0
 
 
 def test_repeated_panel_key_fails(spark):
@@ -433,11 +436,11 @@ def test_population_trend_can_use_years_after_the_target(spark):
 def test_sheet_export_is_read_by_its_headers(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('A title, made up for the test\n\n'
-                    'Index,Year,"Region, area",Births\n'
-                    '1,2001," Côte ""d\nOr"" ",12.5\n'
-                    'note,x,y,z\n'
-                    '2,2002,,...\n', encoding="utf-8")
-    rows = scan_sheet_export(spark, str(path), {"area": "Region, area", "births": "Births", "year": "Year"})
-    assert [tuple(r) for r in rows.collect()] == [(' Côte "d\nOr" ', "12.5", "2001"), (None, "...", "2002")]
+                    'Index,Year of census,Year,"Region, area",Births per 1000\n'
+                    '1,1999,2001," Côte ""d\nOr"" ",12.5\n'
+                    'note,w,x,y,z\n'
+                    '2,1999,2002,,...\n', encoding="utf-8")
+    rows = scan_sheet_export(spark, str(path), {"area": "Region, area", "year": "Year"}, {"births": "Births"})
+    assert [tuple(r) for r in rows.collect()] == [(' Côte "d\nOr" ', "2001", "12.5"), (None, "2002", "...")]
     with pytest.raises(ValueError, match="no column"):
         scan_sheet_export(spark, str(path), {"x": "Deaths"})

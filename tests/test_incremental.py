@@ -57,31 +57,31 @@ def test_aid_stream_equals_batch(spark):
     cc = codes(spark, [dict(gwcode=1, name_pattern="^aland"),
                        dict(gwcode=2, iso3="BBB", name_pattern="^bland")])
     root = tempfile.mkdtemp(prefix="aid-stream-")
-    inp, deltas, ckpt = (os.path.join(root, x) for x in ("in", "deltas", "ckpt"))
+    inp, landed, ckpt = (os.path.join(root, x) for x in ("in", "landed", "ckpt"))
     first, second = _activity_batches(spark)
     first.write.mode("append").parquet(inp)
-    aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
-    # Folding the log into a base keeps the result and lets later batches land on top.
-    assert aid_rollup.compact_log(spark, deltas) is not None
+    aid_rollup.start(spark, inp, landed, ckpt).awaitTermination()
     second.write.mode("append").parquet(inp)
-    aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
+    aid_rollup.start(spark, inp, landed, ckpt).awaitTermination()
     # Restarting with nothing new changes nothing.
-    aid_rollup.start(spark, inp, deltas, ckpt).awaitTermination()
-    got = [tuple(r) for r in aid_rollup.totals(spark, deltas, cc).collect()]
+    aid_rollup.start(spark, inp, landed, ckpt).awaitTermination()
+    got = [tuple(r) for r in aid_rollup.totals(spark, landed, cc).collect()]
     want = [tuple(r) for r in _batch_rollup(first.unionByName(second), cc).collect()]
     assert same_rows(got, want) is None
 
 
-def test_replayed_micro_batch_is_not_counted_twice(spark):
-    from panelwright.streaming.deltas import delta_writer, read_deltas
-    root = tempfile.mkdtemp(prefix="deltas-")
-    write = delta_writer(root)
-    batch = spark.createDataFrame([(1, T0, "AAA", "Aland", 2000, True, 5.0)],
-                                  aid_rollup.LOG_SCHEMA)
-    write(batch, 7)
-    write(batch, 7)
-    rows = read_deltas(spark, root, aid_rollup.LOG_SCHEMA).collect()
-    assert len(rows) == 1
+def test_repeated_micro_batch_is_read_once(spark):
+    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
+    root = tempfile.mkdtemp(prefix="aid-again-")
+    inp, landed, ckpt = (os.path.join(root, x) for x in ("in", "landed", "ckpt"))
+    aid_rows(spark, [dict(activity_id=1), dict(activity_id=2)]).write.parquet(inp)
+    aid_rollup.start(spark, inp, landed, ckpt).awaitTermination()
+    # As after a failure between writing the batch and noting its end.
+    for name in os.listdir(os.path.join(ckpt, "commits")):
+        os.remove(os.path.join(ckpt, "commits", name))
+    aid_rollup.start(spark, inp, landed, ckpt).awaitTermination()
+    assert spark.read.parquet(landed).count() == 2
+    assert [tuple(r) for r in aid_rollup.totals(spark, landed, cc).collect()] == [(1, 2019, 2e6, 2)]
 
 
 def test_disaster_stream_equals_batch(spark):
@@ -103,12 +103,11 @@ def test_disaster_stream_equals_batch(spark):
         ev("1999-0004-AAA", "AAA", "Natural", 3.0, days(2000)),
     ], SCHEMAS["disaster_events"])
     root = tempfile.mkdtemp(prefix="dis-stream-")
-    inp, deltas, ckpt = (os.path.join(root, x) for x in ("in", "deltas", "ckpt"))
+    inp, landed, ckpt = (os.path.join(root, x) for x in ("in", "landed", "ckpt"))
     for batch in (first, second):
         batch.write.mode("append").parquet(inp)
-        disaster_counts.start(spark, inp, deltas, ckpt).awaitTermination()
-        disaster_counts.compact_log(spark, deltas)
-    got = [tuple(r) for r in disaster_counts.totals(spark, deltas).collect()]
+        disaster_counts.start(spark, inp, landed, ckpt).awaitTermination()
+    got = [tuple(r) for r in disaster_counts.totals(spark, landed).collect()]
     latest = shocks.disaster_latest_versions(first.unionByName(second))
     want = [tuple(r) for r in latest.where(F.col("disaster_group") == "Natural")
             .withColumn("year", shocks.event_year()).groupBy("iso", "year")
@@ -123,7 +122,7 @@ def test_merged_table_equals_rebuild(spark):
     cc = codes(spark, [dict(gwcode=1, name_pattern="^aland"),
                        dict(gwcode=2, iso3="BBB", name_pattern="^bland")])
     first, second = _activity_batches(spark)
-    table = TidyAidTable(spark, tempfile.mkdtemp(prefix="tidy-"), cc, n_buckets=4)
+    table = TidyAidTable(spark, tempfile.mkdtemp(prefix="tidy-"), cc)
     assert table.merge(first) == 0
     v1 = table.merge(second)
     assert v1 == 1
@@ -137,7 +136,7 @@ def test_merged_table_equals_rebuild(spark):
 def test_failed_merge_leaves_previous_table(spark):
     cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
     first, _ = _activity_batches(spark)
-    table = TidyAidTable(spark, tempfile.mkdtemp(prefix="tidy-"), cc, n_buckets=4)
+    table = TidyAidTable(spark, tempfile.mkdtemp(prefix="tidy-"), cc)
     table.merge(first)
     before = sorted(tuple(r) for r in table.read().collect())
     bad = aid_rows(spark, [dict(activity_id=9, reported_at=days(9))]).withColumn(
@@ -148,45 +147,6 @@ def test_failed_merge_leaves_previous_table(spark):
     assert sorted(tuple(r) for r in table.read().collect()) == before
 
 
-def test_merged_table_keeps_its_buckets_when_reopened(spark):
-    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
-    first, second = _activity_batches(spark)
-    path = tempfile.mkdtemp(prefix="tidy-")
-    TidyAidTable(spark, path, cc, n_buckets=4).merge(first)
-    again = TidyAidTable(spark, path, cc, n_buckets=8)
-    assert again.n_buckets == 4 and again.read().count() > 0
-    assert again.merge(second) == 1
-
-
-def test_of_two_merges_at_once_both_are_kept(spark, monkeypatch):
-    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland"),
-                       dict(gwcode=2, iso3="BBB", name_pattern="^bland")])
-    first, second = _activity_batches(spark)
-    path = tempfile.mkdtemp(prefix="tidy-")
-    slow, fast = (TidyAidTable(spark, path, cc, n_buckets=4) for _ in range(2))
-    attempt = slow._attempt
-
-    def overtaken(*args):
-        monkeypatch.setattr(slow, "_attempt", attempt)
-        written = attempt(*args)
-        assert fast.merge(first) == 0
-        return written
-    monkeypatch.setattr(slow, "_attempt", overtaken)
-    assert slow.merge(second) == 1
-    got = [tuple(r) for r in slow.read().collect()]
-    want = [tuple(r) for r in aid.tidy(first.unionByName(second), cc).collect()]
-    assert same_rows(got, want) is None
-
-
-def test_merge_writes_few_files(spark):
-    cc = codes(spark, [dict(gwcode=1, name_pattern="^aland")])
-    first, _ = _activity_batches(spark)
-    path = tempfile.mkdtemp(prefix="tidy-")
-    TidyAidTable(spark, path, cc, n_buckets=4).merge(first.repartition(8))
-    files = [f for _, _, names in os.walk(os.path.join(path, "data")) for f in names if f.endswith(".parquet")]
-    assert len(files) <= 4
-
-
 def test_disaster_stream_keeps_tied_rows_that_differ_in_a_null(spark):
     row = ("2001-0001-AAA", "AAA", "A", "Natural", "s", "t", 2001, 1)
     rows = spark.createDataFrame([

@@ -110,7 +110,7 @@ def _survey(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "node": shingle[often].view(np.int64), "n": count[often]})
 
 
-def _key_rows(common: np.ndarray):
+def _key_rows(common: np.ndarray, enough: int | None):
     """Keys and sketches of every document that this task has not seen before.
 
     One row per size band with ``keys``, the bits of which a linked document
@@ -128,8 +128,8 @@ def _key_rows(common: np.ndarray):
                 if len(common):
                     known = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s
                     rank |= known.astype(np.uint64) << np.uint64(63)
-                if 2 * known.sum() <= n:
-                    take = min(take, ENOUGH_KEYS)
+                if enough and 2 * known.sum() <= n:
+                    take = min(take, enough)
                 picked = s[np.argpartition(rank, take - 1)[:take]] if take < n else s
                 out += [(node, band, n, mix(picked + np.uint64(band)).view(np.int64), *_sketch(s, band))
                         for band in _bands(n)]
@@ -173,7 +173,7 @@ def _close(a: str, b: str) -> Column:
             & (distance <= F.when(band <= FULL_SKETCH_BANDS, most + 1e-6).otherwise(part + 8 * F.sqrt(part) + 8)))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, enough_keys: int | None = ENOUGH_KEYS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``doc_id, text``.
 
     ``component_id`` is the smallest ``doc_id`` reachable through links, where
@@ -182,7 +182,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     linked. A text that is NULL or has no words has no shingles and is alone.
     A repeated ``doc_id`` keeps all its rows. A NULL ``doc_id`` is never a
     component's name; a row that can reach no other name gets NULL. Other
-    columns are ignored; an empty table gives an empty table.
+    columns are ignored; an empty table gives an empty table. ``enough_keys=None``
+    compares documents under as many keys as make a miss impossible, at a cost
+    that grows with their length.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     survey = materialize(docs.mapInPandas(_survey, "kind int, doc_id bigint, node bigint, n bigint"))
@@ -192,7 +194,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     common = (survey.where("kind = 1").groupBy("node").agg(F.sum("n").alias("n"))
               .where(F.col("n") > total / COMMON_SHARE).toPandas()["node"].to_numpy(dtype=np.int64))
     words = ", ".join(f"{s} bigint" for s in SKETCH)
-    found = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64))),
+    found = materialize(docs.mapInPandas(_key_rows(np.sort(common.view(np.uint64)), enough_keys),
                                          f"node bigint, band int, n bigint, keys array<bigint>, {words}"))
     named = materialize(listed.where("node is not null and doc_id is not null")
                         .groupBy("node").agg(F.min("doc_id").alias("doc_id")))

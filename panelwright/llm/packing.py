@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,13 @@ def cut_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     """
     def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-        encode = functools.partial(encoder(path).encode, allowed_special="all")
+        def encode(text: str) -> list[int]:
+            try:
+                return encoder(path).encode(text, allowed_special="all")
+            except ValueError:
+                # It gives up on runs of about a million blanks; this one is slower but does not.
+                return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
         for frame in slices(frames):
             out = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):

@@ -16,12 +16,11 @@ The fewer pages there are, the more of them must agree, and the larger the part
 of a page that it keeps in any case: two pages that share most of their text are
 versions of one article rather than a template.
 
-Elements whose name already says that they are not the article (``nav``,
-``footer``, a class ``ad`` or ``comments``) are left out on every site, also on
-those with a single page. A class may also speak of what is inside or
-beside an element (``has-sidebar``, ``comments-open``), so the page's frame never
-goes by its name, and a container with most of the page's text only if the
-article is elsewhere; otherwise the tree decides.
+What differs from page to page without being the article, such as adverts and
+comments, goes by its element (``nav``, ``footer``) or by a word in its class, id
+or role, also on sites with a single page. Such a word may also speak of what is
+inside an element or beside it (``has-sidebar``, ``comments-open``): an element
+that holds the page's article or its headline stays whatever it is called.
 """
 
 from __future__ import annotations
@@ -44,10 +43,12 @@ LEAST_IMPORTANCE = 0.5     # approached as pages are added; two pages must agree
 CONTENT_WEIGHT = 0.75      # the rest is the layout's
 LAYOUT, CONTENT, PRESENT, TEXT = range(4)
 
-# HTML elements that never hold article text, and those without an end tag.
-FURNITURE = frozenset("head nav footer aside form button select menu dialog template iframe object svg "
-                      "canvas noscript audio video map".split())
+# Elements whose content is never read, and those without an end tag.
+SILENT = frozenset("head button select template iframe object svg canvas noscript audio video map".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that are not part of an article, and one that may be wrapped around a whole page.
+FURNITURE = frozenset("nav footer aside menu dialog header".split())
+MAYBE_FURNITURE = frozenset(["form"])
 # Elements within a line of text; all others start a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby "
                    "rb rp rt s samp small span strike strong sub sup time tt u var".split())
@@ -66,34 +67,45 @@ NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S | re.I)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>""", re.S | re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_TELLING = re.compile("class|id|role|style", re.I)     # attributes that may leave out a line element
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+ARTICLE, MAYBE, CERTAIN = "article", "maybe", "certain"
 
 
 class Element(NamedTuple):
     tag: str
     path: int              # hash of the chain of tags and classes down to here
-    left_out: bool
-    named: bool            # its class, id or role is one of furniture
+    silent: bool
+    role: str              # whether it frames the article or is furniture; '' if unknown
 
 
 def _opened(tag: str, attributes: str, parent: Element, in_article: bool) -> Element:
-    names = [a or b or c for a, b, c in _NAMED.findall(attributes)] if attributes else []
-    words = {w for name in names for w in re.split(r"[^a-z]+", name.lower())}
-    named = tag not in FRAME and bool(words & NAMES or not in_article and "header" in words)
-    out = (parent.left_out or tag in FURNITURE or (not in_article and tag == "header")
-           or bool(attributes and tag not in ("html", "body") and _HIDDEN.search(attributes)))
-    return Element(tag, _hash(f"{parent.path} {tag} {' '.join(sorted(words))}"), out, named)
+    given = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    words = {w for name in ("class", "id", "role") for w in re.split(r"[^a-z]+", given.get(name, "").lower())} - {""}
+    if tag in ("article", "main"):
+        role = ARTICLE
+    elif tag in FURNITURE and not (tag == "header" and in_article):
+        role = CERTAIN
+    elif tag not in FRAME and (tag in MAYBE_FURNITURE or words & NAMES or not in_article and "header" in words):
+        role = MAYBE
+    else:
+        role = ""
+    hidden = tag not in ("html", "body") and ("hidden" in given or bool(_NOT_SHOWN.search(given.get("style", ""))))
+    # A line element is too small to hold the article.
+    silent = parent.silent or tag in SILENT or hidden or tag in INLINE and role == MAYBE
+    return Element(tag, _hash(f"{parent.path} {tag} {' '.join(sorted(words))}"), silent, role)
 
 
 def _parsed(page: str | None) -> Iterator[tuple[list[Element], str]]:
-    """Every block of text outside furniture elements, with the elements around it.
+    """Every block of text on the page, with the elements around it.
 
     Character references are decoded and white space is a single space. The
     markup may be broken: missing and stray end tags are taken as browsers do.
+    Line elements do not end a block; they only matter where their text is left out.
     """
-    stack, parts, at = [Element("", 0, False, False)], [], 0
+    stack, parts, at = [Element("", 0, False, "")], [], 0
     page = page or ""
 
     def block() -> Iterator[tuple[list[Element], str]]:
@@ -101,72 +113,72 @@ def _parsed(page: str | None) -> Iterator[tuple[list[Element], str]]:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text:
-                yield stack[1:], text
+                yield [e for e in stack[1:] if e.tag not in INLINE], text
 
     for token in _TOKEN.finditer(page):
-        if not stack[-1].left_out:
+        if not stack[-1].silent:
             parts.append(page[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE and not token[4]:
+        if not tag or tag in INLINE and stack[-1].tag not in INLINE and not _TELLING.search(token[4]):
             continue
         if token[2]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == tag:
-                    yield from block()
+                    if tag not in INLINE:
+                        yield from block()
                     del stack[depth:]
                     break
+                if tag in INLINE and stack[depth].tag not in INLINE:
+                    break
             continue
         if tag in VOID:
             if tag == "hr":
                 yield from block()
             continue
-        element = _opened(tag, token[4], stack[-1], any(e.tag in ("article", "main") for e in stack))
+        in_article = any(e.role == ARTICLE for e in stack)
         if tag in INLINE:
-            # Only a named line element, such as a hidden or advert span, matters.
-            if (element.left_out or element.named) and not stack[-1].left_out:
+            element = _opened(tag, token[4], stack[-1], in_article)
+            # Those within a silent one are followed too, to find its end.
+            if element.silent and (not stack[-1].silent or stack[-1].tag in INLINE):
                 stack.append(element)
             continue
         yield from block()
-        ends = ENDED_BY.get(stack[-1].tag, ())
-        if len(stack) > 1 and (ends is None or tag in ends):
-            stack.pop()
-            element = _opened(tag, token[4], stack[-1], any(e.tag in ("article", "main") for e in stack))
-        stack.append(element)
-    if not stack[-1].left_out:
+        outer = max(i for i, e in enumerate(stack) if e.tag not in INLINE)
+        ends = ENDED_BY.get(stack[outer].tag, ())
+        if outer and (ends is None or tag in ends):
+            del stack[outer:]
+        stack.append(_opened(tag, token[4], stack[-1], in_article))
+    if not stack[-1].silent:
         parts.append(page[at:])
     yield from block()
 
 
-def blocks(page: str | None) -> list[tuple[list[Element], str]]:
-    """Every block of text outside furniture, with the elements around it.
+def blocks(page: str | None) -> list[tuple[list[Element], str, bool]]:
+    """Every block of text with the elements around it, and whether it is furniture by their names.
 
-    An element named as furniture counts as such unless it holds more than half
-    of the page's text and no article or main element stands beside it.
+    An element with a name of furniture is none if it holds the article, or a
+    headline with something else, or all there is.
     """
     found = list(_parsed(page))
-    held, framed, within = Counter(), 0, Counter()
-    inner = set()
-    for around, text in found:
-        in_frame = False
-        named = set()
-        for element in around:
-            if element.named:
-                named.add(element.path)
-                if in_frame:
-                    inner.add(element.path)
-            in_frame = in_frame or element.tag in ("article", "main")
-        framed += in_frame
-        for path in named:
-            held[path] += len(text)
-            within[path] += in_frame
-    total = sum(len(text) for _, text in found)
-    furniture = {path for path, size in held.items()
-                 if 2 * size <= total or path not in inner and within[path] < framed}
-    return [(around, text) for around, text in found
-            if not furniture or not any(e.path in furniture for e in around)]
+    holds: dict[int, set[str]] = {}
+    for around, _ in found:
+        inner = {"headline" if around and around[-1].tag == "h1" else "other"}
+        for element in reversed(around):
+            if element.role == CERTAIN:
+                break
+            if element.role == MAYBE:
+                holds.setdefault(element.path, set()).update(inner)
+            elif element.role == ARTICLE:
+                inner.add(ARTICLE)
+    frames = {path for path, inner in holds.items() if ARTICLE in inner or {"headline", "other"} <= inner}
+    marked = [(around, text, any(e.role == CERTAIN or e.role == MAYBE and e.path not in frames for e in around))
+              for around, text in found]
+    if all(furniture for *_, furniture in marked):
+        return [(around, text, any(e.role == CERTAIN for e in around)) for around, text in found]
+    return marked
 
 
 def _hash(text: str) -> int:
@@ -184,7 +196,7 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
     ``pages`` is how many pages the template was seen on. A page that would be
     left with less than that fraction of its letters is returned whole.
     """
-    found = blocks(page)
+    found = [(around, text) for around, text, furniture in blocks(page) if not furniture]
     own = [text for around, text in found
            if not template or not (_leaf(around, text) in template or any(e.path in template for e in around))]
     if sum(map(len, own)) < sum(len(text) for _, text in found) // pages:
@@ -206,7 +218,7 @@ def _observations(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             content: dict[int, list[str]] = {}
             layout: dict[int, list[str]] = {}
             leaves, texts = set(), []
-            for around, text in blocks(page):
+            for around, text, _ in blocks(page):
                 texts.append(text)
                 path = around[-1].path if around else 0
                 leaves |= {(path, PRESENT, 0), (path, TEXT, _leaf(around, text))}

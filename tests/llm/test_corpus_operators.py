@@ -39,6 +39,7 @@ def test_near_copies_match_all_pairs(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id bigint, text string, component_id int")
     got = sorted(tuple(r) for r in near_copies.near_copies(docs).collect())
     assert got == sorted(plain_groups(rows))
+    assert sorted(tuple(r) for r in near_copies.near_copies(docs, enough_keys=None).collect()) == got
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
@@ -93,3 +94,10 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
         assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i in range(300) if i % 5}
     assert corpus_pipeline.run(spark, str(tmp_path)).where("length > 2048").count() == 0
+
+
+def test_pipeline_of_nothing_is_nothing(spark, tmp_path):
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+    spark.createDataFrame([], columns).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

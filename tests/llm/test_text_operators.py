@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelwright.llm import fingerprints, language, packing, page_text, quality_model, shingles, toxicity
@@ -94,7 +95,7 @@ def test_best_two_fit_places_everything_tightly():
 
 
 def test_packed_pieces_restore_every_document(spark):
-    texts = ODD_TEXTS + MARKED + [invented(3, 4000), invented(3, 4000)]
+    texts = ODD_TEXTS + MARKED + [invented(3, 4000), invented(3, 4000), " " * 1_000_000 + "x"]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, offset int")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.pack(packing.cut_documents(docs)).collect()
@@ -158,6 +159,29 @@ def test_two_pages_show_a_template_but_not_two_versions_of_an_article(spark):
                    2: f"{invented(7, 30)} Changed 0", 3: f"{invented(7, 30)} Changed 1"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<p>Aid rose <span hidden>x</span> by a third.", "Aid rose by a third."),
+    ("<p>Aid rose <span class=share>on <span>all</span> channels</span> by a third.</p><p>More", "Aid rose by a third. More"),
+    ('<article data-title="The hidden cost of aid"><p>Text</article>', "Text"),
+    ("<p data-a=it's>Hello, I don't know</p>", "Hello, I don't know"),
+    ("<a title='a > b' href=x>A link</a> and <a class=ad href=y>Buy</a>text", "A link and text"),
+    ("<div><h1>Title</h1><p>Short post</div><div id=comments>" + "<p>I like it. " * 20 + "</div>", "Title Short post"),
+    ("<form id=page><nav>Menu</nav><div><h1>Title</h1><p>Text</div></form>", "Title Text"),
+    ("<p>One<b class=ad>Buy<p>Two", "One Two"), ("<div class=widget><p>All there is</div>", "All there is")])
+def test_markup_costs_no_text_but_furniture(page, text):
+    # Page texts are made up for the test.
+    assert page_text.main_text(page) == text
+
+
+def test_template_covers_menus_without_their_names(spark):
+    # Page texts are made up for the test.
+    rows = [("h", f"<body><nav><a>Home</a></nav><article><p>{invented(i, 20)}</article><footer>Imprint</footer>") for i in range(20)]
+    found = page_text.template_nodes(spark.createDataFrame(rows, "host string, html string")).first()
+    template = set(found["template"])
+    outside = [text for around, text, _ in page_text.blocks(rows[3][1]) if not any(e.path in template for e in around)]
+    assert outside == [invented(3, 20)]
+
+
 def test_language_of_held_out_texts_and_rejection(spark):
     # Two invented languages that use letters differently.
     rows = [(i, invented(i, 80, "aeioklmn" if i % 2 else "aeuyrstz"), "ab"[i % 2]) for i in range(200)]
@@ -169,8 +193,24 @@ def test_language_of_held_out_texts_and_rejection(spark):
     assert all(got[i]["lang"] == "ab"[i % 2] and not got[i]["rejected"] for i in range(150, 200))
     assert got[900] == got[901] == ("und", 0.0, True)
     assert got[902]["rejected"]
-    with pytest.raises(ValueError, match="no language"):
-        language.fit_languages(docs.limit(0))
+    nothing = language.fit_languages(docs.limit(0))
+    assert set(language.predict(nothing, [rows[0][1], None])["lang"]) == {"und"}
+
+
+def test_letters_beyond_the_first_plane_count():
+    assert np.count_nonzero(language.characters("\U00020000\U00020001a")) == 3
+
+
+def test_language_model_grows_with_the_number_of_languages(spark):
+    # Invented languages with letters of their own.
+    rows = [(i, invented(i, 40, [chr(0x4E00 + 20 * (i % 200) + k) for k in range(8)]), f"x{i % 200:03}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+
+    def size(model):
+        return sum(a.nbytes for table in model.tables for level in table for a in level)
+    few, many = (language.fit_languages(docs.where(F.col("lang") < top)) for top in ("x020", "y"))
+    assert len(few.languages) == 20 and len(many.languages) == 200
+    assert size(many) < 12 * size(few)
 
 
 def test_rare_languages_are_learned_however_many_there_are(spark):

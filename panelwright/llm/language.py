@@ -2,8 +2,9 @@
 
 Each language gets an interpolated Kneser-Ney model over runs of up to four
 letters. The models are kept as sorted arrays of n-gram hashes with one column
-of log probabilities per language, so one binary search scores a character in
-all languages. A text belongs to the language with the lowest cross-entropy
+of log probabilities per language, eight languages to a table, so one binary
+search scores a character in eight languages and the tables grow no faster than
+the number of languages. A text belongs to the language with the lowest cross-entropy
 per character. How far that may lie above the usual value of the language is
 calibrated on documents the model was not fitted to; texts beyond it, and
 texts without letters, are rejected.
@@ -28,6 +29,8 @@ DOCS_PER_LANGUAGE = 600
 UNKNOWN = "und"
 ALPHABET = 4096              # characters a language might use, seen or not
 CALIBRATED = 0.95            # share of the calibration texts that count; the worst may be mislabelled or junk
+TOGETHER = 8                 # languages in one table
+CHARS_AT_ONCE = 1 << 18      # characters scored at a time
 SLACK = 2.0                  # how far past the worst of these a text may lie
 LEAST_REACH = 8.0            # and at least, where few texts were there to calibrate on
 _SHIFT = np.uint64(16)
@@ -41,7 +44,8 @@ def _letters() -> np.ndarray:
 def characters(text: str | None) -> np.ndarray:
     """Lower-case letters as numbers, with a 0 for every run of other characters and at both ends."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype="<u4")
-    kept = np.where(_letters()[codes], codes & 0xFFFF, 0).astype(np.uint64)
+    # Letters beyond the first 65,536 code points share the numbers of others, never 0.
+    kept = np.where(_letters()[codes], np.maximum((codes ^ (codes >> 16) * 0x9E37) & 0xFFFF, 1), 0).astype(np.uint64)
     kept = np.concatenate([np.zeros(1, dtype=np.uint64), kept, np.zeros(1, dtype=np.uint64)])
     once = np.concatenate([[True], (kept[1:] != 0) | (kept[:-1] != 0)])
     return kept[once] if once.sum() > 1 else kept[:2]
@@ -133,7 +137,7 @@ def _joined(models: list[list[Level]]) -> list[Level]:
 
 class LanguageModel(NamedTuple):
     languages: list[str]
-    levels: list[Level]
+    tables: list[list[Level]]
     usual: np.ndarray        # cross-entropy of each language's own texts
     reach: np.ndarray        # how far above it a text may lie, for one character
 
@@ -165,7 +169,8 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
 
     About ``docs_per_language`` whole texts of each language are read, each
     language in a task of its own. Rows without a language or text are left
-    out. Fails when no language has a text with letters.
+    out. Without any text that has letters the model knows no language, and
+    every text is ``und``.
     """
     sample = per_class(labelled.select("doc_id", "text", "lang").where("text is not null"),
                        "lang", docs_per_language, "doc_id", "text")
@@ -174,7 +179,7 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     for row in rows:
         found.setdefault(row["lang"], {})[row["part"]] = row["data"]
     if not found:
-        raise ValueError("no language has a text to learn from")
+        return LanguageModel([], [], np.empty(0), np.empty(0))
     kinds = [np.uint64, np.float32] * 2 * ORDER + [np.float64]
     models, ranges = [], []
     for lang in sorted(found):
@@ -183,17 +188,21 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
                        for a, b, c, d in zip(*[iter(parts[:-1])] * 4)])
         ranges.append(parts[-1])
     usual, reach = np.array(ranges).T
-    return LanguageModel(sorted(found), _joined(models), usual, SLACK * np.maximum(reach, LEAST_REACH))
+    tables = [_joined(models[i:i + TOGETHER]) for i in range(0, len(models), TOGETHER)]
+    return LanguageModel(sorted(found), tables, usual, SLACK * np.maximum(reach, LEAST_REACH))
 
 
 def predict(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     """``lang, score, rejected`` for every text."""
+    if not model.languages:
+        return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
     chars = [characters(t) for t in texts]
     size = np.array([len(c) - 1 for c in chars])
     lettered = size > 1
     start = np.concatenate([[0], np.cumsum(size)[:-1]])
-    sums = np.add.reduceat(_score(model.levels, np.concatenate([ngrams(c) for c in chars])), start, axis=0,
-                           dtype=np.float64)
+    codes = np.concatenate([ngrams(c) for c in chars])
+    sums = np.concatenate([np.add.reduceat(_score(table, codes), start, axis=0, dtype=np.float64)
+                           for table in model.tables], axis=1)
     entropy = -sums / size[:, None]
     best = entropy.argmin(axis=1)
     least = entropy[np.arange(len(best)), best]
@@ -211,13 +220,11 @@ def language_of(model: LanguageModel, text: Column | str) -> Column:
     score 0, and rejected. The score is the chance of the language among those
     of the model, judged by at most 50 characters' worth of evidence.
     """
-    share = max(1, len(model.languages) // 4)
-
     @F.pandas_udf("lang string, score double, rejected boolean")
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             parts = [predict(model, part["text"])
-                     for part in slices([texts.to_frame("text")], chars=(2 << 20) // share)]
+                     for part in slices([texts.to_frame("text")], chars=CHARS_AT_ONCE)]
             yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(
                 {"lang": pd.Series(dtype=object), "score": pd.Series(dtype=float), "rejected": pd.Series(dtype=bool)})
 

@@ -13,7 +13,7 @@ import inspect
 import sys
 
 from panelwright import jobs
-from panelwright.session import build_session
+from panelwright.session import build_session, remove_stages
 
 
 def job_names() -> list[str]:
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name (see --list), an input folder and an output folder")
     spark = build_session(args.master)
     getattr(jobs, args.job)(spark, args.input).write.mode("errorifexists").parquet(args.output)
+    remove_stages(spark)
     return 0
 
 

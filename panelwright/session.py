@@ -102,6 +102,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_stages: list[str] = []      # folders that ``materialize`` made in this process
+
+
 def materialize(df):
     """Computes ``df`` once and cuts its lineage.
 
@@ -110,9 +113,20 @@ def materialize(df):
     the stored columns (compressed, column-pruned, with filters pushed into
     the scan) instead of recomputing it, their plans stay small, and the loss
     of the executors that computed it does not send the job back to the
-    sources.
+    sources. ``remove_stages`` frees the space.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
+    _stages.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_stages(spark: SparkSession) -> None:
+    """Removes the tables that ``materialize`` has stored in this process.
+
+    Call it once every result that was computed from them is written.
+    """
+    while _stages:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stages.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

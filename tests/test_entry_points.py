@@ -5,7 +5,7 @@ import subprocess
 import sys
 
 from panelwright.__main__ import job_names
-from panelwright.session import scale_conf
+from panelwright.session import checkpoint_root, materialize, remove_stages, scale_conf, scratch_path
 
 
 def test_scale_conf_sizes_partitions_from_input():
@@ -32,3 +32,16 @@ def test_command_line_lists_every_job():
     for job in ("aid_tidy", "analysis_panel", "restriction_effect_model", "rated_map"):
         assert job in names
     assert "materialize" not in names and "scratch_path" not in names
+
+
+def test_stored_stages_can_be_removed(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    remove_stages(spark)
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    result = scratch_path(spark, "result")
+    materialize(spark.range(5)).write.parquet(result)
+    added = {name.split("-")[0] for name in set(os.listdir(root)) - before}
+    assert added == {"stage", "result"}
+    remove_stages(spark)
+    assert {f"{root}/{name}" for name in set(os.listdir(root)) - before} == {result.removeprefix("file:")}
+    assert spark.read.parquet(result).count() == 5

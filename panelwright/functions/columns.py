@@ -73,11 +73,6 @@ def safe_share(part: Column | str, total: Column | str) -> Column:
             .otherwise(F.try_divide(part, total)))
 
 
-def finite_or_null(c: Column) -> Column:
-    """Maps NaN and infinities to NULL so they cannot leak into later sums."""
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
-
-
 def log_or_null(c: Column | str) -> Column:
     """Natural log defined only for positive inputs; otherwise NULL."""
     c = col_of(c)

@@ -304,8 +304,8 @@ def rated_map_frame(spark: SparkSession, root: str) -> DataFrame:
 
 # -- panel ---------------------------------------------------------------------------
 
-def aid_panel(spark: SparkSession, root: str) -> DataFrame:
-    return panel.panel_from_sources(spark, root)[1]
+def aid_panel(spark: SparkSession, root: str, definitions: panel.Definitions = panel.STUDY) -> DataFrame:
+    return panel.panel_from_sources(spark, root, definitions)[1]
 
 
 def analysis_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -426,10 +426,11 @@ def aid_cube(spark: SparkSession, root: str, tidy: str | None = None) -> DataFra
     return flows.aid_cube(aid_tidy_frame(spark, root, tidy), _src(spark, root).country_codes)
 
 
-def study_build(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def study_build(spark: SparkSession, root: str, output: str | None = None,
+                definitions: panel.Definitions = panel.STUDY) -> DataFrame:
     """Builds every table of the study below ``output`` and returns their names and row counts.
 
     ``output`` defaults to a fresh folder under the session's checkpoint root.
     ``study.read_table`` reads a table of the newest finished build.
     """
-    return study.build(_src(spark, root), output or scratch_path(spark, "study"))
+    return study.build(_src(spark, root), output or scratch_path(spark, "study"), definitions)

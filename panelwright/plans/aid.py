@@ -226,19 +226,20 @@ def _resolved(t: DataFrame) -> DataFrame:
     return t.where(F.col("recipient_gwcode").isNotNull() & F.col("year").isNotNull())
 
 
-def recipient_year_rollup(t: DataFrame) -> DataFrame:
+def recipient_year_rollup(t: DataFrame, total_through_cso: bool = False) -> DataFrame:
     """Aid per recipient country and year in one conditional aggregate.
 
     ``oda_cso_total`` sums aid whose ``cso_flow`` is false: the panel keeps
     that definition, so shares built from it measure aid outside civil
-    society.
+    society. With ``total_through_cso`` it sums the aid to and through civil
+    society instead.
     """
     c = F.col("commitment")
     return (_resolved(t).groupBy("recipient_gwcode", "year")
             .agg(sum_or_zero(c).alias("total_oda"),
                  *conditional_sums(c, "contentious", {"oda_contentious_high": "high",
                                                        "oda_contentious_low": "low"}),
-                 sum_or_zero(c, ~F.col("cso_flow")).alias("oda_cso_total"),
+                 sum_or_zero(c, F.col("cso_flow") == total_through_cso).alias("oda_cso_total"),
                  *conditional_sums(c, "cso_channels",
                                    {f"oda_{k}": k for k in CSO_CHANNELS})))
 

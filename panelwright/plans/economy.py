@@ -134,7 +134,13 @@ def feed_trend_fill(dev: DataFrame, last_year: int | None = TREND_YEAR) -> DataF
 
 
 def population_series(sheet: DataFrame, dev: DataFrame, skeleton: DataFrame,
-                      country_codes: DataFrame) -> DataFrame:
+                      country_codes: DataFrame, keep_observed: bool = False) -> DataFrame:
+    """Population, infant mortality and life expectancy per country-year.
+
+    One country comes from the indicator feed. Its last year is extrapolated
+    from its own trend, even where the feed has a value; with ``keep_observed``
+    only missing values are.
+    """
     parsed = parse_population_sheet(sheet)
     un = skeleton.select("un").where(F.col("un").isNotNull()).distinct()
     gw = bounded_broadcast(unique_code_map(country_codes, "un", "gwcode"))
@@ -146,13 +152,12 @@ def population_series(sheet: DataFrame, dev: DataFrame, skeleton: DataFrame,
     feed_rows = dev.where((F.col("gwcode") == FEED_COUNTRY_GWCODE)
                           & (F.col("year") >= TREND_FIRST_YEAR))
     fits = feed_trend_fill(feed_rows, last_year=None)
-    is_target = F.col("year") == TREND_YEAR
+    extrapolated = {}
+    for c in ("infant_mortality", "life_expectancy"):
+        trend = F.coalesce(c, f"{c}_2024") if keep_observed else F.col(f"{c}_2024")
+        extrapolated[c] = F.when(F.col("year") == TREND_YEAR, trend).otherwise(F.col(c))
     from_feed = (feed_rows.join(fits, "gwcode", "left")
-                 .select("gwcode", "year", "population",
-                         F.when(is_target, F.col("infant_mortality_2024"))
-                         .otherwise(F.col("infant_mortality")).alias("infant_mortality"),
-                         F.when(is_target, F.col("life_expectancy_2024"))
-                         .otherwise(F.col("life_expectancy")).alias("life_expectancy")))
+                 .select("gwcode", "year", "population", *[v.alias(c) for c, v in extrapolated.items()]))
     return from_sheet.unionByName(from_feed)
 
 

@@ -10,7 +10,10 @@ conditional aggregate over the activity table.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +45,28 @@ ODA_COLUMNS = ["total_oda", "oda_contentious_high", "oda_contentious_low", "oda_
                "oda_cso_unspecified", "oda_cso_international", "oda_cso_donor",
                "oda_cso_developing"]
 
+# Shares of all aid, and the sums that each puts above the line. Aid through
+# donor-country NGOs counts as domestic and as foreign; the study keeps that.
+AID_SHARES = {
+    "prop_contentious": ["oda_contentious_high"],
+    "prop_noncontentious": ["oda_contentious_low"],
+    "prop_cso": ["oda_cso_total"],
+    "prop_cso_int": ["oda_cso_international"],
+    "prop_cso_dom": ["oda_cso_donor"],
+    "prop_cso_foreign": ["oda_cso_international", "oda_cso_donor"],
+}
+
+
+@dataclass(frozen=True)
+class Definitions:
+    """What can be defined in more than one way; the defaults are the study's."""
+    total_through_cso: bool = False     # ``oda_cso_total``: aid through civil society, not outside it
+    keep_observed: bool = False         # extrapolate population figures only where they are missing
+    shares: Mapping[str, list[str]] = field(default_factory=dict)   # changes to ``AID_SHARES``
+
+
+STUDY = Definitions()
+
 
 @dataclass
 class PanelInputs:
@@ -56,7 +81,8 @@ class PanelInputs:
     disasters: DataFrame
 
 
-def build_inputs(s: Sources, parallel: int = 4, tidy: DataFrame | None = None) -> PanelInputs:
+def build_inputs(s: Sources, parallel: int = 4, tidy: DataFrame | None = None,
+                 definitions: Definitions = STUDY) -> PanelInputs:
     """Computes every panel input once.
 
     Each input is at country-year grain and feeds several later stages, so it
@@ -77,10 +103,11 @@ def build_inputs(s: Sources, parallel: int = 4, tidy: DataFrame | None = None) -
     stages = {
         "real_gdp": lambda: economy.real_gdp(economy.gdp_rows(
             s.gdp_constant_prices, s.gdp_current_prices, cc, lookup)),
-        "population": lambda: economy.population_series(s.population_sheet, dev, skeleton, cc),
+        "population": lambda: economy.population_series(
+            s.population_sheet, dev, skeleton, cc, definitions.keep_observed),
         "restrictions": lambda: laws.restriction_index(law),
         "aid_rollup": lambda: aid.recipient_year_rollup(
-            aid.tidy(s.aid_activities, cc) if tidy is None else tidy),
+            aid.tidy(s.aid_activities, cc) if tidy is None else tidy, definitions.total_through_cso),
         "governance": lambda: governance.indicators(s.governance_scores, cc),
         "conflicts": lambda: shocks.conflict_years(s.armed_conflicts),
         "disasters": lambda: shocks.disaster_years(s.disaster_events, skeleton, cc),
@@ -92,7 +119,7 @@ def build_inputs(s: Sources, parallel: int = 4, tidy: DataFrame | None = None) -
     return PanelInputs(skeleton=skeleton, **built)
 
 
-def aid_panel(p: PanelInputs) -> DataFrame:
+def aid_panel(p: PanelInputs, definitions: Definitions = STUDY) -> DataFrame:
     """All sources joined onto the spine, with fills, shares, logs and flags.
 
     Fails if the joins changed the number of spine rows.
@@ -108,16 +135,9 @@ def aid_panel(p: PanelInputs) -> DataFrame:
     df = df.join(p.restrictions, gwy, "left")
     df = df.withColumn("laws", coverage_flag("year", *LAW_YEARS, LAW_LATE_STARTS))
     df = df.join(rollup, gwy, "left").fillna(0.0, subset=ODA_COLUMNS)
-    df = df.withColumns({
-        "prop_contentious": safe_share("oda_contentious_high", "total_oda"),
-        "prop_noncontentious": safe_share("oda_contentious_low", "total_oda"),
-        "prop_cso": safe_share("oda_cso_total", "total_oda"),
-        "prop_cso_int": safe_share("oda_cso_international", "total_oda"),
-        "prop_cso_dom": safe_share("oda_cso_donor", "total_oda"),
-        "prop_cso_foreign": safe_share(F.col("oda_cso_international") + F.col("oda_cso_donor"),
-                                       "total_oda"),
-        "oda_per_capita": ratio("total_oda", "population"),
-    })
+    shares = {name: safe_share(reduce(add, map(F.col, parts)), "total_oda")
+              for name, parts in (AID_SHARES | dict(definitions.shares)).items()}
+    df = df.withColumns(shares | {"oda_per_capita": ratio("total_oda", "population")})
     df = df.withColumns({f"{c}_log": log1p_or_null(c) for c in ODA_COLUMNS + ["oda_per_capita"]})
     df = (df.join(p.governance.where(F.col("gwcode").isNotNull()), gwy, "left")
           .join(p.conflicts.where(F.col("gwcode").isNotNull()), gwy, "left")
@@ -219,9 +239,10 @@ def within_fit(analysis: DataFrame, x: str = "barriers_total_std",
                  F.count("*").alias("n_obs"), F.countDistinct("gwcode").alias("n_countries"))
 
 
-def panel_from_sources(spark: SparkSession, root: str) -> tuple[PanelInputs, DataFrame]:
-    p = build_inputs(Sources(spark, root))
-    return p, aid_panel(p)
+def panel_from_sources(spark: SparkSession, root: str,
+                       definitions: Definitions = STUDY) -> tuple[PanelInputs, DataFrame]:
+    p = build_inputs(Sources(spark, root), definitions=definitions)
+    return p, aid_panel(p, definitions)
 
 
 def summary_stats(analysis: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from panelwright.sources.files import write_stage
 from panelwright.sources.tables import Sources
 
 
-def build(s: Sources, folder: str) -> DataFrame:
+def build(s: Sources, folder: str, definitions: panel.Definitions = panel.STUDY) -> DataFrame:
     """Writes the tables below ``folder``; returns ``table_name, n_rows`` of each."""
     spark, cc = s.spark, s.country_codes
     name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -33,8 +33,8 @@ def build(s: Sources, folder: str) -> DataFrame:
         return stored
 
     tidy = store("aid_tidy", aid.tidy(s.aid_activities, cc))
-    inputs = panel.build_inputs(s, tidy=tidy)
-    full = store("aid_panel", sort_panel(panel.aid_panel(inputs)))
+    inputs = panel.build_inputs(s, tidy=tidy, definitions=definitions)
+    full = store("aid_panel", sort_panel(panel.aid_panel(inputs, definitions)))
     store("analysis_panel", sort_panel(panel.analysis_panel(full)))
 
     store("law_source", countries.law_source(s.law_survey, cc))

@@ -9,6 +9,8 @@ import pytest
 from folders import data_root
 from panelwright import jobs
 
+pytestmark = pytest.mark.usefixtures("panel_inputs_once")
+
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                     "MapInPandas", "PythonUDF")
 

@@ -11,6 +11,8 @@ from panelwright import jobs
 from panelwright.plans.reference_sql import BY_QUERY
 from panelwright.sources.tables import SCHEMAS
 
+pytestmark = pytest.mark.usefixtures("panel_inputs_once")
+
 
 _CONNECTIONS = {}
 

@@ -10,6 +10,11 @@ from panelwright import jobs
 from panelwright.plans import economy
 from panelwright.sources.tables import SCHEMAS, read_table
 
+# Jobs that read the panel and stop when it does.
+PANEL_READERS = [
+    "analysis_panel",
+]
+
 
 @pytest.fixture(scope="module")
 def repeated(spark, tmp_path_factory):
@@ -29,6 +34,11 @@ def test_repeated_sheet_rows_change_nothing(spark, panel_inputs_once, repeated):
     assert same_rows(got, want) is None
 
 
+@pytest.mark.parametrize("name", PANEL_READERS)
+def test_jobs_on_the_panel_accept_repeated_sheet_rows(spark, panel_inputs_once, repeated, name):
+    assert getattr(jobs, name)(spark, repeated).collect()
+
+
 def test_only_equal_figures_count_once(spark):
     # Made-up figures: 2001 comes twice alike, 2002 twice with different populations.
     def cells(index, year, thousands):

@@ -13,6 +13,7 @@ from panelwright.sources.tables import SCHEMAS, read_table
 # Jobs that read the panel and stop when it does.
 PANEL_READERS = [
     "analysis_panel",
+    "aid_change_points",
 ]
 
 

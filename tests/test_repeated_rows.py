@@ -14,6 +14,7 @@ from panelwright.sources.tables import SCHEMAS, read_table
 PANEL_READERS = [
     "analysis_panel",
     "aid_change_points",
+    "donor_exits",
 ]
 
 

@@ -15,6 +15,7 @@ PANEL_READERS = [
     "analysis_panel",
     "aid_change_points",
     "donor_exits",
+    "donor_recipient_panel",
 ]
 
 

@@ -16,6 +16,7 @@ PANEL_READERS = [
     "aid_change_points",
     "donor_exits",
     "donor_recipient_panel",
+    "model_panel",
 ]
 
 

@@ -17,6 +17,7 @@ PANEL_READERS = [
     "donor_exits",
     "donor_recipient_panel",
     "model_panel",
+    "panel_coverage_report",
 ]
 
 

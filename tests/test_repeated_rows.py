@@ -18,6 +18,7 @@ PANEL_READERS = [
     "donor_recipient_panel",
     "model_panel",
     "panel_coverage_report",
+    "panel_lags",
 ]
 
 

@@ -19,6 +19,7 @@ PANEL_READERS = [
     "model_panel",
     "panel_coverage_report",
     "panel_lags",
+    "regime_aid_comparison",
 ]
 
 

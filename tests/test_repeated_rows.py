@@ -20,6 +20,7 @@ PANEL_READERS = [
     "panel_coverage_report",
     "panel_lags",
     "regime_aid_comparison",
+    "panel_summary_stats",
 ]
 
 

@@ -21,6 +21,7 @@ PANEL_READERS = [
     "panel_lags",
     "regime_aid_comparison",
     "panel_summary_stats",
+    "restriction_aid_within_fit",
 ]
 
 

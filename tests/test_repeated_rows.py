@@ -22,6 +22,7 @@ PANEL_READERS = [
     "regime_aid_comparison",
     "panel_summary_stats",
     "restriction_aid_within_fit",
+    "restriction_bootstrap",
 ]
 
 

@@ -23,6 +23,7 @@ PANEL_READERS = [
     "panel_summary_stats",
     "restriction_aid_within_fit",
     "restriction_bootstrap",
+    "restriction_event_study",
 ]
 
 

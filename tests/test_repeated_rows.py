@@ -24,6 +24,7 @@ PANEL_READERS = [
     "restriction_aid_within_fit",
     "restriction_bootstrap",
     "restriction_event_study",
+    "restriction_sensitivity",
 ]
 
 

@@ -25,6 +25,7 @@ PANEL_READERS = [
     "restriction_bootstrap",
     "restriction_event_study",
     "restriction_sensitivity",
+    "synthetic_control",
 ]
 
 

@@ -26,6 +26,7 @@ PANEL_READERS = [
     "restriction_event_study",
     "restriction_sensitivity",
     "synthetic_control",
+    "study_build",
 ]
 
 
